@@ -24,7 +24,8 @@ from tracelink.session import checkpoint_root
 FRONTIER_BROADCAST_ROWS = 1_000_000
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to the checkpoint folder and read it from there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -37,16 +38,19 @@ def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
 
 
 def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None = None,
-                  broadcast_rows: int = FRONTIER_BROADCAST_ROWS) -> DataFrame:
+                  broadcast_rows: int = FRONTIER_BROADCAST_ROWS,
+                  links_materialized: bool = False) -> DataFrame:
     """Shortest hop count from every person to every landmark it can reach.
 
     ``landmarks`` holds one column ``landmark`` of distinct person ids.
     Returns ``(id, landmark, distance)``; each landmark is at distance 0 from
     itself.  ``max_hops`` stops the search early (``None``: no limit).
-    Parallel links count once because links are distinct pairs.
+    Parallel links count once because links are distinct pairs.  Links are
+    checkpointed once unless ``links_materialized`` says the caller did so.
     """
-    links = _materialize(links.select("src", "dst"))
-    frontier = _materialize(landmarks.select(
+    if not links_materialized:
+        links = materialize(links.select("src", "dst"))
+    frontier = materialize(landmarks.select(
         F.col("landmark").alias("id"), "landmark", F.lit(0).alias("distance")))
     reached = [frontier]
     size = frontier.count()
@@ -60,7 +64,7 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
                       [part.select("id", "landmark") for part in reached])
         fresh = (step.join(seen, ["id", "landmark"], "left_anti")
                  .withColumn("distance", F.lit(hop)))
-        frontier = _materialize(fresh)
+        frontier = materialize(fresh)
         size = frontier.count()
         if size:
             reached.append(frontier)
@@ -128,9 +132,9 @@ def approx_reach_within_k_hops(targets: DataFrame, vertices: DataFrame, links: D
     estimate minus one is the reach; small sets are counted exactly.
     """
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    sketches = _materialize(ids.groupBy("id").agg(
+    sketches = materialize(ids.groupBy("id").agg(
         F.hll_sketch_agg("id", lg_config_k).alias("sketch")))
-    links = _materialize(links.select("src", "dst"))
+    links = materialize(links.select("src", "dst"))
     for _ in range(k):
         incoming = (links.join(sketches, links["src"] == sketches["id"])
                     .groupBy(links["dst"].alias("id"))
@@ -138,7 +142,7 @@ def approx_reach_within_k_hops(targets: DataFrame, vertices: DataFrame, links: D
         merged = (sketches.join(incoming, "id", "left")
                   .select("id", F.when(F.col("incoming").isNull(), F.col("sketch"))
                           .otherwise(F.hll_union("sketch", "incoming", True)).alias("sketch")))
-        sketches = _materialize(merged)
+        sketches = materialize(merged)
     target_ids = (targets.select(F.col("nric").alias("id")).where(F.col("id").isNotNull())
                   .distinct())
     estimate = F.round(F.hll_sketch_estimate("sketch")) - F.lit(1)

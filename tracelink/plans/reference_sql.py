@@ -1,0 +1,265 @@
+"""Reference SQL for the deterministic jobs, used by the test suite.
+
+Each constant states in plain SQL (DuckDB dialect, over views named like
+the catalog tables) what the Spark job of the same name returns.  The jobs
+themselves never run this SQL.
+"""
+
+LINKS_CTE = """
+links AS (
+  SELECT DISTINCT src, dst FROM contact_edges
+  WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst
+    AND src IN (SELECT id FROM people) AND dst IN (SELECT id FROM people))
+"""
+
+SCAN_VERTICES_SQL = "SELECT id, name, passType, birthDt, postalCode FROM people"
+
+SCAN_EDGES_SQL = "SELECT src, dst, seenDttm, durationMin, channel FROM contact_edges"
+
+BUILD_GRAPH_SQL = f"WITH {LINKS_CTE} SELECT src, dst FROM links"
+
+DIRECT_CONTACTS_SQL = f"""
+WITH {LINKS_CTE}
+SELECT r.caseId, r.nric, l.src AS contactId, 1 AS distance
+FROM case_registry r JOIN links l ON l.dst = r.nric
+"""
+
+SYMMETRIC_DIRECT_CONTACTS_SQL = f"""
+WITH {LINKS_CTE},
+both_ways AS (SELECT src, dst FROM links UNION SELECT dst AS src, src AS dst FROM links)
+SELECT r.caseId, r.nric, b.src AS contactId, 1 AS distance
+FROM case_registry r JOIN both_ways b ON b.dst = r.nric
+"""
+
+PREVIEW_CONTACTS_SQL = f"""
+WITH {LINKS_CTE},
+contacts AS (
+  SELECT r.caseId, r.nric, l.src AS contactId, 1 AS distance,
+         row_number() OVER (PARTITION BY r.caseId ORDER BY l.src) AS rn
+  FROM case_registry r JOIN links l ON l.dst = r.nric)
+SELECT caseId, nric, contactId, distance FROM contacts WHERE rn <= 20
+"""
+
+MATCHED_CASES_SQL = """
+SELECT caseId, nric FROM case_registry WHERE nric IN (SELECT id FROM people)
+"""
+
+UNMATCHED_CASES_SQL = """
+SELECT caseId, nric FROM case_registry
+WHERE nric IS NULL OR nric NOT IN (SELECT id FROM people)
+"""
+
+CASE_CONTACT_COUNTS_SQL = f"""
+WITH {LINKS_CTE},
+indeg AS (SELECT dst, count(*) AS n FROM links GROUP BY dst)
+SELECT r.caseId, r.nric, CAST(coalesce(i.n, 0) AS BIGINT) AS contacts
+FROM case_registry r LEFT JOIN indeg i ON i.dst = r.nric
+"""
+
+CONTACTS_TO_NOTIFY_SQL = f"""
+WITH {LINKS_CTE}
+SELECT l.src AS contactId, CAST(count(DISTINCT r.caseId) AS BIGINT) AS activeCases
+FROM case_registry r JOIN links l ON l.dst = r.nric
+WHERE r.active AND l.src NOT IN (SELECT nric FROM case_registry WHERE nric IS NOT NULL)
+GROUP BY l.src
+"""
+
+LINKED_CASES_SQL = f"""
+WITH {LINKS_CTE}
+SELECT a.caseId, l.src AS contactId, b.caseId AS contactCaseId
+FROM case_registry a JOIN links l ON l.dst = a.nric JOIN case_registry b ON b.nric = l.src
+"""
+
+CONTACT_EXPOSURE_COUNTS_SQL = f"""
+WITH {LINKS_CTE}
+SELECT l.src AS contactId, CAST(count(DISTINCT r.caseId) AS BIGINT) AS cases,
+       CAST(count(DISTINCT r.nric) AS BIGINT) AS casePersons,
+       min(r.lastUpdatedDttm) AS firstCaseUpdate
+FROM case_registry r JOIN links l ON l.dst = r.nric
+GROUP BY l.src
+"""
+
+CONTACTS_OF_CASES_SINCE_SQL = f"""
+WITH {LINKS_CTE}
+SELECT r.caseId, r.nric, l.src AS contactId, 1 AS distance
+FROM case_registry r JOIN links l ON l.dst = r.nric
+WHERE r.lastUpdatedDttm > TIMESTAMP '2021-09-01 00:00:00'
+"""
+
+CONTACTS_WITHIN_K_HOPS_SQL = f"""
+WITH {LINKS_CTE},
+hops AS (
+  SELECT n, p, min(d) AS d FROM (
+    SELECT dst AS n, src AS p, 1 AS d FROM links
+    UNION ALL
+    SELECT a.dst AS n, b.src AS p, 2 AS d FROM links a JOIN links b ON b.dst = a.src
+    WHERE b.src <> a.dst) t
+  GROUP BY n, p)
+SELECT r.caseId, r.nric, h.p AS contactId, CAST(h.d AS INT) AS distance
+FROM case_registry r JOIN hops h ON h.n = r.nric
+"""
+
+CONTACT_DEGREES_SQL = f"""
+WITH {LINKS_CTE},
+ids AS (SELECT DISTINCT id FROM people),
+indeg AS (SELECT dst AS id, count(*) AS n FROM links GROUP BY dst),
+outdeg AS (SELECT src AS id, count(*) AS n FROM links GROUP BY src)
+SELECT ids.id, CAST(coalesce(indeg.n, 0) AS BIGINT) AS inDegree,
+       CAST(coalesce(outdeg.n, 0) AS BIGINT) AS outDegree
+FROM ids LEFT JOIN indeg ON indeg.id = ids.id LEFT JOIN outdeg ON outdeg.id = ids.id
+"""
+
+TOP_CONTACTED_PEOPLE_SQL = f"""
+WITH {LINKS_CTE},
+ids AS (SELECT DISTINCT id FROM people),
+indeg AS (SELECT dst AS id, count(*) AS n FROM links GROUP BY dst),
+ranked AS (
+  SELECT ids.id, CAST(coalesce(indeg.n, 0) AS BIGINT) AS inDegree,
+         row_number() OVER (ORDER BY coalesce(indeg.n, 0) DESC, ids.id ASC) AS rn
+  FROM ids LEFT JOIN indeg ON indeg.id = ids.id)
+SELECT id, inDegree, CAST(rn AS INT) AS rank FROM ranked WHERE rn <= 100
+"""
+
+DANGLING_EDGES_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM people),
+e AS (
+  SELECT src, dst, seenDttm,
+         src IN (SELECT id FROM ids) AS src_known, dst IN (SELECT id FROM ids) AS dst_known
+  FROM contact_edges)
+SELECT src, dst, seenDttm,
+       CASE WHEN src IS NULL OR dst IS NULL THEN 'null_end'
+            WHEN NOT src_known AND NOT dst_known THEN 'missing_both'
+            WHEN NOT src_known THEN 'missing_src'
+            ELSE 'missing_dst' END AS reason
+FROM e
+WHERE src IS NULL OR dst IS NULL OR NOT src_known OR NOT dst_known
+"""
+
+GRAPH_PROFILE_SQL = f"""
+WITH {LINKS_CTE},
+ids AS (SELECT DISTINCT id FROM people)
+SELECT
+  (SELECT count(*) FROM people) AS vertexRows,
+  (SELECT count(*) FROM ids) AS vertexIds,
+  (SELECT count(*) FROM contact_edges) AS edgeRows,
+  (SELECT count(*) FROM contact_edges WHERE src IS NULL OR dst IS NULL) AS nullEndEdges,
+  (SELECT count(*) FROM contact_edges WHERE src = dst) AS selfLoopEdges,
+  (SELECT count(*) FROM contact_edges)
+    - (SELECT count(*) FROM (SELECT DISTINCT * FROM contact_edges) d) AS repeatedEdgeRows,
+  (SELECT count(*) FROM contact_edges WHERE src IS NOT NULL AND dst IS NOT NULL
+     AND (src NOT IN (SELECT id FROM ids) OR dst NOT IN (SELECT id FROM ids))) AS danglingEdges,
+  (SELECT count(*) FROM links) AS links,
+  (SELECT count(*) FROM (SELECT src AS id FROM links UNION SELECT dst FROM links) u) AS linkedPeople
+"""
+
+LINK_SUMMARY_SQL = f"""
+WITH {LINKS_CTE}
+SELECT e.src, e.dst, CAST(count(*) AS BIGINT) AS reports, min(e.seenDttm) AS firstSeen,
+       max(e.seenDttm) AS lastSeen, CAST(sum(e.durationMin) AS BIGINT) AS totalMinutes
+FROM contact_edges e JOIN links l ON l.src = e.src AND l.dst = e.dst
+GROUP BY e.src, e.dst
+"""
+
+CASES_SINCE_SQL = """
+SELECT * FROM case_registry WHERE lastUpdatedDttm > TIMESTAMP '2021-09-01 00:00:00'
+"""
+
+PROJECT_CASES_SQL = """
+SELECT caseId, nric, passType, nationality, race, name, age, sex, active, activeStatus,
+       importedCase, importedFromCountry, hospitalizedHospital, dischargedDt, deceased
+FROM case_registry
+"""
+
+CONVERT_TIMES_SQL = """
+SELECT caseId, strftime(lastUpdatedDttm, '%Y-%m-%d %H:%M:%S') AS updatedText,
+       date_trunc('second', lastUpdatedDttm) AS updatedParsed,
+       strftime(diagnosedDt, '%Y-%m-%d') AS diagnosedText
+FROM case_registry
+"""
+
+LATEST_CASE_PER_PERSON_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY nric ORDER BY lastUpdatedDttm DESC, caseId DESC) AS rn,
+         count(*) OVER (PARTITION BY nric) AS cases
+  FROM case_registry WHERE nric IS NOT NULL)
+SELECT caseId, nric, passType, nationality, race, name, birthDt, age, sex, diagnosedDt, active,
+       activeStatus, importedCase, importedFromCountry, hospitalizedHospital, admittedDt,
+       dischargedDt, deceased, deceasedDt, createdDttm, lastUpdatedDttm,
+       CAST(cases AS BIGINT) AS cases
+FROM ranked WHERE rn = 1
+"""
+
+REPEAT_REGISTRATIONS_SQL = """
+SELECT nric, CAST(count(*) AS BIGINT) AS cases, min(lastUpdatedDttm) AS firstUpdated,
+       max(lastUpdatedDttm) AS lastUpdated, list_sort(list(caseId)) AS caseIds
+FROM case_registry WHERE nric IS NOT NULL
+GROUP BY nric HAVING count(*) >= 2
+"""
+
+DAILY_CASE_COUNTS_SQL = """
+SELECT diagnosedDt, CAST(count(*) AS BIGINT) AS cases,
+       CAST(count(DISTINCT nric) AS BIGINT) AS persons,
+       CAST(count(*) FILTER (WHERE active) AS BIGINT) AS active,
+       CAST(count(*) FILTER (WHERE importedCase) AS BIGINT) AS importedCases,
+       CAST(count(*) FILTER (WHERE deceased) AS BIGINT) AS deceased
+FROM case_registry GROUP BY diagnosedDt
+"""
+
+REPEATED_POST_BODIES_SQL = """
+SELECT body, CAST(count(DISTINCT requestId) AS BIGINT) AS requests,
+       min(requestId) AS firstRequestId, min(receivedDttm) AS firstReceived,
+       max(receivedDttm) AS lastReceived
+FROM case_posts WHERE body IS NOT NULL
+GROUP BY body HAVING count(DISTINCT requestId) >= 2
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT value, CAST(count(*) AS BIGINT) AS copies, min("timestamp") AS firstTimestamp,
+       max("timestamp") AS lastTimestamp
+FROM case_messages WHERE value IS NOT NULL
+GROUP BY value HAVING count(*) >= 2
+"""
+
+SUBSCRIBE_CASES_SQL = """
+SELECT "partition", "offset", key, value FROM case_messages
+"""
+
+INCREMENTAL_FEED_SQL = "SELECT * FROM case_registry"
+
+PUBLISH_TEXT_SQL = """
+SELECT 'case_posts_raw' AS topic, CAST(NULL AS VARCHAR) AS key, body AS value FROM case_posts
+"""
+
+REACH_BY_HOP_SQL = f"""
+WITH RECURSIVE {LINKS_CTE},
+landmarks AS (
+  SELECT nric AS landmark FROM case_registry
+  WHERE nric IN (SELECT id FROM people) ORDER BY caseId LIMIT 3),
+walk(id, landmark, distance) AS (
+  SELECT DISTINCT landmark, landmark, 0 FROM landmarks
+  UNION
+  SELECT l.src, w.landmark, w.distance + 1
+  FROM walk w JOIN links l ON l.dst = w.id
+  WHERE w.distance < 40),
+best AS (SELECT id, landmark, min(distance) AS distance FROM walk GROUP BY id, landmark)
+SELECT landmark, CAST(distance AS INT) AS distance, CAST(count(*) AS BIGINT) AS people
+FROM best GROUP BY landmark, distance
+"""
+
+EXPLODE_DISTANCES_SQL = f"""
+WITH RECURSIVE {LINKS_CTE},
+landmarks AS (
+  SELECT nric AS landmark FROM case_registry
+  WHERE nric IN (SELECT id FROM people) ORDER BY caseId LIMIT 3),
+walk(id, landmark, distance) AS (
+  SELECT DISTINCT landmark, landmark, 0 FROM landmarks
+  UNION
+  SELECT l.src, w.landmark, w.distance + 1
+  FROM walk w JOIN links l ON l.dst = w.id
+  WHERE w.distance < 40)
+SELECT id, landmark, CAST(min(distance) AS INT) AS distance FROM walk GROUP BY id, landmark
+"""
+
+FILTER_DISTANCE_SQL = f"""
+SELECT id, landmark, distance FROM ({EXPLODE_DISTANCES_SQL}) d WHERE distance = 1
+"""

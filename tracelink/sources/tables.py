@@ -56,8 +56,17 @@ def scan_edges(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_registry(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read the case registry, the union of its snapshot and appended files."""
-    return spark.read.schema(S.CASE_SCHEMA).parquet(*paths)
+    """Read the case registry: the union of its snapshot and appended folders.
+
+    Each path is read on its own (a snapshot file and a folder of appended
+    batches have different layouts) and the parts are unioned.
+    """
+    parts = [spark.read.schema(S.CASE_SCHEMA).parquet(p).select(*S.CASE_COLUMNS)
+             for p in paths]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def stream_table(spark: SparkSession, folder: str, file_glob: str,
