@@ -6,8 +6,7 @@ JSON text), then converted with ``try_*`` functions.  This accepts both
 date encodings (ISO strings and integer arrays) and the coercions the
 producers allow (``"34"``, ``20.7``, ``"true"``) while flagging values that
 cannot be read.  All expressions are built-in, so they stay inside
-whole-stage code generation and also work inside higher-order functions
-such as ``transform`` over an array of records.
+whole-stage code generation; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -155,29 +154,6 @@ def reason_from_typed(malformed: Column, typed: Column, mode: str) -> Column:
     return reason
 
 
-def decode_record(text: Column) -> Column:
-    """One JSON text as ``struct(ingestReason, <21 fields>)``.
-
-    Usable inside ``F.transform`` over an array of element texts; the inner
-    ``transform`` decodes each field once and the outer one derives the
-    verdict from the decoded struct.
-    """
-    parsed = parse_text(text)
-    return F.struct(is_malformed(text, parsed).alias("malformed"),
-                    typed_struct(parsed).alias("typed"))
-
-
-def verdict_record(decoded: Column) -> Column:
-    typed = decoded["typed"]
-    return F.struct(reason_from_typed(decoded["malformed"], typed, "ingest").alias("ingestReason"),
-                    *[typed[c].alias(c) for c in S.CASE_COLUMNS])
-
-
-def decode_elements(elements: Column) -> Column:
-    """``transform`` an array of JSON texts into verdict records."""
-    return F.transform(F.transform(elements, decode_record), verdict_record)
-
-
 def with_typed(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
     """``keep`` columns, the value, ``_malformed`` and the decoded ``_typed`` struct."""
     parsed = df.select(*dict.fromkeys(keep + [value]),

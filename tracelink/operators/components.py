@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelink.session import checkpoint_root
+from tracelink.session import materialize
 
 
 def connected_components(vertices: DataFrame, links: DataFrame,
@@ -16,24 +16,22 @@ def connected_components(vertices: DataFrame, links: DataFrame,
     label among itself and its neighbours (one join, one aggregation with
     partial aggregation before the shuffle), until no label changes.  Rounds
     grow with component diameter, which is small for contact graphs.  Labels
-    are checkpointed each round.  Isolated people keep their own id.
+    are written to the checkpoint folder each round.  Isolated people keep their own id.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
     ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    undirected = (links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                  .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                  .checkpoint(eager=True))
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    undirected = materialize(
+        links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+        .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
+    labels = materialize(ids.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         offers = (undirected.join(labels, undirected["a"] == labels["id"])
                   .select(undirected["b"].alias("id"), labels["label"],
                           F.lit(False).alias("own")))
         candidates = offers.unionByName(labels.withColumn("own", F.lit(True)))
-        step = (candidates.groupBy("id")
-                .agg(F.min("label").alias("label"),
-                     F.min(F.when(F.col("own"), F.col("label"))).alias("previous"))
-                .checkpoint(eager=True))
+        step = materialize(
+            candidates.groupBy("id")
+            .agg(F.min("label").alias("label"),
+                 F.min(F.when(F.col("own"), F.col("label"))).alias("previous")))
         changed = step.where(F.col("label") < F.col("previous")).count()
         labels = step.select("id", "label")
         if changed == 0:

@@ -3,9 +3,9 @@
 Distance runs from a person *to* a landmark along link direction: with
 landmark ``L`` and link ``B -> L``, ``B`` is at distance 1.  All landmarks are
 searched together by one breadth-first search that walks links backwards,
-one distributed step per hop.  Each hop's new frontier is checkpointed to
-the shared checkpoint folder, which cuts lineage and survives executor loss;
-the loop only asks Spark how many rows the frontier holds.
+one distributed step per hop.  Each hop's new frontier is written as a table
+in the shared checkpoint folder, which cuts lineage and survives executor
+loss; the loop only asks Spark how many rows the frontier holds.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelink.session import checkpoint_root
+from tracelink.session import materialize
 
 # A frontier of at most this many (id, landmark) rows is broadcast to the
 # link scan: a hot person in the frontier then costs no shuffle skew, and the
@@ -24,12 +24,6 @@ from tracelink.session import checkpoint_root
 FRONTIER_BROADCAST_ROWS = 1_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the checkpoint folder and read it from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Distinct landmarks (column ``landmark``) that are people."""
     ids = vertices.select(F.col("id").alias("landmark")).where(F.col("landmark").isNotNull())
@@ -46,10 +40,11 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
     Returns ``(id, landmark, distance)``; each landmark is at distance 0 from
     itself.  ``max_hops`` stops the search early (``None``: no limit).
     Parallel links count once because links are distinct pairs.  Links are
-    checkpointed once unless ``links_materialized`` says the caller did so.
+    written once unless ``links_materialized`` says the caller did so.
     """
     if not links_materialized:
         links = materialize(links.select("src", "dst"))
+    edges = links.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
     frontier = materialize(landmarks.select(
         F.col("landmark").alias("id"), "landmark", F.lit(0).alias("distance")))
     reached = [frontier]
@@ -58,13 +53,12 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
     while size > 0 and (max_hops is None or hop < max_hops):
         hop += 1
         side = F.broadcast(frontier) if size <= broadcast_rows else frontier
-        step = (side.join(links, side["id"] == links["dst"])
-                .select(links["src"].alias("id"), side["landmark"]).distinct())
+        step = (side.join(edges, F.col("id") == F.col("_to"))
+                .select(F.col("_from").alias("id"), "landmark").distinct())
         seen = reduce(DataFrame.unionByName,
                       [part.select("id", "landmark") for part in reached])
-        fresh = (step.join(seen, ["id", "landmark"], "left_anti")
-                 .withColumn("distance", F.lit(hop)))
-        frontier = materialize(fresh)
+        frontier = materialize(step.join(seen, ["id", "landmark"], "left_anti")
+                               .withColumn("distance", F.lit(hop)))
         size = frontier.count()
         if size:
             reached.append(frontier)

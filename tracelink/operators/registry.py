@@ -6,7 +6,7 @@ registration time, appended, and never updated, merged or deduplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelink import schema as S
@@ -47,42 +47,68 @@ def distinct_requests(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["requestId"])
 
 
-def _request_elements(posts: DataFrame) -> DataFrame:
-    """Each request with an array of decoded element records, or null.
+REASON_RANK = {S.MALFORMED_JSON: 1, S.BAD_TYPE: 2, S.BAD_ENUM: 3}
 
-    ``/case`` takes one JSON object, ``/cases`` a JSON array of objects.  The
-    array is split into element texts with ``from_json(..., array<string>)``
-    and every element is decoded with ``transform``: one pass, no shuffle.
+
+def _element_texts() -> F.Column:
+    """``/case`` takes one JSON object, ``/cases`` a JSON array of objects.
+
+    The array is split into element texts with ``from_json(..., array<string>)``;
+    anything that is not an array (a single object too) gives null.
     """
-    elements = (F.when(F.col("endpoint") == ONE_CASE, F.array(F.col("body")))
-                .when(F.col("endpoint") == CASE_BATCH, F.from_json("body", "array<string>")))
-    return posts.select(
-        "requestId", "endpoint", "receivedDttm",
-        codec.decode_elements(elements).alias("elements"))
+    return (F.when(F.col("endpoint") == ONE_CASE, F.array(F.col("body")))
+            .when(F.col("endpoint") == CASE_BATCH, F.from_json("body", "array<string>")))
 
 
-def _request_reason(elements: F.Column) -> F.Column:
-    """Why a request registers nothing, or null when all elements pass."""
-    def has(reason: str) -> F.Column:
-        return F.exists(elements, lambda e: e["ingestReason"] == F.lit(reason))
-    return (F.when(elements.isNull(), F.lit(S.MALFORMED_JSON))
-            .when(has(S.MALFORMED_JSON), F.lit(S.MALFORMED_JSON))
-            .when(has(S.BAD_TYPE), F.lit(S.BAD_TYPE))
-            .when(has(S.BAD_ENUM), F.lit(S.BAD_ENUM)))
+def _rank(reason: F.Column) -> F.Column:
+    out = F.lit(None).cast("int")
+    for name, rank in REASON_RANK.items():
+        out = F.when(reason == F.lit(name), F.lit(rank)).otherwise(out)
+    return out
 
 
 def classify_requests(posts: DataFrame) -> DataFrame:
-    """Every distinct request with its reject reason (null: accepted) and elements."""
-    decoded = _request_elements(distinct_requests(posts))
-    return decoded.withColumn("reason", _request_reason(F.col("elements")))
+    """Every element of every distinct request, decoded, with the request's verdict.
+
+    Rows: ``requestId, endpoint, position, reason`` and the 21 case fields.
+    ``reason`` is the request's (null: every element passed) and is the same
+    on all its rows; a request whose body has the wrong shape has one row
+    with a null position, and an empty array has one row with a null position
+    and no reason.  Elements are exploded and decoded with whole-stage
+    code generation; the verdict is a window over the request's own elements,
+    partitioned like the de-duplication, so it adds no shuffle.
+    """
+    requests = distinct_requests(posts).select(
+        "requestId", "endpoint", _element_texts().alias("_texts"))
+    elements = requests.select(
+        "requestId", "endpoint", F.col("_texts").isNull().alias("_badShape"),
+        F.posexplode_outer("_texts").alias("position", "_text"))
+    typed = codec.with_typed(elements, "_text", ["requestId", "endpoint", "_badShape", "position"])
+    element_reason = (F.when(F.col("_badShape"), F.lit(S.MALFORMED_JSON))
+                      .when(F.col("position").isNull(), F.lit(None).cast("string"))
+                      .otherwise(codec.reason_from_typed(F.col("_malformed"), F.col("_typed"),
+                                                         "ingest")))
+    ranked = typed.withColumn("_rank", _rank(element_reason))
+    worst = F.min("_rank").over(Window.partitionBy("requestId"))
+    names = {rank: name for name, rank in REASON_RANK.items()}
+    reason = F.lit(None).cast("string")
+    for rank in sorted(names, reverse=True):
+        reason = F.when(worst == F.lit(rank), F.lit(names[rank])).otherwise(reason)
+    return ranked.select("requestId", "endpoint", F.col("position").cast("int"),
+                         reason.alias("reason"),
+                         *[F.col("_typed")[c].alias(c) for c in S.CASE_COLUMNS])
 
 
 def accepted_cases(requests: DataFrame) -> DataFrame:
     """``(requestId, position, 21 fields)`` of accepted requests' elements."""
-    accepted = requests.where(F.col("reason").isNull())
-    exploded = accepted.select("requestId", F.posexplode("elements").alias("position", "e"))
-    return exploded.select("requestId", F.col("position").cast("int"),
-                           *[F.col("e")[c].alias(c) for c in S.CASE_COLUMNS])
+    return (requests.where(F.col("reason").isNull() & F.col("position").isNotNull())
+            .select("requestId", "position", *S.CASE_COLUMNS))
+
+
+def request_verdicts(requests: DataFrame) -> DataFrame:
+    """One row per request: ``requestId, endpoint, reason`` (null: accepted)."""
+    return requests.where(F.col("position").isNull() | (F.col("position") == 0)) \
+        .select("requestId", "endpoint", "reason")
 
 
 def ingest_cases(posts: DataFrame) -> DataFrame:
@@ -99,9 +125,8 @@ def ingest_case_batches(posts: DataFrame) -> DataFrame:
 
 def post_rejects(posts: DataFrame) -> DataFrame:
     """Requests that register nothing, with the reason (empty arrays pass)."""
-    requests = classify_requests(posts)
-    return (requests.where(F.col("reason").isNotNull())
-            .select("requestId", "endpoint", "reason"))
+    verdicts = request_verdicts(classify_requests(posts))
+    return verdicts.where(F.col("reason").isNotNull()).select("requestId", "endpoint", "reason")
 
 
 def stamp_cases(cases: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 Each job streams its source table's files (the topic's file stand-in for
 case messages), writes its outputs under a fresh run folder inside the
-shared checkpoint folder, stops once all available input is processed, and
-returns the written result as a DataFrame.
+shared checkpoint folder and returns the written result as a DataFrame.
+These are one-shot catch-up runs: they use ``availableNow`` triggers, which
+process everything available and stop; the job functions keep their
+continuous triggers (1 s for tracing, 10 s for the registry feed) for
+long-running deployments.
 """
 
 from __future__ import annotations
@@ -67,7 +70,7 @@ def trace_stream(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
     """Stream the case topic and append the direct contacts of accepted messages."""
     run = new_run_dir(spark, "trace_stream")
     q = jobs.trace_stream(_messages(spark, base_dir), Catalog(spark, base_dir).links(),
-                          f"{run}/contacts", f"{run}/rejects", f"{run}/checkpoint", k=k)
+                          f"{run}/contacts", f"{run}/rejects", f"{run}/checkpoint", k=k, available_now=True)
     _finish(q)
     return read_batches(spark, f"{run}/contacts", CONTACT_SCHEMA)
 
@@ -82,7 +85,7 @@ def dedup_trace_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dedup_trace_stream")
     traced, rejects = jobs.dedup_trace_stream(
         _messages(spark, base_dir), Catalog(spark, base_dir).links(),
-        f"{run}/contacts", f"{run}/rejects", f"{run}/checkpoint")
+        f"{run}/contacts", f"{run}/rejects", f"{run}/checkpoint", available_now=True)
     _finish(traced, rejects)
     return read_batches(spark, f"{run}/contacts", CONTACT_SCHEMA)
 
@@ -91,7 +94,7 @@ def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the case topic into a quarantine of rejected messages."""
     run = new_run_dir(spark, "message_quarantine")
     _finish(jobs.quarantine_stream(_messages(spark, base_dir), f"{run}/quarantine",
-                                   f"{run}/checkpoint"))
+                                   f"{run}/checkpoint", available_now=True))
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{run}/quarantine")
 
 
@@ -99,7 +102,7 @@ def archive_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the case topic into a typed archive of accepted messages."""
     run = new_run_dir(spark, "archive_cases")
     _finish(jobs.archive_cases(_messages(spark, base_dir), f"{run}/archive", f"{run}/rejects",
-                               f"{run}/checkpoint"))
+                               f"{run}/checkpoint", available_now=True))
     return read_batches(spark, f"{run}/archive", ARCHIVE_SCHEMA)
 
 
@@ -107,7 +110,7 @@ def subscribe_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribe to the case topic and record every message."""
     run = new_run_dir(spark, "subscribe_cases")
     _finish(jobs.subscribe_to_folder(_messages(spark, base_dir), f"{run}/messages",
-                                     f"{run}/checkpoint"))
+                                     f"{run}/checkpoint", available_now=True))
     return spark.read.schema(SUBSCRIBED_SCHEMA).parquet(f"{run}/messages")
 
 
@@ -115,7 +118,8 @@ def incremental_feed(spark: SparkSession, base_dir: str, since: str | None = Non
     """Stream newly registered cases out of the registry folder."""
     run = new_run_dir(spark, "incremental_feed")
     _finish(jobs.incremental_feed(_registry_stream(spark, base_dir), f"{run}/feed",
-                                  f"{run}/checkpoint", since=since))
+                                  f"{run}/checkpoint", since=since,
+                                  available_now=True))
     return spark.read.schema(S.CASE_SCHEMA).parquet(f"{run}/feed")
 
 
@@ -124,7 +128,8 @@ def publish_registry_feed(spark: SparkSession, base_dir: str,
     """Stream new registry cases to the case topic as JSON messages."""
     run = new_run_dir(spark, "publish_registry_feed")
     _finish(jobs.publish_registry_feed(_registry_stream(spark, base_dir), f"{run}/checkpoint",
-                                       topic=topic, folder=f"{run}/topic"))
+                                       topic=topic, folder=f"{run}/topic",
+                                       available_now=True))
     return read_batches(spark, f"{run}/topic", TOPIC_SCHEMA).select("key", "value")
 
 
@@ -132,7 +137,7 @@ def messages_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming monitor of messages and accepted messages per hour."""
     run = new_run_dir(spark, "messages_per_hour")
     out = f"{run}/hourly"
-    _finish(jobs.messages_per_hour(_messages(spark, base_dir), out, f"{run}/checkpoint"))
+    _finish(jobs.messages_per_hour(_messages(spark, base_dir), out, f"{run}/checkpoint", available_now=True))
     newest = jobs.latest_version(spark, out)
     if newest is None:
         return spark.createDataFrame([], HOURLY_SCHEMA)
@@ -143,7 +148,7 @@ def upsert_person_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current status per person, merged from the case topic."""
     run = new_run_dir(spark, "upsert_person_status")
     out = f"{run}/status"
-    _finish(jobs.upsert_person_status(_messages(spark, base_dir), out, f"{run}/checkpoint"))
+    _finish(jobs.upsert_person_status(_messages(spark, base_dir), out, f"{run}/checkpoint", available_now=True))
     newest = jobs.latest_version(spark, out)
     columns = jobs.STATUS_COLUMNS
     if newest is None:
@@ -156,7 +161,7 @@ def _register(spark: SparkSession, base_dir: str, name: str) -> str:
     run = new_run_dir(spark, name)
     _finish(registration.register_cases(
         _posts_stream(spark, base_dir), f"{run}/registry", f"{run}/registered",
-        f"{run}/rejected", f"{run}/checkpoint"))
+        f"{run}/rejected", f"{run}/checkpoint", available_now=True))
     return run
 
 

@@ -9,11 +9,10 @@ not survive executor loss.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: adaptive execution (coalescing, skew-join
 # splitting of hot contact keys), UTC session time so timestamp_ntz values are
@@ -81,6 +80,20 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame as a Parquet table in the checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` but computes the rows once (a reliable
+    checkpoint recomputes them for the write), and the planner sees the
+    table's true size.  The table lives in the shared folder, so it
+    survives executor loss.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,11 +106,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the os module."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_filesystem(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracelink import schema as S
 from tracelink.functions import codec
-from tracelink.operators.paths import FRONTIER_BROADCAST_ROWS, hop_distances, materialize
+from tracelink.operators.paths import FRONTIER_BROADCAST_ROWS, hop_distances
+from tracelink.session import materialize
 from tracelink.session import path_exists
 from tracelink.sources import topic as topic_io
 from tracelink.streaming.sinks import batch_path, committed, log_count, write_batch
