@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelink.operators.skew import hot_keys, skew_join
 from tracelink.session import materialize
 
 
@@ -14,7 +15,8 @@ def connected_components(vertices: DataFrame, links: DataFrame,
 
     Minimum-label propagation: each round every person takes the smallest
     label among itself and its neighbours (one join, one aggregation with
-    partial aggregation before the shuffle), until no label changes.  Rounds
+    partial aggregation before the shuffle), until no label changes.  People
+    with very many neighbours are joined spread over several tasks.  Rounds
     grow with component diameter, which is small for contact graphs.  Labels
     are written to the checkpoint folder each round.  Isolated people keep their own id.
     """
@@ -23,10 +25,10 @@ def connected_components(vertices: DataFrame, links: DataFrame,
         links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
     labels = materialize(ids.select("id", F.col("id").alias("label")))
+    hot = hot_keys(undirected, "a")
     for _ in range(max_rounds):
-        offers = (undirected.join(labels, undirected["a"] == labels["id"])
-                  .select(undirected["b"].alias("id"), labels["label"],
-                          F.lit(False).alias("own")))
+        offers = (skew_join(undirected, labels, "a", "id", "inner", hot)
+                  .select(F.col("b").alias("id"), "label", F.lit(False).alias("own")))
         candidates = offers.unionByName(labels.withColumn("own", F.lit(True)))
         step = materialize(
             candidates.groupBy("id")

@@ -7,9 +7,11 @@ whose person is ``dst``.  Every tracing query starts from links.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelink.operators.skew import hot_keys, skew_join
+
 
 def person_ids(vertices: DataFrame) -> DataFrame:
     """Distinct, non-null vertex ids (repeated people rows change nothing)."""
@@ -27,17 +29,17 @@ def build_graph(vertices: DataFrame, edges: DataFrame, symmetric: bool = False)
     Plan: the semi-join on ``src`` shuffles edges by ``src``, which already
     clusters the ``(src, dst)`` de-duplication, so repeats collapse without
     a second shuffle; the semi-join on ``dst`` then runs on distinct pairs.
-    A person who is ``dst`` of a large share of all rows makes that last
-    shuffle skewed; adaptive execution splits the hot partition.
+    A person who is ``dst`` of a large share of all rows would make that
+    shuffle skewed, so hot ``dst`` keys are split across tasks.
     """
     ids = vertices.select("id").where(F.col("id").isNotNull())
     pairs = (edges.select("src", "dst")
              .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
                     & (F.col("src") != F.col("dst"))))
-    links = (pairs.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-             .distinct()
-             .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
-             .select("src", "dst"))
+    distinct_pairs = (pairs.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+                      .distinct())
+    links = skew_join(distinct_pairs, ids.select(F.col("id").alias("_dst_id")),
+                      "dst", "_dst_id", "left_semi", hot_keys(pairs, "dst")).select("src", "dst")
     if symmetric:
         links = links.unionByName(links.select(F.col("dst").alias("src"),
                                                F.col("src").alias("dst"))).distinct()
@@ -59,9 +61,9 @@ def link_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                      F.min("seenDttm").alias("firstSeen"),
                      F.max("seenDttm").alias("lastSeen"),
                      F.sum(F.col("durationMin").cast("bigint")).alias("totalMinutes")))
-    return (per_pair
-            .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    known_src = per_pair.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+    return (skew_join(known_src, ids.select(F.col("id").alias("_dst_id")), "dst", "_dst_id",
+                      "left_semi", hot_keys(per_pair, "dst"))
             .select("src", "dst", "reports", "firstSeen", "lastSeen", "totalMinutes"))
 
 
@@ -91,10 +93,6 @@ def top_contacted_people(degrees: DataFrame, k: int = 100) -> DataFrame:
     return top.select("id", "inDegree", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def _known(col: Column) -> Column:
-    return col.isNotNull()
-
-
 def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Contact rows that cannot join the graph, repeated rows kept.
 
@@ -105,11 +103,11 @@ def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ids = person_ids(vertices)
     src_ids = ids.select(F.col("id").alias("_src_id"))
     dst_ids = ids.select(F.col("id").alias("_dst_id"))
-    joined = (edges.select("src", "dst", "seenDttm")
-              .join(src_ids, F.col("src") == F.col("_src_id"), "left")
-              .join(dst_ids, F.col("dst") == F.col("_dst_id"), "left"))
-    src_known = _known(F.col("_src_id"))
-    dst_known = _known(F.col("_dst_id"))
+    rows = edges.select("src", "dst", "seenDttm")
+    with_src = rows.join(src_ids, F.col("src") == F.col("_src_id"), "left")
+    joined = skew_join(with_src, dst_ids, "dst", "_dst_id", "left", hot_keys(rows, "dst"))
+    src_known = F.col("_src_id").isNotNull()
+    dst_known = F.col("_dst_id").isNotNull()
     reason = (F.when(F.col("src").isNull() | F.col("dst").isNull(), F.lit("null_end"))
               .when(~src_known & ~dst_known, F.lit("missing_both"))
               .when(~src_known, F.lit("missing_src"))

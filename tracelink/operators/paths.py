@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelink.operators.skew import hot_keys, skew_join
 from tracelink.session import materialize
 
 # A frontier of at most this many (id, landmark) rows is broadcast to the
@@ -50,11 +51,15 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
     reached = [frontier]
     size = frontier.count()
     hop = 0
+    hot = None
     while size > 0 and (max_hops is None or hop < max_hops):
         hop += 1
-        side = F.broadcast(frontier) if size <= broadcast_rows else frontier
-        step = (side.join(edges, F.col("id") == F.col("_to"))
-                .select(F.col("_from").alias("id"), "landmark").distinct())
+        if size <= broadcast_rows:
+            joined = F.broadcast(frontier).join(edges, F.col("id") == F.col("_to"))
+        else:
+            hot = hot_keys(edges, "_to") if hot is None else hot
+            joined = skew_join(edges, frontier, "_to", "id", "inner", hot)
+        step = joined.select(F.col("_from").alias("id"), "landmark").distinct()
         seen = reduce(DataFrame.unionByName,
                       [part.select("id", "landmark") for part in reached])
         frontier = materialize(step.join(seen, ["id", "landmark"], "left_anti")
@@ -110,7 +115,8 @@ def contacts_within_k_hops(cases: DataFrame, vertices: DataFrame, links: DataFra
     case_people = cases.select("caseId", "nric").where(F.col("nric").isNotNull())
     lm = landmark_frame(vertices, case_people.select(F.col("nric").alias("landmark")))
     dist = hop_distances(links, lm, max_hops=k).where(F.col("distance") > 0)
-    return (case_people.join(dist, case_people["nric"] == dist["landmark"])
+    return (skew_join(dist, case_people, "landmark", "nric", "inner",
+                      hot_keys(dist, "landmark"))
             .select("caseId", "nric", F.col("id").alias("contactId"), "distance"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelink.operators.graph import build_graph
+from tracelink.operators.skew import hot_keys, skew_join
 
 
 def case_keys(cases: DataFrame) -> DataFrame:
@@ -32,17 +33,21 @@ def unmatched_cases(cases: DataFrame, vertices: DataFrame) -> DataFrame:
             .select("caseId", "nric"))
 
 
-def direct_contacts(cases: DataFrame, links: DataFrame, *extra: str) -> DataFrame:
+def direct_contacts(cases: DataFrame, links: DataFrame, *extra: str,
+                    hot: list | None = None) -> DataFrame:
     """One row per case and per link into the case person.
 
     ``(caseId, nric, contactId, distance=1)``; ``extra`` case columns may be
     carried along.  Every case is traced whatever its status; a person with
-    several cases gets the same contacts under each caseId.
+    several cases gets the same contacts under each caseId.  People with very
+    many incoming links (``hot``, found when not given) are joined spread
+    over several tasks.
     """
     keyed = cases.select("caseId", "nric", *extra).where(F.col("nric").isNotNull())
-    return (keyed.join(links, keyed["nric"] == links["dst"])
-            .select("caseId", "nric", links["src"].alias("contactId"),
-                    F.lit(1).alias("distance"), *extra))
+    edges = links.select(F.col("src").alias("contactId"), "dst")
+    keys = hot_keys(edges, "dst") if hot is None else hot
+    return (skew_join(edges, keyed, "dst", "nric", "inner", keys)
+            .select("caseId", "nric", "contactId", F.lit(1).alias("distance"), *extra))
 
 
 def symmetric_direct_contacts(cases: DataFrame, vertices: DataFrame,
@@ -146,6 +151,8 @@ def cluster_cases(cases: DataFrame, vertices: DataFrame, labels: DataFrame) -> D
     placed = (matched_cases(cases, vertices)
               .join(labels.select(F.col("id").alias("nric"), F.col("label").alias("clusterId")),
                     "nric"))
-    sizes = placed.groupBy("clusterId").agg(F.count(F.lit(1)).alias("clusterCases"))
-    return (placed.join(sizes, "clusterId")
+    sizes = (placed.groupBy(F.col("clusterId").alias("_cluster"))
+             .agg(F.count(F.lit(1)).alias("clusterCases")))
+    return (skew_join(placed, sizes, "clusterId", "_cluster", "inner",
+                      hot_keys(placed, "clusterId"))
             .select("caseId", "nric", "clusterId", F.col("clusterCases").cast("bigint")))

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracelink import schema as S
 from tracelink.functions import codec
 from tracelink.operators.paths import FRONTIER_BROADCAST_ROWS, hop_distances
+from tracelink.operators.skew import hot_keys, skew_join
 from tracelink.session import materialize
 from tracelink.session import path_exists
 from tracelink.sources import topic as topic_io
@@ -38,19 +39,25 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: str | None,
 
 
 def trace_accepted(accepted: DataFrame, links: DataFrame, k: int = 1,
-                   broadcast_rows: int = FRONTIER_BROADCAST_ROWS) -> DataFrame:
+                   broadcast_rows: int = FRONTIER_BROADCAST_ROWS,
+                   hot: list | None = None) -> DataFrame:
     """Contacts of accepted messages ``(caseId, nric)``, each message alone.
 
     ``k = 1`` is a join to links; a micro-batch of checked size is broadcast
-    so the links are scanned in place.  ``k > 1`` runs a bounded search from
-    the batch's distinct case persons and joins back to every message.
+    so the links are scanned in place; a larger batch is joined with hot
+    people (``hot``, the links' hot ``dst`` keys) spread over several tasks.
+    ``k > 1`` runs a bounded search from the batch's distinct case persons and
+    joins back to every message.
     """
     keyed = accepted.select("caseId", "nric").where(F.col("nric").isNotNull())
     if k == 1:
-        side = F.broadcast(keyed) if keyed.count() <= broadcast_rows else keyed
-        return (side.join(links, side["nric"] == links["dst"])
-                .select("caseId", "nric", links["src"].alias("contactId"),
-                        F.lit(1).alias("distance")))
+        edges = links.select(F.col("src").alias("contactId"), "dst")
+        if keyed.count() <= broadcast_rows:
+            joined = edges.join(F.broadcast(keyed), F.col("nric") == F.col("dst"))
+        else:
+            keys = hot_keys(edges, "dst") if hot is None else hot
+            joined = skew_join(edges, keyed, "dst", "nric", "inner", keys)
+        return joined.select("caseId", "nric", "contactId", F.lit(1).alias("distance"))
     landmarks = keyed.select(F.col("nric").alias("landmark")).distinct()
     dist = hop_distances(links, landmarks, max_hops=k, links_materialized=True)
     dist = dist.where(F.col("distance") > 0)
@@ -68,6 +75,7 @@ def trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str, rejec
     query.  A re-sent message is traced again (at-least-once delivery shows).
     """
     links = materialize(links.select("src", "dst"))
+    hot = hot_keys(links, "dst")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if committed(batch.sparkSession, contacts_dir, batch_id) and \
@@ -78,7 +86,7 @@ def trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str, rejec
             columns=["caseId", "nric"]).persist()
         rejects = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         accepted = classified.where(F.col("reason").isNull())
-        contacts = trace_accepted(accepted, links, k)
+        contacts = trace_accepted(accepted, links, k, hot=hot)
         write_batch(contacts, contacts_dir, batch_id)
         write_batch(rejects, rejects_dir, batch_id)
         log_count("trace_stream", batch_id, classified.count())
@@ -98,13 +106,14 @@ def dedup_trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str,
     case, not one per contact row.  Rejects go to their own query.
     """
     links = materialize(links.select("src", "dst"))
+    hot = hot_keys(links, "dst")
     classified = codec.classify_messages(
         messages, "trace", keep=["partition", "offset", "timestamp"], columns=["caseId", "nric"])
     accepted = (classified.where(F.col("reason").isNull())
                 .select("caseId", "nric").dropDuplicates(["caseId", "nric"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(trace_accepted(batch, links), contacts_dir, batch_id)
+        write_batch(trace_accepted(batch, links, hot=hot), contacts_dir, batch_id)
 
     rejects = (classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
                .writeStream.queryName("dedup_trace_rejects").format("parquet")
