@@ -18,7 +18,22 @@ def person_ids(vertices: DataFrame) -> DataFrame:
     return vertices.select("id").where(F.col("id").isNotNull()).distinct()
 
 
-def build_graph(vertices: DataFrame, edges: DataFrame, symmetric: bool = False) -> DataFrame:
+def hot_people(edges: DataFrame, columns: tuple[str, ...] = ("dst",)) -> list:
+    """People who are an end of very many raw contact rows (see ``hot_keys``).
+
+    Counted on the raw rows, so the list covers every hot key of the links
+    derived from them; splitting a key that turns out not to be hot costs a
+    little and changes no result.
+    """
+    ends = None
+    for c in columns:
+        part = edges.select(F.col(c).alias("_end"))
+        ends = part if ends is None else ends.unionByName(part)
+    return hot_keys(ends, "_end")
+
+
+def build_graph(vertices: DataFrame, edges: DataFrame, symmetric: bool = False,
+                hot: list | None = None) -> DataFrame:
     """Distinct directed links between two different, known people.
 
     Drops self-loops, repeated rows, parallel edges (same pair at other
@@ -30,7 +45,8 @@ def build_graph(vertices: DataFrame, edges: DataFrame, symmetric: bool = False)
     clusters the ``(src, dst)`` de-duplication, so repeats collapse without
     a second shuffle; the semi-join on ``dst`` then runs on distinct pairs.
     A person who is ``dst`` of a large share of all rows would make that
-    shuffle skewed, so hot ``dst`` keys are split across tasks.
+    shuffle skewed, so hot ``dst`` keys (``hot``, found when not given) are
+    split across tasks.
     """
     ids = vertices.select("id").where(F.col("id").isNotNull())
     pairs = (edges.select("src", "dst")
@@ -38,15 +54,16 @@ def build_graph(vertices: DataFrame, edges: DataFrame, symmetric: bool = False)
                     & (F.col("src") != F.col("dst"))))
     distinct_pairs = (pairs.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
                       .distinct())
+    keys = hot_people(edges) if hot is None else hot
     links = skew_join(distinct_pairs, ids.select(F.col("id").alias("_dst_id")),
-                      "dst", "_dst_id", "left_semi", hot_keys(pairs, "dst")).select("src", "dst")
+                      "dst", "_dst_id", "left_semi", keys).select("src", "dst")
     if symmetric:
         links = links.unionByName(links.select(F.col("dst").alias("src"),
                                                F.col("src").alias("dst"))).distinct()
     return links
 
 
-def link_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def link_summary(vertices: DataFrame, edges: DataFrame, hot: list | None = None) -> DataFrame:
     """One row per link with how often, when and how long contact was reported.
 
     Aggregates raw rows per pair first (map-side partial aggregation), then
@@ -62,8 +79,9 @@ def link_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                      F.max("seenDttm").alias("lastSeen"),
                      F.sum(F.col("durationMin").cast("bigint")).alias("totalMinutes")))
     known_src = per_pair.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+    keys = hot_people(edges) if hot is None else hot
     return (skew_join(known_src, ids.select(F.col("id").alias("_dst_id")), "dst", "_dst_id",
-                      "left_semi", hot_keys(per_pair, "dst"))
+                      "left_semi", keys)
             .select("src", "dst", "reports", "firstSeen", "lastSeen", "totalMinutes"))
 
 
@@ -93,7 +111,7 @@ def top_contacted_people(degrees: DataFrame, k: int = 100) -> DataFrame:
     return top.select("id", "inDegree", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def dangling_edges(vertices: DataFrame, edges: DataFrame, hot: list | None = None) -> DataFrame:
     """Contact rows that cannot join the graph, repeated rows kept.
 
     ``reason`` is ``null_end`` when an end is null, otherwise ``missing_src``,
@@ -105,7 +123,8 @@ def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     dst_ids = ids.select(F.col("id").alias("_dst_id"))
     rows = edges.select("src", "dst", "seenDttm")
     with_src = rows.join(src_ids, F.col("src") == F.col("_src_id"), "left")
-    joined = skew_join(with_src, dst_ids, "dst", "_dst_id", "left", hot_keys(rows, "dst"))
+    keys = hot_people(edges) if hot is None else hot
+    joined = skew_join(with_src, dst_ids, "dst", "_dst_id", "left", keys)
     src_known = F.col("_src_id").isNotNull()
     dst_known = F.col("_dst_id").isNotNull()
     reason = (F.when(F.col("src").isNull() | F.col("dst").isNull(), F.lit("null_end"))
@@ -117,7 +136,8 @@ def dangling_edges(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .select("src", "dst", "seenDttm", "reason"))
 
 
-def graph_profile(vertices: DataFrame, edges: DataFrame, links: DataFrame) -> DataFrame:
+def graph_profile(vertices: DataFrame, edges: DataFrame, links: DataFrame,
+                  hot: list | None = None) -> DataFrame:
     """One-row quality profile of the graph inputs.
 
     Each figure is a global aggregate; the parts are stacked with
@@ -130,7 +150,7 @@ def graph_profile(vertices: DataFrame, edges: DataFrame, links: DataFrame) -> Da
         F.count(F.when(~both_ends, 1)).alias("nullEndEdges"),
         F.count(F.when(both_ends & (F.col("src") == F.col("dst")), 1)).alias("selfLoopEdges"))
     distinct_rows = edges.distinct().agg(F.count(F.lit(1)).alias("_distinctEdgeRows"))
-    dangling = (dangling_edges(vertices, edges).where(F.col("reason") != "null_end")
+    dangling = (dangling_edges(vertices, edges, hot).where(F.col("reason") != "null_end")
                 .agg(F.count(F.lit(1)).alias("danglingEdges")))
     vertex_stats = vertices.agg(F.count(F.lit(1)).alias("vertexRows"))
     vertex_ids = ids.agg(F.count(F.lit(1)).alias("vertexIds"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelink.operators.graph import build_graph
+from tracelink.operators.graph import build_graph, hot_people
 from tracelink.operators.skew import hot_keys, skew_join
 
 
@@ -50,10 +50,14 @@ def direct_contacts(cases: DataFrame, links: DataFrame, *extra: str,
             .select("caseId", "nric", "contactId", F.lit(1).alias("distance"), *extra))
 
 
-def symmetric_direct_contacts(cases: DataFrame, vertices: DataFrame,
-                              edges: DataFrame) -> DataFrame:
-    """Direct contacts when each link also counts reversed."""
-    return direct_contacts(cases, build_graph(vertices, edges, symmetric=True))
+def symmetric_direct_contacts(cases: DataFrame, vertices: DataFrame, edges: DataFrame,
+                              hot: list | None = None) -> DataFrame:
+    """Direct contacts when each link also counts reversed.
+
+    ``hot`` should cover people hot at either end of the contact rows.
+    """
+    keys = hot_people(edges, ("dst", "src")) if hot is None else hot
+    return direct_contacts(cases, build_graph(vertices, edges, symmetric=True, hot=keys), hot=keys)
 
 
 def preview_contacts(contacts: DataFrame, n: int = 20) -> DataFrame:
@@ -82,10 +86,10 @@ def case_contact_counts(cases: DataFrame, links: DataFrame) -> DataFrame:
                     F.coalesce("contacts", F.lit(0)).cast("bigint").alias("contacts")))
 
 
-def contacts_to_notify(cases: DataFrame, links: DataFrame) -> DataFrame:
+def contacts_to_notify(cases: DataFrame, links: DataFrame, hot: list | None = None) -> DataFrame:
     """Contacts of active cases who are not registered cases themselves."""
     active = cases.where(F.col("active"))
-    contacts = direct_contacts(active, links)
+    contacts = direct_contacts(active, links, hot=hot)
     registered = (cases.select(F.col("nric").alias("contactId"))
                   .where(F.col("contactId").isNotNull()))
     return (contacts.join(registered, "contactId", "left_anti")
@@ -94,18 +98,19 @@ def contacts_to_notify(cases: DataFrame, links: DataFrame) -> DataFrame:
             .select("contactId", F.col("activeCases").cast("bigint")))
 
 
-def linked_cases(cases: DataFrame, links: DataFrame) -> DataFrame:
+def linked_cases(cases: DataFrame, links: DataFrame, hot: list | None = None) -> DataFrame:
     """Pairs of cases where one case person is a direct contact of the other."""
-    contacts = direct_contacts(cases, links).select("caseId", "contactId")
+    contacts = direct_contacts(cases, links, hot=hot).select("caseId", "contactId")
     second = case_keys(cases).select(F.col("caseId").alias("contactCaseId"),
                                      F.col("nric").alias("contactId"))
     return (contacts.join(second, "contactId")
             .select("caseId", "contactId", "contactCaseId"))
 
 
-def contact_exposure_counts(cases: DataFrame, links: DataFrame) -> DataFrame:
+def contact_exposure_counts(cases: DataFrame, links: DataFrame,
+                            hot: list | None = None) -> DataFrame:
     """Per contact: how many cases and case persons, and the first case update."""
-    contacts = direct_contacts(cases, links, "lastUpdatedDttm")
+    contacts = direct_contacts(cases, links, "lastUpdatedDttm", hot=hot)
     return (contacts.groupBy("contactId")
             .agg(F.countDistinct("caseId").alias("cases"),
                  F.countDistinct("nric").alias("casePersons"),
@@ -115,9 +120,9 @@ def contact_exposure_counts(cases: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def approx_distinct_contacts(cases: DataFrame, links: DataFrame,
-                             relative_error: float = 0.01) -> DataFrame:
+                             relative_error: float = 0.01, hot: list | None = None) -> DataFrame:
     """Estimated distinct contacts per registration day (HyperLogLog++)."""
-    contacts = direct_contacts(cases, links, "lastUpdatedDttm")
+    contacts = direct_contacts(cases, links, "lastUpdatedDttm", hot=hot)
     return (contacts.groupBy(F.to_date("lastUpdatedDttm").alias("updatedDate"))
             .agg(F.approx_count_distinct("contactId", relative_error).alias("contacts"))
             .select("updatedDate", F.col("contacts").cast("double")))

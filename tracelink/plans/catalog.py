@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelink import schema as S
-from tracelink.operators.graph import build_graph
+from tracelink.operators.graph import build_graph, hot_people
 from tracelink.sources import tables
 
 
@@ -15,6 +15,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self._hot: list | None = None
 
     def path(self, name: str) -> str:
         return tables.table_path(self.base_dir, name)
@@ -34,5 +35,11 @@ class Catalog:
     def posts(self) -> DataFrame:
         return self.spark.read.schema(S.POSTS_SCHEMA).parquet(self.path("case_posts"))
 
+    def hot_people(self) -> list:
+        """People at the ``dst`` end of very many contact rows, found once."""
+        if self._hot is None:
+            self._hot = hot_people(self.edges())
+        return self._hot
+
     def links(self) -> DataFrame:
-        return build_graph(self.people(), self.edges())
+        return build_graph(self.people(), self.edges(), hot=self.hot_people())

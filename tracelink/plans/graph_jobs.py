@@ -28,13 +28,13 @@ def build_graph(spark: SparkSession, base_dir: str) -> DataFrame:
 def dangling_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contact rows with a null or unknown end, and why."""
     cat = Catalog(spark, base_dir)
-    return graph.dangling_edges(cat.people(), cat.edges())
+    return graph.dangling_edges(cat.people(), cat.edges(), cat.hot_people())
 
 
 def graph_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row quality profile of people and contact rows."""
     cat = Catalog(spark, base_dir)
-    return graph.graph_profile(cat.people(), cat.edges(), cat.links())
+    return graph.graph_profile(cat.people(), cat.edges(), cat.links(), cat.hot_people())
 
 
 def contact_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,14 +52,14 @@ def link_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per link: reports, first and last sighting, total minutes; written as a table."""
     cat = Catalog(spark, base_dir)
     out = new_run_dir(spark, "link_summary")
-    graph.link_summary(cat.people(), cat.edges()).write.parquet(out)
+    graph.link_summary(cat.people(), cat.edges(), cat.hot_people()).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def direct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship trace: everyone one link into each registered case person."""
     cat = Catalog(spark, base_dir)
-    return tracing.direct_contacts(cat.registry(), cat.links())
+    return tracing.direct_contacts(cat.registry(), cat.links(), hot=cat.hot_people())
 
 
 def symmetric_direct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,19 +94,19 @@ def case_contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def contacts_to_notify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contacts of active cases who are not registered cases."""
     cat = Catalog(spark, base_dir)
-    return tracing.contacts_to_notify(cat.registry(), cat.links())
+    return tracing.contacts_to_notify(cat.registry(), cat.links(), cat.hot_people())
 
 
 def linked_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case pairs where one case person is a direct contact of the other."""
     cat = Catalog(spark, base_dir)
-    return tracing.linked_cases(cat.registry(), cat.links())
+    return tracing.linked_cases(cat.registry(), cat.links(), cat.hot_people())
 
 
 def contact_exposure_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per contact: cases, case persons and the first case update."""
     cat = Catalog(spark, base_dir)
-    return tracing.contact_exposure_counts(cat.registry(), cat.links())
+    return tracing.contact_exposure_counts(cat.registry(), cat.links(), cat.hot_people())
 
 
 def contacts_of_cases_since(spark: SparkSession, base_dir: str,
@@ -114,13 +114,14 @@ def contacts_of_cases_since(spark: SparkSession, base_dir: str,
     """Daily run: direct contacts of cases updated strictly after ``since``."""
     from tracelink.operators.registry import cases_since
     cat = Catalog(spark, base_dir)
-    return tracing.direct_contacts(cases_since(cat.registry(), since), cat.links())
+    return tracing.direct_contacts(cases_since(cat.registry(), since), cat.links(),
+                                   hot=cat.hot_people())
 
 
 def approx_distinct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct contacts per registration day."""
     cat = Catalog(spark, base_dir)
-    return tracing.approx_distinct_contacts(cat.registry(), cat.links())
+    return tracing.approx_distinct_contacts(cat.registry(), cat.links(), hot=cat.hot_people())
 
 
 def approx_contact_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -185,7 +185,8 @@ def posts_to_contacts(spark: SparkSession, base_dir: str, topic: str = "case_fee
     cat = Catalog(spark, base_dir)
     registered = read_batches(spark, f"{run}/registered", registration.REGISTERED_SCHEMA)
     topic_io.publish(codec.encode_cases(registered), topic=topic, folder=f"{run}/topic")
-    contacts = tracing.direct_contacts(registered, cat.links(), "requestId", "position")
+    contacts = tracing.direct_contacts(registered, cat.links(), "requestId", "position",
+                                       hot=cat.hot_people())
     (contacts.select("requestId", "position", "caseId", "nric", "contactId", "distance")
      .write.parquet(f"{run}/contacts"))
     return spark.read.parquet(f"{run}/contacts")

@@ -75,9 +75,10 @@ def trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str, rejec
     query.  A re-sent message is traced again (at-least-once delivery shows).
     """
     links = materialize(links.select("src", "dst"))
-    hot = hot_keys(links, "dst")
+    hot = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal hot
         if committed(batch.sparkSession, contacts_dir, batch_id) and \
                 committed(batch.sparkSession, rejects_dir, batch_id):
             return
@@ -86,7 +87,9 @@ def trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str, rejec
             columns=["caseId", "nric"]).persist()
         rejects = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         accepted = classified.where(F.col("reason").isNull())
-        contacts = trace_accepted(accepted, links, k, hot=hot)
+        if hot is None and k == 1 and accepted.count() > FRONTIER_BROADCAST_ROWS:
+            hot = hot_keys(links, "dst")
+        contacts = trace_accepted(accepted, links, k, hot=hot or [])
         write_batch(contacts, contacts_dir, batch_id)
         write_batch(rejects, rejects_dir, batch_id)
         log_count("trace_stream", batch_id, classified.count())
@@ -106,14 +109,13 @@ def dedup_trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str,
     case, not one per contact row.  Rejects go to their own query.
     """
     links = materialize(links.select("src", "dst"))
-    hot = hot_keys(links, "dst")
     classified = codec.classify_messages(
         messages, "trace", keep=["partition", "offset", "timestamp"], columns=["caseId", "nric"])
     accepted = (classified.where(F.col("reason").isNull())
                 .select("caseId", "nric").dropDuplicates(["caseId", "nric"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(trace_accepted(batch, links, hot=hot), contacts_dir, batch_id)
+        write_batch(trace_accepted(batch, links), contacts_dir, batch_id)
 
     rejects = (classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
                .writeStream.queryName("dedup_trace_rejects").format("parquet")
