@@ -57,11 +57,21 @@ def read_boolean(text: Column) -> tuple[Column, Column]:
 
 
 def _int_parts(text: Column) -> Column:
-    return F.from_json(text, "array<bigint>")
+    """The items of an integer array's JSON text as strings.
+
+    Only used on text that matched ``_INT_ARRAY``; splitting with string
+    functions keeps the expression inside whole-stage code generation
+    (``from_json`` is evaluated outside it).
+    """
+    return F.split(F.regexp_replace(text, r"[\[\]\s]", ""), ",")
+
+
+def _item(parts: Column, i: int) -> Column:
+    return F.get(parts, i).try_cast("bigint")
 
 
 def _part(parts: Column, i: int) -> Column:
-    return F.get(parts, i).try_cast("int")
+    return _item(parts, i).try_cast("int")
 
 
 def read_date(text: Column) -> tuple[Column, Column]:
@@ -80,8 +90,8 @@ def read_timestamp(text: Column) -> tuple[Column, Column]:
     ``[year, month, day, hour, minute, second?, nanosecond?]``, cut to microseconds."""
     parts = _int_parts(text)
     n = F.size(parts)
-    seconds = F.coalesce(F.get(parts, 5), F.lit(0))
-    nanos = F.coalesce(F.get(parts, 6), F.lit(0))
+    seconds = F.coalesce(_item(parts, 5), F.lit(0))
+    nanos = F.coalesce(_item(parts, 6), F.lit(0))
     fraction = (F.floor(nanos / 1000).cast("decimal(16,6)") / F.lit(1_000_000)).cast("decimal(16,6)")
     sec = (seconds.cast("decimal(16,6)") + fraction).cast("decimal(16,6)")
     valid_parts = ((n >= 5) & (n <= 7) & seconds.between(0, 59) & nanos.between(0, 999_999_999))
