@@ -44,6 +44,7 @@ CASES = [
     (RJ.daily_case_counts, R.DAILY_CASE_COUNTS_SQL),
     (RJ.repeated_post_bodies, R.REPEATED_POST_BODIES_SQL),
     (RJ.duplicate_messages, R.DUPLICATE_MESSAGES_SQL),
+    (RJ.publish_reconciliation, R.PUBLISH_RECONCILIATION_SQL),
     (SJ.subscribe_cases, R.SUBSCRIBE_CASES_SQL),
     (SJ.incremental_feed, R.INCREMENTAL_FEED_SQL),
     (SJ.publish_text, R.PUBLISH_TEXT_SQL),

@@ -28,3 +28,15 @@ def test_trace_reads_only_needed_registry_columns(spark, small_dir):
 def test_decoding_stays_in_the_jvm(spark, small_dir):
     text = plan_text(RJ.decode_cases(spark, small_dir))
     assert "EvalPython" not in text
+
+
+def test_publication_delay_does_not_depend_on_session_zone(spark, small_dir):
+    def delays():
+        return sorted((r.caseId, r.delaySeconds) for r in
+                      RJ.publish_reconciliation(spark, small_dir).collect())
+    in_utc = delays()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Singapore")
+    try:
+        assert delays() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -36,8 +36,13 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
 
 
 def _utc_micros_of_wall_clock(col: F.Column) -> F.Column:
-    """Microseconds since the epoch of a timestamp_ntz read as UTC."""
-    return F.unix_micros(F.to_utc_timestamp(col.cast("timestamp"), F.current_timezone()))
+    """Microseconds since the epoch of a timestamp_ntz read as UTC.
+
+    A difference of two timestamp_ntz values involves no time zone, so the
+    result does not depend on the session's zone.
+    """
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_diff("MICROSECOND", epoch, col)
 
 
 def publish_reconciliation(registry: DataFrame, messages: DataFrame) -> DataFrame:

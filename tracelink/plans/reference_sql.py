@@ -263,3 +263,16 @@ SELECT id, landmark, CAST(min(distance) AS INT) AS distance FROM walk GROUP BY i
 FILTER_DISTANCE_SQL = f"""
 SELECT id, landmark, distance FROM ({EXPLODE_DISTANCES_SQL}) d WHERE distance = 1
 """
+
+PUBLISH_RECONCILIATION_SQL = """
+WITH m AS (
+  SELECT json_extract_string(value, '$.caseId') AS caseId, "timestamp"
+  FROM case_messages
+  WHERE coalesce(try(json_valid(value)), false) AND json_type(value) = 'OBJECT'
+    AND json_type(value, '$.caseId') = 'VARCHAR'),
+agg AS (
+  SELECT caseId, count(*) AS copies, min("timestamp") AS firstPublished FROM m GROUP BY caseId)
+SELECT r.caseId, CAST(coalesce(a.copies, 0) AS BIGINT) AS copies, a.firstPublished,
+       (epoch_us(a.firstPublished) - epoch_us(r.lastUpdatedDttm)) / 1e6 AS delaySeconds
+FROM case_registry r LEFT JOIN agg a ON a.caseId = r.caseId
+"""
