@@ -36,6 +36,7 @@ CASES = [
     (G.dangling_edges, R.DANGLING_EDGES_SQL),
     (G.graph_profile, R.GRAPH_PROFILE_SQL),
     (G.link_summary, R.LINK_SUMMARY_SQL),
+    (G.exposure_window_contacts, R.EXPOSURE_WINDOW_CONTACTS_SQL),
     (RJ.cases_since, R.CASES_SINCE_SQL),
     (RJ.project_cases, R.PROJECT_CASES_SQL),
     (RJ.convert_times, R.CONVERT_TIMES_SQL),

@@ -161,3 +161,42 @@ def cluster_cases(cases: DataFrame, vertices: DataFrame, labels: DataFrame) -> D
     return (skew_join(placed, sizes, "clusterId", "_cluster", "inner",
                       hot_keys(placed, "clusterId"))
             .select("caseId", "nric", "clusterId", F.col("clusterCases").cast("bigint")))
+
+
+def exposure_window_contacts(cases: DataFrame, vertices: DataFrame, edges: DataFrame,
+                             days: int = 14, hot: list | None = None) -> DataFrame:
+    """Direct contacts seen within ``days`` days before each case's diagnosis.
+
+    For every case with a diagnosis date D and every link into the case
+    person, the contact rows of that link with ``seenDttm`` from the start
+    of day D - ``days`` to the end of day D: ``reports``, ``firstSeen``,
+    ``lastSeen`` and ``totalMinutes`` (null when no duration was given).
+    Links without such rows are absent.
+
+    Contact rows are first reduced to one row per link and day (partial
+    aggregation), so the join to cases carries at most one row per day.
+    """
+    ids = vertices.select("id").where(F.col("id").isNotNull())
+    daily = (edges
+             .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
+                    & (F.col("src") != F.col("dst")) & F.col("seenDttm").isNotNull())
+             .groupBy("src", "dst", F.to_date("seenDttm").alias("seenDate"))
+             .agg(F.count(F.lit(1)).alias("reports"),
+                  F.min("seenDttm").alias("firstSeen"),
+                  F.max("seenDttm").alias("lastSeen"),
+                  F.sum(F.col("durationMin").cast("bigint")).alias("minutes")))
+    keys = hot_people(edges) if hot is None else hot
+    known = (daily.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+             .withColumnRenamed("src", "contactId"))
+    known = skew_join(known, ids.select(F.col("id").alias("_dst_id")), "dst", "_dst_id",
+                      "left_semi", keys)
+    diagnosed = (cases.select("caseId", "nric", "diagnosedDt")
+                 .where(F.col("nric").isNotNull() & F.col("diagnosedDt").isNotNull()))
+    joined = skew_join(known, diagnosed, "dst", "nric", "inner", keys).where(
+        (F.col("seenDate") >= F.date_sub("diagnosedDt", days))
+        & (F.col("seenDate") <= F.col("diagnosedDt")))
+    return (joined.groupBy("caseId", "nric", "contactId")
+            .agg(F.sum("reports").cast("bigint").alias("reports"),
+                 F.min("firstSeen").alias("firstSeen"),
+                 F.max("lastSeen").alias("lastSeen"),
+                 F.sum("minutes").cast("bigint").alias("totalMinutes")))

@@ -177,3 +177,10 @@ def case_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalog(spark, base_dir)
     labels = components.connected_components(cat.people(), cat.links())
     return tracing.cluster_cases(cat.registry(), cat.people(), labels)
+
+
+def exposure_window_contacts(spark: SparkSession, base_dir: str, days: int = 14) -> DataFrame:
+    """Direct contacts seen within ``days`` days before each case's diagnosis."""
+    cat = Catalog(spark, base_dir)
+    return tracing.exposure_window_contacts(cat.registry(), cat.people(), cat.edges(), days,
+                                            hot=cat.hot_people())

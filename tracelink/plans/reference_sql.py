@@ -276,3 +276,16 @@ SELECT r.caseId, CAST(coalesce(a.copies, 0) AS BIGINT) AS copies, a.firstPublish
        (epoch_us(a.firstPublished) - epoch_us(r.lastUpdatedDttm)) / 1e6 AS delaySeconds
 FROM case_registry r LEFT JOIN agg a ON a.caseId = r.caseId
 """
+
+EXPOSURE_WINDOW_CONTACTS_SQL = f"""
+WITH {LINKS_CTE}
+SELECT r.caseId, r.nric, e.src AS contactId, CAST(count(*) AS BIGINT) AS reports,
+       min(e.seenDttm) AS firstSeen, max(e.seenDttm) AS lastSeen,
+       CAST(sum(e.durationMin) AS BIGINT) AS totalMinutes
+FROM case_registry r
+JOIN links l ON l.dst = r.nric
+JOIN contact_edges e ON e.src = l.src AND e.dst = l.dst
+WHERE r.diagnosedDt IS NOT NULL AND e.seenDttm IS NOT NULL
+  AND CAST(e.seenDttm AS DATE) BETWEEN r.diagnosedDt - INTERVAL 14 DAY AND r.diagnosedDt
+GROUP BY r.caseId, r.nric, e.src
+"""
