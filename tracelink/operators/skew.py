@@ -45,26 +45,31 @@ def _is_hot(col: Column, keys: list) -> Column:
 
 def skew_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
               how: str = "inner", keys: list | None = None,
-              salts: int = SALTS) -> DataFrame:
+              salts: int | None = None) -> DataFrame:
     """``big.join(small, big[big_key] == small[small_key], how)``, split on hot keys.
 
     ``how`` is one of inner, left, left_semi, left_anti (``big`` is the left
     side).  ``keys`` are the hot keys of ``big`` (see :func:`hot_keys`); the
     two key columns must have different names.
+
+    One join on ``(key, salt)``: rows of cold keys get salt 0 on both sides,
+    so they join as before; rows of a hot key on the big side get a salt
+    from a hash of the row, and the small side's rows of that key are copied
+    once per salt.  Each input is scanned once.
     """
     if big_key == small_key:
         raise ValueError("give the two key columns different names")
     if not keys:
         return big.join(small, F.col(big_key) == F.col(small_key), how)
-    big_hot = _is_hot(F.col(big_key), keys)
-    small_hot = _is_hot(F.col(small_key), keys)
-    cold = big.where(~big_hot).join(small.where(~small_hot),
-                                    F.col(big_key) == F.col(small_key), how)
-    spread = big.where(big_hot).withColumn(
-        "_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)).cast("int"))
-    copies = small.where(small_hot).withColumn(
-        "_salt_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    hot = (spread.join(copies, (F.col(big_key) == F.col(small_key))
-                       & (F.col("_salt") == F.col("_salt_copy")), how)
-           .drop("_salt", "_salt_copy"))
-    return cold.unionByName(hot)
+    salts = SALTS if salts is None else salts
+    salt = F.when(_is_hot(F.col(big_key), keys),
+                  F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(F.lit(0))
+    spread = big.withColumn("_salt", salt.cast("int"))
+    copies = small.withColumn("_salt_copy", F.explode(
+        F.when(_is_hot(F.col(small_key), keys), F.sequence(F.lit(0), F.lit(salts - 1)))
+        .otherwise(F.array(F.lit(0)))))
+    condition = (F.col(big_key) == F.col(small_key)) & (F.col("_salt") == F.col("_salt_copy"))
+    joined = spread.join(copies, condition, how)
+    if how in ("left_semi", "left_anti"):
+        return joined.drop("_salt")
+    return joined.drop("_salt", "_salt_copy")
