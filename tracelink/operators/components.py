@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelink.operators.skew import hot_keys, skew_join
-from tracelink.session import materialize
+from tracelink.session import materialize, materialize_counted
 
 
 def connected_components(vertices: DataFrame, links: DataFrame,
@@ -30,11 +30,12 @@ def connected_components(vertices: DataFrame, links: DataFrame,
         offers = (skew_join(undirected, labels, "a", "id", "inner", hot)
                   .select(F.col("b").alias("id"), "label", F.lit(False).alias("own")))
         candidates = offers.unionByName(labels.withColumn("own", F.lit(True)))
-        step = materialize(
+        step, stats = materialize_counted(
             candidates.groupBy("id")
             .agg(F.min("label").alias("label"),
-                 F.min(F.when(F.col("own"), F.col("label"))).alias("previous")))
-        changed = step.where(F.col("label") < F.col("previous")).count()
+                 F.min(F.when(F.col("own"), F.col("label"))).alias("previous")),
+            changed=F.count(F.when(F.col("label") < F.col("previous"), 1)))
+        changed = stats["changed"]
         labels = step.select("id", "label")
         if changed == 0:
             break

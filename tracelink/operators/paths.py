@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelink.operators.skew import hot_keys, skew_join
-from tracelink.session import materialize
+from tracelink.session import materialize, materialize_counted
 
 # A frontier of at most this many (id, landmark) rows is broadcast to the
 # link scan: a hot person in the frontier then costs no shuffle skew, and the
@@ -46,10 +46,11 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
     if not links_materialized:
         links = materialize(links.select("src", "dst"))
     edges = links.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
-    frontier = materialize(landmarks.select(
-        F.col("landmark").alias("id"), "landmark", F.lit(0).alias("distance")))
+    frontier, stats = materialize_counted(landmarks.select(
+        F.col("landmark").alias("id"), "landmark", F.lit(0).alias("distance")),
+        rows=F.count(F.lit(1)))
     reached = [frontier]
-    size = frontier.count()
+    size = stats["rows"]
     hop = 0
     hot = None
     while size > 0 and (max_hops is None or hop < max_hops):
@@ -62,9 +63,10 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
         step = joined.select(F.col("_from").alias("id"), "landmark").distinct()
         seen = reduce(DataFrame.unionByName,
                       [part.select("id", "landmark") for part in reached])
-        frontier = materialize(step.join(seen, ["id", "landmark"], "left_anti")
-                               .withColumn("distance", F.lit(hop)))
-        size = frontier.count()
+        frontier, stats = materialize_counted(
+            step.join(seen, ["id", "landmark"], "left_anti").withColumn("distance", F.lit(hop)),
+            rows=F.count(F.lit(1)))
+        size = stats["rows"]
         if size:
             reached.append(frontier)
     return reduce(DataFrame.unionByName, reached).select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Settings that every job relies on: adaptive execution (coalescing, skew-join
 # splitting of hot contact keys), UTC session time so timestamp_ntz values are
@@ -94,6 +94,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, also returning aggregate metrics observed during the write.
+
+    ``metrics`` are aggregate expressions (for example a row count); they are
+    computed while the table is written, so no second job reads it back.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    observation = Observation(f"materialize-{uuid.uuid4().hex[:8]}")
+    exprs = [value.alias(name) for name, value in metrics.items()]
+    df.observe(observation, *exprs).write.parquet(path)
+    return spark.read.parquet(path), observation.get
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
