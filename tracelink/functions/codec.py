@@ -92,9 +92,11 @@ def read_timestamp(text: Column) -> tuple[Column, Column]:
     n = F.size(parts)
     seconds = F.coalesce(_item(parts, 5), F.lit(0))
     nanos = F.coalesce(_item(parts, 6), F.lit(0))
-    fraction = (F.floor(nanos / 1000).cast("decimal(16,6)") / F.lit(1_000_000)).cast("decimal(16,6)")
+    micros = F.floor(nanos / 1000).cast("decimal(16,6)")
+    fraction = (micros / F.lit(1_000_000)).cast("decimal(16,6)")
     sec = (seconds.cast("decimal(16,6)") + fraction).cast("decimal(16,6)")
-    valid_parts = ((n >= 5) & (n <= 7) & seconds.between(0, 59) & nanos.between(0, 999_999_999))
+    valid_parts = ((n >= 5) & (n <= 7) & seconds.between(0, 59)
+                   & nanos.between(0, 999_999_999))
     from_array = F.when(valid_parts, F.try_make_timestamp_ntz(
         _part(parts, 0), _part(parts, 1), _part(parts, 2),
         _part(parts, 3), _part(parts, 4), sec))

@@ -70,7 +70,8 @@ def trace_stream(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
     """Stream the case topic and append the direct contacts of accepted messages."""
     run = new_run_dir(spark, "trace_stream")
     q = jobs.trace_stream(_messages(spark, base_dir), Catalog(spark, base_dir).links(),
-                          f"{run}/contacts", f"{run}/rejects", f"{run}/checkpoint", k=k, available_now=True)
+                          f"{run}/contacts", f"{run}/rejects", f"{run}/checkpoint", k=k,
+                          available_now=True)
     _finish(q)
     return read_batches(spark, f"{run}/contacts", CONTACT_SCHEMA)
 
@@ -137,7 +138,8 @@ def messages_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming monitor of messages and accepted messages per hour."""
     run = new_run_dir(spark, "messages_per_hour")
     out = f"{run}/hourly"
-    _finish(jobs.messages_per_hour(_messages(spark, base_dir), out, f"{run}/checkpoint", available_now=True))
+    _finish(jobs.messages_per_hour(_messages(spark, base_dir), out, f"{run}/checkpoint",
+                                   available_now=True))
     newest = jobs.latest_version(spark, out)
     if newest is None:
         return spark.createDataFrame([], HOURLY_SCHEMA)
@@ -148,7 +150,8 @@ def upsert_person_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current status per person, merged from the case topic."""
     run = new_run_dir(spark, "upsert_person_status")
     out = f"{run}/status"
-    _finish(jobs.upsert_person_status(_messages(spark, base_dir), out, f"{run}/checkpoint", available_now=True))
+    _finish(jobs.upsert_person_status(_messages(spark, base_dir), out, f"{run}/checkpoint",
+                                      available_now=True))
     newest = jobs.latest_version(spark, out)
     columns = jobs.STATUS_COLUMNS
     if newest is None:
