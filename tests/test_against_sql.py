@@ -37,6 +37,8 @@ CASES = [
     (G.graph_profile, R.GRAPH_PROFILE_SQL),
     (G.link_summary, R.LINK_SUMMARY_SQL),
     (G.exposure_window_contacts, R.EXPOSURE_WINDOW_CONTACTS_SQL),
+    (G.secondary_cases, R.SECONDARY_CASES_SQL),
+    (G.contact_channel_mix, R.CONTACT_CHANNEL_MIX_SQL),
     (RJ.cases_since, R.CASES_SINCE_SQL),
     (RJ.project_cases, R.PROJECT_CASES_SQL),
     (RJ.convert_times, R.CONVERT_TIMES_SQL),

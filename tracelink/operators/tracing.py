@@ -200,3 +200,59 @@ def exposure_window_contacts(cases: DataFrame, vertices: DataFrame, edges: DataF
                  F.min("firstSeen").alias("firstSeen"),
                  F.max("lastSeen").alias("lastSeen"),
                  F.sum("minutes").cast("bigint").alias("totalMinutes")))
+
+
+def secondary_cases(cases: DataFrame, links: DataFrame, hot_cases: list | None = None,
+                    hot_contacts: list | None = None) -> DataFrame:
+    """Per case with contacts: how many of them were registered as cases later.
+
+    ``contacts`` counts the case's distinct direct contacts; ``laterCases``
+    those who have a registry case updated strictly after this case;
+    ``firstLaterCase`` the earliest such update (null when none).  A person
+    who is a contact of very many cases (``hot_contacts``) is joined spread
+    over several tasks.
+    """
+    contacts = direct_contacts(cases, links, "lastUpdatedDttm", hot=hot_cases)
+    registered = (cases.select(F.col("nric").alias("_contactNric"),
+                               F.col("lastUpdatedDttm").alias("_contactUpdated"))
+                  .where(F.col("_contactNric").isNotNull()))
+    keys = hot_keys(contacts, "contactId") if hot_contacts is None else hot_contacts
+    joined = skew_join(contacts, registered, "contactId", "_contactNric", "left", keys)
+    later = F.col("_contactUpdated") > F.col("lastUpdatedDttm")
+    return (joined.groupBy("caseId", "nric")
+            .agg(F.countDistinct("contactId").alias("contacts"),
+                 F.countDistinct(F.when(later, F.col("contactId"))).alias("laterCases"),
+                 F.min(F.when(later, F.col("_contactUpdated"))).alias("firstLaterCase"))
+            .select("caseId", "nric", F.col("contacts").cast("bigint"),
+                    F.col("laterCases").cast("bigint"), "firstLaterCase"))
+
+
+CHANNELS = ["checkin", "proximity", "manual"]
+
+
+def contact_channel_mix(cases: DataFrame, vertices: DataFrame, edges: DataFrame,
+                        hot: list | None = None) -> DataFrame:
+    """Per case with contacts: distinct direct contacts reported by each channel.
+
+    A contact reported by several channels counts once in each; ``other``
+    counts contacts reported with a null or unlisted channel.  Channels are
+    reduced to one row per link and channel before the join to cases.
+    """
+    ids = vertices.select("id").where(F.col("id").isNotNull())
+    channel = F.when(F.col("channel").isin(*CHANNELS), F.col("channel")).otherwise(F.lit("other"))
+    per_link = (edges
+                .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
+                       & (F.col("src") != F.col("dst")))
+                .select("src", "dst", channel.alias("via")).distinct())
+    keys = hot_people(edges) if hot is None else hot
+    known = (per_link.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+             .withColumnRenamed("src", "contactId"))
+    known = skew_join(known, ids.select(F.col("id").alias("_dst_id")), "dst", "_dst_id",
+                      "left_semi", keys)
+    keyed = cases.select("caseId", "nric").where(F.col("nric").isNotNull())
+    joined = skew_join(known, keyed, "dst", "nric", "inner", keys)
+    mix = (joined.groupBy("caseId", "nric")
+           .pivot("via", CHANNELS + ["other"])
+           .agg(F.countDistinct("contactId")))
+    return mix.select("caseId", "nric", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                          for c in CHANNELS + ["other"]])

@@ -184,3 +184,17 @@ def exposure_window_contacts(spark: SparkSession, base_dir: str, days: int = 14)
     cat = Catalog(spark, base_dir)
     return tracing.exposure_window_contacts(cat.registry(), cat.people(), cat.edges(), days,
                                             hot=cat.hot_people())
+
+
+def secondary_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per case, how many of its direct contacts were registered as cases later."""
+    cat = Catalog(spark, base_dir)
+    hot_contacts = graph.hot_people(cat.edges(), ("src",))
+    return tracing.secondary_cases(cat.registry(), cat.links(), cat.hot_people(), hot_contacts)
+
+
+def contact_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per case, distinct direct contacts by reporting channel."""
+    cat = Catalog(spark, base_dir)
+    return tracing.contact_channel_mix(cat.registry(), cat.people(), cat.edges(),
+                                       cat.hot_people())

@@ -289,3 +289,33 @@ WHERE r.diagnosedDt IS NOT NULL AND e.seenDttm IS NOT NULL
   AND CAST(e.seenDttm AS DATE) BETWEEN r.diagnosedDt - INTERVAL 14 DAY AND r.diagnosedDt
 GROUP BY r.caseId, r.nric, e.src
 """
+
+SECONDARY_CASES_SQL = f"""
+WITH {LINKS_CTE},
+contacts AS (
+  SELECT r.caseId, r.nric, r.lastUpdatedDttm, l.src AS contactId
+  FROM case_registry r JOIN links l ON l.dst = r.nric)
+SELECT c.caseId, c.nric, CAST(count(DISTINCT c.contactId) AS BIGINT) AS contacts,
+       CAST(count(DISTINCT CASE WHEN o.lastUpdatedDttm > c.lastUpdatedDttm
+                                THEN c.contactId END) AS BIGINT) AS laterCases,
+       min(CASE WHEN o.lastUpdatedDttm > c.lastUpdatedDttm THEN o.lastUpdatedDttm END)
+         AS firstLaterCase
+FROM contacts c LEFT JOIN case_registry o ON o.nric = c.contactId
+GROUP BY c.caseId, c.nric
+"""
+
+CONTACT_CHANNEL_MIX_SQL = f"""
+WITH {LINKS_CTE},
+via AS (
+  SELECT DISTINCT e.src, e.dst,
+         CASE WHEN e.channel IN ('checkin', 'proximity', 'manual') THEN e.channel
+              ELSE 'other' END AS via
+  FROM contact_edges e JOIN links l ON l.src = e.src AND l.dst = e.dst)
+SELECT r.caseId, r.nric,
+       CAST(count(DISTINCT CASE WHEN v.via = 'checkin' THEN v.src END) AS BIGINT) AS checkin,
+       CAST(count(DISTINCT CASE WHEN v.via = 'proximity' THEN v.src END) AS BIGINT) AS proximity,
+       CAST(count(DISTINCT CASE WHEN v.via = 'manual' THEN v.src END) AS BIGINT) AS manual,
+       CAST(count(DISTINCT CASE WHEN v.via = 'other' THEN v.src END) AS BIGINT) AS other
+FROM case_registry r JOIN via v ON v.dst = r.nric
+GROUP BY r.caseId, r.nric
+"""
