@@ -251,8 +251,8 @@ def contact_channel_mix(cases: DataFrame, vertices: DataFrame, edges: DataFrame,
                       "left_semi", keys)
     keyed = cases.select("caseId", "nric").where(F.col("nric").isNotNull())
     joined = skew_join(known, keyed, "dst", "nric", "inner", keys)
-    mix = (joined.groupBy("caseId", "nric")
-           .pivot("via", CHANNELS + ["other"])
-           .agg(F.countDistinct("contactId")))
-    return mix.select("caseId", "nric", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                          for c in CHANNELS + ["other"]])
+    # (caseId, contactId, via) rows are distinct: links per channel are
+    # distinct and caseId is unique, so plain counts are distinct counts.
+    return (joined.groupBy("caseId", "nric")
+            .agg(*[F.count(F.when(F.col("via") == F.lit(c), 1)).cast("bigint").alias(c)
+                   for c in CHANNELS + ["other"]]))
