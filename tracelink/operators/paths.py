@@ -20,8 +20,9 @@ from tracelink.session import materialize, materialize_counted
 
 # A frontier of at most this many (id, landmark) rows is broadcast to the
 # link scan: a hot person in the frontier then costs no shuffle skew, and the
-# links are read in place.  Larger frontiers use a shuffled join, where
-# adaptive execution splits hot keys.  About 100 bytes per row.
+# links are read in place.  Larger frontiers use a salted shuffled join.  The
+# pairs found so far are broadcast to the anti-join under the same bound.
+# About 100 bytes per row.
 FRONTIER_BROADCAST_ROWS = 1_000_000
 
 
@@ -51,6 +52,7 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
         rows=F.count(F.lit(1)))
     reached = [frontier]
     size = stats["rows"]
+    seen_rows = size
     hop = 0
     hot = None
     while size > 0 and (max_hops is None or hop < max_hops):
@@ -63,10 +65,13 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
         step = joined.select(F.col("_from").alias("id"), "landmark").distinct()
         seen = reduce(DataFrame.unionByName,
                       [part.select("id", "landmark") for part in reached])
+        if seen_rows <= broadcast_rows:
+            seen = F.broadcast(seen)
         frontier, stats = materialize_counted(
             step.join(seen, ["id", "landmark"], "left_anti").withColumn("distance", F.lit(hop)),
             rows=F.count(F.lit(1)))
         size = stats["rows"]
+        seen_rows += size
         if size:
             reached.append(frontier)
     return reduce(DataFrame.unionByName, reached).select(

@@ -92,7 +92,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -106,7 +106,7 @@ def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     observation = Observation(f"materialize-{uuid.uuid4().hex[:8]}")
     exprs = [value.alias(name) for name, value in metrics.items()]
     df.observe(observation, *exprs).write.parquet(path)
-    return spark.read.parquet(path), observation.get
+    return spark.read.schema(df.schema).parquet(path), observation.get
 
 
 def _hadoop_path(spark: SparkSession, path: str):
