@@ -175,3 +175,14 @@ def test_register_cases_rerun_registers_nothing_twice(spark, tmp_path):
     assert sorted(r.caseId for r in appended) == sorted(r.caseId for r in registered)
     rejected = read_batches(spark, f"{out}/rejected", registration.REJECTED_SCHEMA).collect()
     assert [(r.requestId, r.reason) for r in rejected] == [(3, "bad_type")]
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from tracelink.streaming.sinks import write_batch
+    out = str(tmp_path / "out")
+    first = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert write_batch(first, out, 7) is True
+    replay = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    assert write_batch(replay, out, 7) is False
+    rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert rows == [("a", 1, 7)]
