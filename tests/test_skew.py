@@ -24,6 +24,7 @@ def test_split_join_equals_plain_join(spark, how):
 @pytest.mark.parametrize("job", [G.direct_contacts, G.build_graph, G.dangling_edges,
                                  G.link_summary, G.exposure_window_contacts,
                                  G.secondary_cases, G.contact_channel_mix,
+                                 G.linked_cases, G.contacts_to_notify,
                                  G.contacts_within_k_hops, G.case_clusters, SJ.trace_stream])
 def test_jobs_unchanged_when_hot_keys_are_split(spark, small_dir, monkeypatch, job):
     plain = sorted(map(repr, job(spark, small_dir).collect()))

@@ -86,24 +86,36 @@ def case_contact_counts(cases: DataFrame, links: DataFrame) -> DataFrame:
                     F.coalesce("contacts", F.lit(0)).cast("bigint").alias("contacts")))
 
 
-def contacts_to_notify(cases: DataFrame, links: DataFrame, hot: list | None = None) -> DataFrame:
-    """Contacts of active cases who are not registered cases themselves."""
+def contacts_to_notify(cases: DataFrame, links: DataFrame, hot: list | None = None,
+                       hot_contacts: list | None = None) -> DataFrame:
+    """Contacts of active cases who are not registered cases themselves.
+
+    ``hot_contacts`` are people who are contacts of very many cases; their
+    rows are spread over several tasks in the anti-join.
+    """
     active = cases.where(F.col("active"))
     contacts = direct_contacts(active, links, hot=hot)
-    registered = (cases.select(F.col("nric").alias("contactId"))
-                  .where(F.col("contactId").isNotNull()))
-    return (contacts.join(registered, "contactId", "left_anti")
+    registered = (cases.select(F.col("nric").alias("_registered"))
+                  .where(F.col("_registered").isNotNull()))
+    keys = hot_keys(contacts, "contactId") if hot_contacts is None else hot_contacts
+    return (skew_join(contacts, registered, "contactId", "_registered", "left_anti", keys)
             .groupBy("contactId")
             .agg(F.countDistinct("caseId").alias("activeCases"))
             .select("contactId", F.col("activeCases").cast("bigint")))
 
 
-def linked_cases(cases: DataFrame, links: DataFrame, hot: list | None = None) -> DataFrame:
-    """Pairs of cases where one case person is a direct contact of the other."""
+def linked_cases(cases: DataFrame, links: DataFrame, hot: list | None = None,
+                 hot_contacts: list | None = None) -> DataFrame:
+    """Pairs of cases where one case person is a direct contact of the other.
+
+    ``hot_contacts`` are people who are contacts of very many cases; their
+    rows are spread over several tasks in the join.
+    """
     contacts = direct_contacts(cases, links, hot=hot).select("caseId", "contactId")
     second = case_keys(cases).select(F.col("caseId").alias("contactCaseId"),
-                                     F.col("nric").alias("contactId"))
-    return (contacts.join(second, "contactId")
+                                     F.col("nric").alias("_contactNric"))
+    keys = hot_keys(contacts, "contactId") if hot_contacts is None else hot_contacts
+    return (skew_join(contacts, second, "contactId", "_contactNric", "inner", keys)
             .select("caseId", "contactId", "contactCaseId"))
 
 

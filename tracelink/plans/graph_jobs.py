@@ -94,13 +94,15 @@ def case_contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def contacts_to_notify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contacts of active cases who are not registered cases."""
     cat = Catalog(spark, base_dir)
-    return tracing.contacts_to_notify(cat.registry(), cat.links(), cat.hot_people())
+    return tracing.contacts_to_notify(cat.registry(), cat.links(), cat.hot_people(),
+                                      graph.hot_people(cat.edges(), ("src",)))
 
 
 def linked_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case pairs where one case person is a direct contact of the other."""
     cat = Catalog(spark, base_dir)
-    return tracing.linked_cases(cat.registry(), cat.links(), cat.hot_people())
+    return tracing.linked_cases(cat.registry(), cat.links(), cat.hot_people(),
+                                graph.hot_people(cat.edges(), ("src",)))
 
 
 def contact_exposure_counts(spark: SparkSession, base_dir: str) -> DataFrame:
