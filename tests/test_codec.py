@@ -115,3 +115,18 @@ def test_encoded_nulls_are_written(spark):
                                      S.CASE_SCHEMA)
     value = codec.encode_cases(registry).collect()[0].value
     assert '"deceasedDt":null' in value and '"nric":null' in value
+
+
+@pytest.mark.parametrize("job", ["publish_cases", "publish_registry_feed"])
+def test_published_messages_decode_to_the_registry(spark, small_dir, job):
+    from tracelink.plans import stream_jobs
+    published = getattr(stream_jobs, job)(spark, small_dir)
+    as_messages = published.selectExpr(
+        "key", "value", "'t' AS topic", "0 AS partition",
+        "monotonically_increasing_id() AS offset", "current_timestamp() AS timestamp",
+        "0 AS timestampType")
+    decoded = codec.decode_messages(as_messages, "ingest").select(*S.CASE_COLUMNS)
+    registry = read_registry(spark, table_path(small_dir, "case_registry"))
+    assert published.count() == registry.count()
+    assert decoded.exceptAll(registry).count() == 0
+    assert registry.exceptAll(decoded).count() == 0
