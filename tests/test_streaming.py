@@ -186,3 +186,27 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     assert write_batch(replay, out, 7) is False
     rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert rows == [("a", 1, 7)]
+
+
+def test_registration_replay_after_partial_commit(spark, tmp_path):
+    from tracelink.streaming.registration import register_batch
+    out = str(tmp_path / "out")
+    # Request bodies are made up for the test.
+    rows = [(1, dt.datetime(2021, 6, 1), "/cases", "application/json", '[{"nric":"A"},{"nric":"B"}]'),
+            (2, dt.datetime(2021, 6, 1), "/case", "application/json", '{"nric":"C","age":"x"}')]
+    posts = spark.createDataFrame(rows, S.POSTS_SCHEMA)
+    dirs = (f"{out}/registry", f"{out}/registered", f"{out}/rejected")
+    # First attempt: only the registered rows were committed before a crash.
+    from tracelink.operators import registry as reg
+    from tracelink.streaming.sinks import write_batch
+    stamped = reg.stamp_cases(reg.accepted_cases(reg.classify_requests(posts)))
+    write_batch(stamped, dirs[1], 0)
+    first_ids = sorted(r.caseId for r in spark.read.parquet(dirs[1]).collect())
+    register_batch(posts, 0, *dirs)
+    register_batch(posts, 0, *dirs)
+    registered = read_batches(spark, dirs[1], registration.REGISTERED_SCHEMA).collect()
+    appended = read_batches(spark, dirs[0], S.CASE_SCHEMA).collect()
+    rejected = read_batches(spark, dirs[2], registration.REJECTED_SCHEMA).collect()
+    assert sorted(r.caseId for r in registered) == first_ids
+    assert sorted(r.caseId for r in appended) == first_ids
+    assert [(r.requestId, r.reason) for r in rejected] == [(2, "bad_type")]
