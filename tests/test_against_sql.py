@@ -9,48 +9,47 @@ import pandas as pd
 import pytest
 
 from tracelink.plans import graph_jobs as G
-from tracelink.plans import reference_sql as R
 from tracelink.plans import registry_jobs as RJ
 from tracelink.plans import stream_jobs as SJ
 
 CASES = [
-    (G.scan_vertices, R.SCAN_VERTICES_SQL),
-    (G.scan_edges, R.SCAN_EDGES_SQL),
-    (G.build_graph, R.BUILD_GRAPH_SQL),
-    (G.direct_contacts, R.DIRECT_CONTACTS_SQL),
-    (G.symmetric_direct_contacts, R.SYMMETRIC_DIRECT_CONTACTS_SQL),
-    (G.preview_contacts, R.PREVIEW_CONTACTS_SQL),
-    (G.matched_cases, R.MATCHED_CASES_SQL),
-    (G.unmatched_cases, R.UNMATCHED_CASES_SQL),
-    (G.case_contact_counts, R.CASE_CONTACT_COUNTS_SQL),
-    (G.contacts_to_notify, R.CONTACTS_TO_NOTIFY_SQL),
-    (G.linked_cases, R.LINKED_CASES_SQL),
-    (G.contact_exposure_counts, R.CONTACT_EXPOSURE_COUNTS_SQL),
-    (G.contacts_of_cases_since, R.CONTACTS_OF_CASES_SINCE_SQL),
-    (G.contacts_within_k_hops, R.CONTACTS_WITHIN_K_HOPS_SQL),
-    (G.explode_distances, R.EXPLODE_DISTANCES_SQL),
-    (G.filter_distance, R.FILTER_DISTANCE_SQL),
-    (G.reach_by_hop, R.REACH_BY_HOP_SQL),
-    (G.contact_degrees, R.CONTACT_DEGREES_SQL),
-    (G.top_contacted_people, R.TOP_CONTACTED_PEOPLE_SQL),
-    (G.dangling_edges, R.DANGLING_EDGES_SQL),
-    (G.graph_profile, R.GRAPH_PROFILE_SQL),
-    (G.link_summary, R.LINK_SUMMARY_SQL),
-    (G.exposure_window_contacts, R.EXPOSURE_WINDOW_CONTACTS_SQL),
-    (G.secondary_cases, R.SECONDARY_CASES_SQL),
-    (G.contact_channel_mix, R.CONTACT_CHANNEL_MIX_SQL),
-    (RJ.cases_since, R.CASES_SINCE_SQL),
-    (RJ.project_cases, R.PROJECT_CASES_SQL),
-    (RJ.convert_times, R.CONVERT_TIMES_SQL),
-    (RJ.latest_case_per_person, R.LATEST_CASE_PER_PERSON_SQL),
-    (RJ.repeat_registrations, R.REPEAT_REGISTRATIONS_SQL),
-    (RJ.daily_case_counts, R.DAILY_CASE_COUNTS_SQL),
-    (RJ.repeated_post_bodies, R.REPEATED_POST_BODIES_SQL),
-    (RJ.duplicate_messages, R.DUPLICATE_MESSAGES_SQL),
-    (RJ.publish_reconciliation, R.PUBLISH_RECONCILIATION_SQL),
-    (SJ.subscribe_cases, R.SUBSCRIBE_CASES_SQL),
-    (SJ.incremental_feed, R.INCREMENTAL_FEED_SQL),
-    (SJ.publish_text, R.PUBLISH_TEXT_SQL),
+    (G.scan_vertices, G.SCAN_VERTICES_SQL),
+    (G.scan_edges, G.SCAN_EDGES_SQL),
+    (G.build_graph, G.BUILD_GRAPH_SQL),
+    (G.direct_contacts, G.DIRECT_CONTACTS_SQL),
+    (G.symmetric_direct_contacts, G.SYMMETRIC_DIRECT_CONTACTS_SQL),
+    (G.preview_contacts, G.PREVIEW_CONTACTS_SQL),
+    (G.matched_cases, G.MATCHED_CASES_SQL),
+    (G.unmatched_cases, G.UNMATCHED_CASES_SQL),
+    (G.case_contact_counts, G.CASE_CONTACT_COUNTS_SQL),
+    (G.contacts_to_notify, G.CONTACTS_TO_NOTIFY_SQL),
+    (G.linked_cases, G.LINKED_CASES_SQL),
+    (G.contact_exposure_counts, G.CONTACT_EXPOSURE_COUNTS_SQL),
+    (G.contacts_of_cases_since, G.CONTACTS_OF_CASES_SINCE_SQL),
+    (G.contacts_within_k_hops, G.CONTACTS_WITHIN_K_HOPS_SQL),
+    (G.explode_distances, G.EXPLODE_DISTANCES_SQL),
+    (G.filter_distance, G.FILTER_DISTANCE_SQL),
+    (G.reach_by_hop, G.REACH_BY_HOP_SQL),
+    (G.contact_degrees, G.CONTACT_DEGREES_SQL),
+    (G.top_contacted_people, G.TOP_CONTACTED_PEOPLE_SQL),
+    (G.dangling_edges, G.DANGLING_EDGES_SQL),
+    (G.graph_profile, G.GRAPH_PROFILE_SQL),
+    (G.link_summary, G.LINK_SUMMARY_SQL),
+    (G.exposure_window_contacts, G.EXPOSURE_WINDOW_CONTACTS_SQL),
+    (G.secondary_cases, G.SECONDARY_CASES_SQL),
+    (G.contact_channel_mix, G.CONTACT_CHANNEL_MIX_SQL),
+    (RJ.cases_since, RJ.CASES_SINCE_SQL),
+    (RJ.project_cases, RJ.PROJECT_CASES_SQL),
+    (RJ.convert_times, RJ.CONVERT_TIMES_SQL),
+    (RJ.latest_case_per_person, RJ.LATEST_CASE_PER_PERSON_SQL),
+    (RJ.repeat_registrations, RJ.REPEAT_REGISTRATIONS_SQL),
+    (RJ.daily_case_counts, RJ.DAILY_CASE_COUNTS_SQL),
+    (RJ.repeated_post_bodies, RJ.REPEATED_POST_BODIES_SQL),
+    (RJ.duplicate_messages, RJ.DUPLICATE_MESSAGES_SQL),
+    (RJ.publish_reconciliation, RJ.PUBLISH_RECONCILIATION_SQL),
+    (SJ.subscribe_cases, SJ.SUBSCRIBE_CASES_SQL),
+    (SJ.incremental_feed, SJ.INCREMENTAL_FEED_SQL),
+    (SJ.publish_text, SJ.PUBLISH_TEXT_SQL),
 ]
 
 TABLES = ["people", "contact_edges", "case_registry", "case_messages", "case_posts"]

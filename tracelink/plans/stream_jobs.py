@@ -211,3 +211,18 @@ def publish_text(spark: SparkSession, base_dir: str, topic: str = "case_posts_ra
                                   F.col("body").alias("value")),
                      topic=topic, folder=f"{run}/topic")
     return spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/topic")
+
+
+# SQL (DuckDB dialect, over views named like the catalog tables) stating what
+# the job of the same name returns; the test suite compares the two.  The
+# jobs never run it.
+
+SUBSCRIBE_CASES_SQL = """
+SELECT "partition", "offset", key, value FROM case_messages
+"""
+
+INCREMENTAL_FEED_SQL = "SELECT * FROM case_registry"
+
+PUBLISH_TEXT_SQL = """
+SELECT 'case_posts_raw' AS topic, CAST(NULL AS VARCHAR) AS key, body AS value FROM case_posts
+"""
