@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -31,6 +32,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Folder of each table that materialize() wrote, for release().
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def build_session(master: str | None = None, app_name: str = "tracelink",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -92,7 +97,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
 
 
 def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -106,7 +113,22 @@ def materialize_counted(df: DataFrame, **metrics: Column) -> tuple[DataFrame, di
     observation = Observation(f"materialize-{uuid.uuid4().hex[:8]}")
     exprs = [value.alias(name) for name, value in metrics.items()]
     df.observe(observation, *exprs).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), observation.get
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table, observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove intermediate tables once nothing reads them any more.
+
+    Only tables returned by :func:`materialize` or :func:`materialize_counted`
+    in this process are removed; any other DataFrame is left alone.
+    """
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            fs, hpath = _hadoop_path(table.sparkSession, path)
+            fs.delete(hpath, True)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
