@@ -54,6 +54,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Distinct strings that a worker process remembers, tens of bytes each, before it starts anew.
+REMEMBERED = 500_000
+
+
 class Numbered(dict):
     """Numbers strings in the order of their first lookup and lists the new ones in ``fresh``."""
 

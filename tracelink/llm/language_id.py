@@ -104,7 +104,7 @@ class PieceModel:
                 used += self.lattice(words[part]).expected_counts(self.probabilities, counts[part])
             self.probabilities = used / used.sum(0)
 
-    def score(self, texts: list[str | None], remember: int = 1_000_000) -> np.ndarray:
+    def score(self, texts: list[str | None], remember: int = corpus.REMEMBERED) -> np.ndarray:
         """One row per text: its log probability in each language, then its number of words."""
         if len(self.chunks) > remember:
             self.chunks, self.known = corpus.Numbered(), self.known[:0]

@@ -32,7 +32,7 @@ MARGIN = 0.2
 class Shingles:
     """Turns texts into sorted sets of 64-bit shingle hashes, remembering word hashes."""
 
-    def __init__(self, words: int, remember: int = 1_000_000):
+    def __init__(self, words: int, remember: int = corpus.REMEMBERED):
         self.width, self.remember = words, remember
         self.words, self.hashes = corpus.Numbered(), np.zeros(0, np.uint64)
 

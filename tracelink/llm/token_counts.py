@@ -36,7 +36,7 @@ def unigram_vocabulary(path: str) -> list[tuple[str, float]]:
 class TokenCounter:
     """Counts tokens chunk by chunk, remembering chunks; characters without a piece count their bytes."""
 
-    def __init__(self, pieces: list[tuple[str, float]], remember: int = 1_000_000):
+    def __init__(self, pieces: list[tuple[str, float]], remember: int = corpus.REMEMBERED):
         self.matches = ahocorasick.Automaton()
         for piece, score in pieces:
             self.matches.add_word(piece, (len(piece), score))

@@ -59,7 +59,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_path: str, lexicon_path: str | None = None,
-                 remember: int = 1_000_000):
+                 remember: int = corpus.REMEMBERED):
         with open(tokenizer_path, encoding="utf-8") as file:
             settings = json.load(file)
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
@@ -136,7 +136,7 @@ class WordEncoder:
         return " ".join(self.tokens[ids].tolist())
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def shipped_encoder(tokenizer_name: str, lexicon_name: str | None) -> WordEncoder:
     """The encoder of this worker process, kept from task to task."""
     return WordEncoder(corpus.shipped(tokenizer_name),
