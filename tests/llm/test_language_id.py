@@ -26,7 +26,7 @@ def test_forward_sums_all_segmentations(path):
     model = language_id.PieceModel(path, ["x"])
     rng = np.random.default_rng(1)
     model.probabilities = rng.random((model.unknown + 1, 1))
-    pieces = {piece: model.probabilities[i, 0] for piece, (_, i) in model.pieces.items()}
+    pieces = {piece: model.probabilities[i // language_id.LONGEST_PIECE, 0] for piece, i in model.pieces.items()}
     for word in ["the", "straße", "x", "ꙮab", "internation"]:
         want = math.log(summed("▁" + word, pieces, model.probabilities[-1, 0]))
         assert model.score([word])[0, 0] == pytest.approx(want)
@@ -38,8 +38,8 @@ def test_expected_counts_cover_every_letter(path):
     words = ["▁the", "▁ꙮ", "ab"]
     used = model.lattice(words).expected_counts(model.probabilities, np.array([[2, 1], [1, 0], [0, 3]]))
     sizes = np.ones(model.unknown + 1)
-    for _, (size, i) in model.pieces.items():
-        sizes[i] = size
+    for piece, i in model.pieces.items():
+        sizes[i // language_id.LONGEST_PIECE] = len(piece)
     assert (used * sizes[:, None]).sum(0) == pytest.approx([2 * 4 + 2, 4 + 3 * 2])
 
 

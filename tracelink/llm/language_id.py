@@ -7,7 +7,10 @@ pieces, which the forward algorithm gives; a text's is the product over its word
 
 from __future__ import annotations
 
+import functools
+import io
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,6 +26,8 @@ WORD_START = "▁"
 UNDETERMINED = "und"
 # Longer words are read in runs of so many letters, so that probabilities stay above zero.
 LONGEST_RUN = 32
+# The automaton returns a piece's number and length as one integer.
+LONGEST_PIECE = 64
 NOT_LETTERS = r"[^\p{L}]+"
 
 
@@ -34,10 +39,12 @@ class Lattice:
         size = np.fromiter(map(len, words), np.int64, len(words)) + 1
         self.word_starts = np.cumsum(size) - size
         self.word_ends = self.word_starts + size - 1
-        found = [(end + 1, length, piece) for end, (length, piece) in pieces.iter(text)]
-        ends, lengths, piece = np.array(found, np.int64).reshape(-1, 3).T
+        found = np.fromiter(chain.from_iterable(pieces.iter(text)), np.int64).reshape(-1, 2)
+        ends, lengths, piece = found[:, 0] + 1, found[:, 1] % LONGEST_PIECE, found[:, 1] // LONGEST_PIECE
         # A letter that is no piece by itself counts as the unknown piece.
-        letters = np.setdiff1d(np.arange(1, len(text) + 1), [*ends[lengths == 1], *self.word_ends + 1])
+        whole = np.zeros(len(text) + 1, bool)
+        whole[ends[lengths == 1]] = whole[self.word_ends + 1] = whole[0] = True
+        letters = np.flatnonzero(~whole)
         ends = np.concatenate([ends, letters])
         starts = np.concatenate([ends[:len(lengths)] - lengths, letters - 1])
         piece = np.concatenate([piece, np.full(len(letters), unknown)])
@@ -84,12 +91,15 @@ class PieceModel:
         for i in range(self.unknown):
             piece = model.id_to_piece(i)
             if piece.removeprefix(WORD_START).isalpha() or piece == WORD_START:
-                self.pieces.add_word(piece, (len(piece), i))
+                self.pieces.add_word(piece, i * LONGEST_PIECE + len(piece))
         self.pieces.make_automaton()
         self.languages = languages
         self.probabilities = probabilities
-        self.chunks = corpus.Numbered()
-        self.known = np.zeros((0, len(languages) + 1))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.chunks, self.words = corpus.Numbered(), corpus.Numbered()
+        self.chunk_scores = self.word_scores = np.zeros((0, len(self.languages) + 1))
 
     def lattice(self, words: list[str]) -> Lattice:
         return Lattice(words, self.pieces, self.unknown)
@@ -107,20 +117,28 @@ class PieceModel:
     def score(self, texts: list[str | None], remember: int = corpus.REMEMBERED) -> np.ndarray:
         """One row per text: its log probability in each language, then its number of words."""
         if len(self.chunks) > remember:
-            self.chunks, self.known = corpus.Numbered(), self.known[:0]
+            self._forget()
         own = [self.chunks.look_up((text or "").replace("\n", " ").split(" ")) for text in texts]
-        fresh = self.chunks.take_fresh()
-        if fresh:
+        if fresh := self.chunks.take_fresh():
             runs = [runs_of_letters(chunk) for chunk in fresh]
-            scores = np.zeros((len(fresh), self.known.shape[1]))
-            if words := [run for found in runs for run in found]:
-                lattice = self.lattice(words)
-                likelihood = np.log(lattice.forward(self.probabilities)[lattice.word_ends])
-                chunk = np.repeat(np.arange(len(fresh)), [*map(len, runs)])
-                for i, values in enumerate([*likelihood.T, None]):
-                    scores[:, i] = np.bincount(chunk, values, len(fresh))
-            self.known = np.concatenate([self.known, scores])
-        return np.array([self.known[numbers].sum(0) for numbers in own])
+            words = self.words.look_up([run for found in runs for run in found])
+            self._learn_words(self.words.take_fresh())
+            chunk = np.repeat(np.arange(len(fresh)), [*map(len, runs)])
+            scores = [np.bincount(chunk, values, len(fresh)) for values in self.word_scores[words].T]
+            self.chunk_scores = np.concatenate([self.chunk_scores, np.stack(scores, 1)])
+        return np.array([self.chunk_scores[numbers].sum(0) for numbers in own])
+
+    def _learn_words(self, words: list[str]) -> None:
+        if words:
+            lattice = self.lattice(words)
+            scores = np.log(lattice.forward(self.probabilities)[lattice.word_ends])
+            self.word_scores = np.concatenate([self.word_scores, np.insert(scores, len(self.languages), 1, 1)])
+
+
+@functools.lru_cache(maxsize=1)
+def shipped_model(vocabulary_name: str, languages: tuple[str, ...], model_name: str) -> PieceModel:
+    """The model of this worker process, kept from task to task."""
+    return PieceModel(corpus.shipped(vocabulary_name), [*languages], np.load(corpus.shipped(model_name)))
 
 
 def runs_of_letters(text: str) -> list[str]:
@@ -162,12 +180,15 @@ def identify(docs: DataFrame, model: PieceModel, vocabulary_path: str) -> DataFr
     of these two names are replaced.
     """
     name = corpus.ship_file(docs.sparkSession, vocabulary_path)
-    learned = docs.sparkSession.sparkContext.broadcast((model.languages, model.probabilities))
+    learned = io.BytesIO()
+    np.save(learned, model.probabilities if model.languages else np.zeros((0, 0)))
+    learned_name = corpus.ship_bytes(docs.sparkSession, learned.getvalue(), "languages")
+    languages = tuple(model.languages)
     names = pa.array([*model.languages, UNDETERMINED])
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = PieceModel(corpus.shipped(name), *learned.value)
+        reader = shipped_model(name, languages, learned_name)
         for rows in corpus.slices(batches):
             scores = reader.score(rows.column("text").to_pylist()) if reader.languages else \
                 np.zeros((rows.num_rows, 1))

@@ -8,6 +8,7 @@ looks alike is gathered, and links are confirmed on the full sets.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,6 +55,12 @@ class Shingles:
         return np.unique(mixed)
 
 
+@functools.lru_cache(maxsize=1)
+def remembered_shingles(words: int) -> Shingles:
+    """The word hashes of this worker process, kept from task to task."""
+    return Shingles(words)
+
+
 def minwise(shingles: np.ndarray) -> np.ndarray:
     """For each of the hash functions, the smallest value over the set."""
     least = np.full(len(MULTIPLY), 2**32 - 1, np.uint32)
@@ -66,7 +73,7 @@ def minwise(shingles: np.ndarray) -> np.ndarray:
 def signatures(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a digest of the whole set, its minwise shingles and its sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles(words)
+        shingles = remembered_shingles(words)
         for rows in corpus.slices(batches):
             sets = shingles.sets(rows.column("text").to_pylist())
             least = [minwise(s) for s in sets]
@@ -213,7 +220,7 @@ def shingle_tiles(docs: DataFrame, gathered: DataFrame, words: int, tile_rows: i
     chosen = docs.select(F.col("doc_id").cast("long"), "text").join(placed, F.col("doc_id") == F.col("id"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles(words)
+        shingles = remembered_shingles(words)
         for rows in corpus.slices(batches):
             sets = shingles.sets(rows.column("text").to_pylist())
             yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "tiles": rows.column("tiles"),
