@@ -16,8 +16,8 @@ def test_split_join_equals_plain_join(spark, how):
     small = spark.createDataFrame(SMALL, "sk string, w string")
     plain = big.join(small, big["k"] == small["sk"], how)
     keys = skew.hot_keys(big, "k", min_rows=5)
-    assert keys == ["H"]
-    split = skew.skew_join(big, small, "k", "sk", how, keys, salts=4)
+    assert keys.keys() == {"H"} and keys["H"] > 1
+    split = skew.skew_join(big, small, "k", "sk", how, keys)
     assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
 
 
@@ -29,7 +29,6 @@ def test_split_join_equals_plain_join(spark, how):
 def test_jobs_unchanged_when_hot_keys_are_split(spark, small_dir, monkeypatch, job):
     plain = sorted(map(repr, job(spark, small_dir).collect()))
     monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 3)
-    monkeypatch.setattr(skew, "SALTS", 4)
     assert skew.hot_keys(G.build_graph(spark, small_dir), "dst")
     split = sorted(map(repr, job(spark, small_dir).collect()))
     assert split == plain

@@ -108,7 +108,7 @@ def test_incremental_feed_resumes_and_ignores_rewritten_files(spark, tmp_path):
     registry_rows(spark, reg, "f1", [("a", "N1", t(2021, 7, 1)), ("b", "N2", t(2021, 7, 2))])
 
     def feed():
-        run(jobs.incremental_feed(stream_table(spark, reg, "part-*.parquet", S.CASE_SCHEMA),
+        run(jobs.incremental_feed(stream_table(spark, reg, S.CASE_SCHEMA),
                                   f"{out}/feed", f"{out}/ckpt", available_now=True))
     feed()
     registry_rows(spark, reg, "f2", [("c", "N1", t(2021, 6, 1))])
@@ -163,7 +163,7 @@ def test_register_cases_rerun_registers_nothing_twice(spark, tmp_path):
 
     def register():
         run(registration.register_cases(
-            stream_table(spark, log, "part-*.parquet", S.POSTS_SCHEMA), f"{out}/registry",
+            stream_table(spark, log, S.POSTS_SCHEMA), f"{out}/registry",
             f"{out}/registered", f"{out}/rejected", f"{out}/ckpt"))
     register()
     add_file(spark.createDataFrame(rows[:1], S.POSTS_SCHEMA), log, "f2")

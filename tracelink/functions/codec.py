@@ -11,6 +11,8 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,10 @@ CORRUPT = "_corrupt_record"
 TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in S.CASE_COLUMNS]
     + [T.StructField(CORRUPT, T.StringType())])
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Stands after the value in strict_json(); no message can know it.
+_END = uuid.uuid4().hex
 
 _INT_ARRAY = r"^\[\s*-?\d+(\s*,\s*-?\d+)*\s*\]$"
 _NUMBER = r"^-?\d+(\.\d+)?([eE][-+]?\d+)?$"
@@ -34,9 +39,36 @@ def parse_text(value: Column) -> Column:
     return F.from_json(value, TEXT_SCHEMA, PARSE_OPTIONS)
 
 
-def is_malformed(value: Column, parsed: Column) -> Column:
+def strict_json(value: Column) -> Column:
+    """The value as a variant, or null unless the text is one complete JSON value.
+
+    JSON readers stop after the first value; text that follows it would pass
+    unseen.  So the value is read as the first item of an array whose second item must
+    come right after it.  A key that an object repeats makes it invalid.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == _END, F.variant_get(items, "$[0]", "variant"))
+
+
+def json_type(variant: Column) -> Column:
+    return F.schema_of_variant(variant)
+
+
+def is_malformed(value: Column, parsed: Column, json: Column) -> Column:
     """Null, empty, invalid JSON, or JSON that is not an object."""
-    return value.isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull()
+    return value.isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull() | json.isNull()
+
+
+def wrong_json_type(name: str, text: Column, json: Column) -> Column:
+    """Whether a field's JSON type contradicts its text.
+
+    Texts hide whether ``[1990,5,17]`` was an array or a string.  Dates and times must be an
+    array then, any other field a string.  Types are read only where a text looks like an array or object.
+    """
+    found = json_type(F.variant_get(json, f"$.{name}", "variant"))
+    nested = found.startswith("ARRAY") | found.startswith("OBJECT")
+    wrong = ~nested if name in [*S.DATE_FIELDS, *S.TIMESTAMP_FIELDS] else nested
+    return F.when(text.rlike(r"^\s*[\[{]"), F.coalesce(wrong, F.lit(True))).otherwise(F.lit(False))
 
 
 # --- per-field readers: each returns (value, unreadable) -------------------
@@ -125,9 +157,6 @@ def _any(flags: list[Column]) -> Column:
     return out
 
 
-TYPED_FIELDS = [n for n in S.CASE_COLUMNS if n not in S.STRING_FIELDS]
-
-
 def bad_enum(record: Column) -> Column:
     """passType or activeStatus present and not exactly one of its names."""
     pass_type, status = record["passType"], record["activeStatus"]
@@ -135,15 +164,13 @@ def bad_enum(record: Column) -> Column:
             | (status.isNotNull() & ~status.isin(*S.ACTIVE_STATUSES)))
 
 
-def typed_struct(parsed: Column) -> Column:
-    """Every field decoded once: its typed value, and ``<field>__bad`` flags
-    for the fields whose text can be unreadable."""
+def typed_struct(parsed: Column, json: Column) -> Column:
+    """Every field decoded once: its typed value, and a ``<field>__bad`` flag."""
     parts = []
     for name in S.CASE_COLUMNS:
         value, bad = read_field(name, parsed[name])
         parts.append(value.alias(name))
-        if name in TYPED_FIELDS:
-            parts.append(bad.alias(f"{name}__bad"))
+        parts.append((bad | wrong_json_type(name, parsed[name], json)).alias(f"{name}__bad"))
     return F.struct(*parts)
 
 
@@ -157,7 +184,7 @@ def reason_from_typed(malformed: Column, typed: Column, mode: str) -> Column:
     if mode not in ("ingest", "trace"):
         raise ValueError(f"mode must be 'ingest' or 'trace', not {mode!r}")
     fields = S.CASE_COLUMNS if mode == "ingest" else S.CONSUMER_COLUMNS
-    bad_type = _any([typed[f"{name}__bad"] for name in fields if name in TYPED_FIELDS])
+    bad_type = _any([typed[f"{name}__bad"] for name in fields])
     reason = (F.when(malformed, F.lit(S.MALFORMED_JSON))
               .when(bad_type, F.lit(S.BAD_TYPE))
               .when(bad_enum(typed), F.lit(S.BAD_ENUM)))
@@ -169,10 +196,10 @@ def reason_from_typed(malformed: Column, typed: Column, mode: str) -> Column:
 def with_typed(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
     """``keep`` columns, the value, ``_malformed`` and the decoded ``_typed`` struct."""
     parsed = df.select(*dict.fromkeys(keep + [value]),
-                       parse_text(F.col(value)).alias("_parsed"))
+                       parse_text(F.col(value)).alias("_parsed"), strict_json(F.col(value)).alias("_json"))
     return parsed.select(*dict.fromkeys(keep + [value]),
-                         is_malformed(F.col(value), F.col("_parsed")).alias("_malformed"),
-                         typed_struct(F.col("_parsed")).alias("_typed"))
+                         is_malformed(F.col(value), F.col("_parsed"), F.col("_json")).alias("_malformed"),
+                         typed_struct(F.col("_parsed"), F.col("_json")).alias("_typed"))
 
 
 def _reason(mode: str) -> Column:

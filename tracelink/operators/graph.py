@@ -18,7 +18,7 @@ def person_ids(vertices: DataFrame) -> DataFrame:
     return vertices.select("id").where(F.col("id").isNotNull()).distinct()
 
 
-def hot_people(edges: DataFrame, columns: tuple[str, ...] = ("dst",)) -> list:
+def hot_people(edges: DataFrame, columns: tuple[str, ...] = ("dst",)) -> dict:
     """People who are an end of very many raw contact rows (see ``hot_keys``).
 
     Counted on the raw rows, so the list covers every hot key of the links
@@ -33,7 +33,7 @@ def hot_people(edges: DataFrame, columns: tuple[str, ...] = ("dst",)) -> list:
 
 
 def build_graph(vertices: DataFrame, edges: DataFrame, symmetric: bool = False,
-                hot: list | None = None) -> DataFrame:
+                hot: dict | None = None) -> DataFrame:
     """Distinct directed links between two different, known people.
 
     Drops self-loops, repeated rows, parallel edges (same pair at other
@@ -63,7 +63,22 @@ def build_graph(vertices: DataFrame, edges: DataFrame, symmetric: bool = False,
     return links
 
 
-def link_summary(vertices: DataFrame, edges: DataFrame, hot: list | None = None) -> DataFrame:
+def links_into(people: DataFrame, vertices: DataFrame, edges: DataFrame,
+               hot: dict | None = None) -> DataFrame:
+    """The links of :func:`build_graph` whose ``dst`` is one of ``people`` (column ``id``).
+
+    Contact rows are reduced to those people before anything else, so only their
+    contacts are shuffled, matched with ``vertices`` and de-duplicated.
+    """
+    ids = vertices.select("id").where(F.col("id").isNotNull())
+    wanted = people.select("id").join(ids, "id", "left_semi").distinct()
+    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    near = skew_join(pairs, wanted.select(F.col("id").alias("_wanted")), "dst", "_wanted", "left_semi",
+                     hot_people(edges) if hot is None else hot)
+    return near.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").select("src", "dst").distinct()
+
+
+def link_summary(vertices: DataFrame, edges: DataFrame, hot: dict | None = None) -> DataFrame:
     """One row per link with how often, when and how long contact was reported.
 
     Aggregates raw rows per pair first (map-side partial aggregation), then
@@ -111,7 +126,7 @@ def top_contacted_people(degrees: DataFrame, k: int = 100) -> DataFrame:
     return top.select("id", "inDegree", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def dangling_edges(vertices: DataFrame, edges: DataFrame, hot: list | None = None) -> DataFrame:
+def dangling_edges(vertices: DataFrame, edges: DataFrame, hot: dict | None = None) -> DataFrame:
     """Contact rows that cannot join the graph, repeated rows kept.
 
     ``reason`` is ``null_end`` when an end is null, otherwise ``missing_src``,
@@ -137,7 +152,7 @@ def dangling_edges(vertices: DataFrame, edges: DataFrame, hot: list | None = Non
 
 
 def graph_profile(vertices: DataFrame, edges: DataFrame, links: DataFrame,
-                  hot: list | None = None) -> DataFrame:
+                  hot: dict | None = None) -> DataFrame:
     """One-row quality profile of the graph inputs.
 
     Each figure is a global aggregate; the parts are stacked with

@@ -18,14 +18,6 @@ from pyspark.sql import functions as F
 from tracelink.operators.skew import hot_keys, skew_join
 from tracelink.session import materialize, materialize_counted
 
-# A frontier of at most this many (id, landmark) rows is broadcast to the
-# link scan: a hot person in the frontier then costs no shuffle skew, and the
-# links are read in place.  Larger frontiers use a salted shuffled join.  The
-# pairs found so far are broadcast to the anti-join under the same bound.
-# About 100 bytes per row.
-FRONTIER_BROADCAST_ROWS = 1_000_000
-
-
 def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Distinct landmarks (column ``landmark``) that are people."""
     ids = vertices.select(F.col("id").alias("landmark")).where(F.col("landmark").isNotNull())
@@ -34,7 +26,6 @@ def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
 
 
 def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None = None,
-                  broadcast_rows: int = FRONTIER_BROADCAST_ROWS,
                   links_materialized: bool = False) -> DataFrame:
     """Shortest hop count from every person to every landmark it can reach.
 
@@ -42,7 +33,8 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
     Returns ``(id, landmark, distance)``; each landmark is at distance 0 from
     itself.  ``max_hops`` stops the search early (``None``: no limit).
     Parallel links count once because links are distinct pairs.  Links are
-    written once unless ``links_materialized`` says the caller did so.
+    written once unless ``links_materialized`` says the caller did so.  Frontiers are
+    written too, so Spark knows their size and decides whether to broadcast them.
     """
     if not links_materialized:
         links = materialize(links.select("src", "dst"))
@@ -52,26 +44,18 @@ def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None =
         rows=F.count(F.lit(1)))
     reached = [frontier]
     size = stats["rows"]
-    seen_rows = size
     hop = 0
-    hot = None
+    hot = hot_keys(edges, "_to")
     while size > 0 and (max_hops is None or hop < max_hops):
         hop += 1
-        if size <= broadcast_rows:
-            joined = F.broadcast(frontier).join(edges, F.col("id") == F.col("_to"))
-        else:
-            hot = hot_keys(edges, "_to") if hot is None else hot
-            joined = skew_join(edges, frontier, "_to", "id", "inner", hot)
+        joined = skew_join(edges, frontier, "_to", "id", "inner", hot)
         step = joined.select(F.col("_from").alias("id"), "landmark").distinct()
         seen = reduce(DataFrame.unionByName,
                       [part.select("id", "landmark") for part in reached])
-        if seen_rows <= broadcast_rows:
-            seen = F.broadcast(seen)
         frontier, stats = materialize_counted(
             step.join(seen, ["id", "landmark"], "left_anti").withColumn("distance", F.lit(hop)),
             rows=F.count(F.lit(1)))
         size = stats["rows"]
-        seen_rows += size
         if size:
             reached.append(frontier)
     return reduce(DataFrame.unionByName, reached).select(

@@ -54,10 +54,13 @@ def _element_texts() -> F.Column:
     """``/case`` takes one JSON object, ``/cases`` a JSON array of objects.
 
     The array is split into element texts with ``from_json(..., array<string>)``;
-    anything that is not an array (a single object too) gives null.
+    anything that is not an array of objects (a single object too) gives null.
     """
+    objects = codec.json_type(codec.strict_json(F.col("body"))).rlike("^ARRAY<(OBJECT|VOID)")
+
     return (F.when(F.col("endpoint") == ONE_CASE, F.array(F.col("body")))
-            .when(F.col("endpoint") == CASE_BATCH, F.from_json("body", "array<string>")))
+            .when((F.col("endpoint") == CASE_BATCH) & objects,
+                  F.from_json("body", "array<string>", codec.PARSE_OPTIONS)))
 
 
 def _rank(reason: F.Column) -> F.Column:

@@ -4,7 +4,7 @@ In contact data one person can be the end of a tenth (or more) of all
 contact rows.  A shuffled join sends all rows of a key to one task, so that
 task would do a tenth of the work alone.  :func:`hot_keys` finds the keys
 that hold many rows with one partially aggregated pass; :func:`skew_join`
-joins the other keys normally and spreads each hot key over ``salts`` tasks
+joins the other keys normally and spreads each hot key over several tasks
 (a deterministic hash of the row picks the task on the large side; the
 small side's rows of hot keys are copied to every task).  Results are
 exactly those of the plain join.
@@ -12,40 +12,42 @@ exactly those of the plain join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many keys are treated as hot.  Any other key then holds at
-# most max(HOT_KEY_MIN_ROWS, rows / MAX_HOT_KEYS) rows.
-MAX_HOT_KEYS = 1000
 # A key with fewer rows than this is never worth splitting.
 HOT_KEY_MIN_ROWS = 10_000
-SALTS = 32
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
-             max_keys: int | None = None) -> list:
-    """Non-null keys of ``df`` with at least ``min_rows`` rows, the largest first.
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> dict:
+    """Non-null keys that hold more than a quarter of an even partition, with the parts to split them into.
 
-    Counts aggregate partially before the shuffle; only at most ``max_keys``
-    keys (a bounded list) reach the driver.  Defaults: ``HOT_KEY_MIN_ROWS``
-    and ``MAX_HOT_KEYS``.
+    There can be no more than four such keys for each shuffle partition, so the
+    list stays small however large the data; every other key fits a partition.  Counts aggregate
+    partially before the shuffle.  ``min_rows`` defaults to ``HOT_KEY_MIN_ROWS``.
     """
-    min_rows = HOT_KEY_MIN_ROWS if min_rows is None else min_rows
-    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") >= min_rows)
-              .orderBy(F.col("count").desc()).limit(max_keys))
-    return [row[0] for row in counts.select(key).collect()]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = max(HOT_KEY_MIN_ROWS if min_rows is None else min_rows, df.count() / (4 * partitions))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= least)
+    return {row[0]: _parts(row["count"] / least) for row in counts.collect()}
+
+
+def _parts(shares: float) -> int:
+    """A power of two, so that few different numbers occur."""
+    return 2 ** max(1, math.ceil(math.log2(shares)))
 
 
-def _is_hot(col: Column, keys: list) -> Column:
-    return F.coalesce(col.isin(keys), F.lit(False))
+def _splits(col: Column, keys: dict) -> Column:
+    out = F.lit(1)
+    for parts in sorted(set(keys.values())):
+        out = F.when(col.isin([k for k, n in keys.items() if n == parts]), parts).otherwise(out)
+    return out
 
 
 def skew_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-              how: str = "inner", keys: list | None = None,
-              salts: int | None = None) -> DataFrame:
+              how: str = "inner", keys: dict | None = None) -> DataFrame:
     """``big.join(small, big[big_key] == small[small_key], how)``, split on hot keys.
 
     ``how`` is one of inner, left, left_semi, left_anti (``big`` is the left
@@ -61,13 +63,10 @@ def skew_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
         raise ValueError("give the two key columns different names")
     if not keys:
         return big.join(small, F.col(big_key) == F.col(small_key), how)
-    salts = SALTS if salts is None else salts
-    salt = F.when(_is_hot(F.col(big_key), keys),
-                  F.pmod(F.xxhash64(*big.columns), F.lit(salts))).otherwise(F.lit(0))
+    salt = F.pmod(F.xxhash64(*big.columns), _splits(F.col(big_key), keys))
     spread = big.withColumn("_salt", salt.cast("int"))
     copies = small.withColumn("_salt_copy", F.explode(
-        F.when(_is_hot(F.col(small_key), keys), F.sequence(F.lit(0), F.lit(salts - 1)))
-        .otherwise(F.array(F.lit(0)))))
+        F.sequence(F.lit(0), _splits(F.col(small_key), keys) - 1)))
     condition = (F.col(big_key) == F.col(small_key)) & (F.col("_salt") == F.col("_salt_copy"))
     joined = spread.join(copies, condition, how)
     if how in ("left_semi", "left_anti"):

@@ -34,7 +34,7 @@ def unmatched_cases(cases: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def direct_contacts(cases: DataFrame, links: DataFrame, *extra: str,
-                    hot: list | None = None) -> DataFrame:
+                    hot: dict | None = None) -> DataFrame:
     """One row per case and per link into the case person.
 
     ``(caseId, nric, contactId, distance=1)``; ``extra`` case columns may be
@@ -51,7 +51,7 @@ def direct_contacts(cases: DataFrame, links: DataFrame, *extra: str,
 
 
 def symmetric_direct_contacts(cases: DataFrame, vertices: DataFrame, edges: DataFrame,
-                              hot: list | None = None) -> DataFrame:
+                              hot: dict | None = None) -> DataFrame:
     """Direct contacts when each link also counts reversed.
 
     ``hot`` should cover people hot at either end of the contact rows.
@@ -86,8 +86,8 @@ def case_contact_counts(cases: DataFrame, links: DataFrame) -> DataFrame:
                     F.coalesce("contacts", F.lit(0)).cast("bigint").alias("contacts")))
 
 
-def contacts_to_notify(cases: DataFrame, links: DataFrame, hot: list | None = None,
-                       hot_contacts: list | None = None) -> DataFrame:
+def contacts_to_notify(cases: DataFrame, links: DataFrame, hot: dict | None = None,
+                       hot_contacts: dict | None = None) -> DataFrame:
     """Contacts of active cases who are not registered cases themselves.
 
     ``hot_contacts`` are people who are contacts of very many cases; their
@@ -104,8 +104,8 @@ def contacts_to_notify(cases: DataFrame, links: DataFrame, hot: list | None = No
             .select("contactId", F.col("activeCases").cast("bigint")))
 
 
-def linked_cases(cases: DataFrame, links: DataFrame, hot: list | None = None,
-                 hot_contacts: list | None = None) -> DataFrame:
+def linked_cases(cases: DataFrame, links: DataFrame, hot: dict | None = None,
+                 hot_contacts: dict | None = None) -> DataFrame:
     """Pairs of cases where one case person is a direct contact of the other.
 
     ``hot_contacts`` are people who are contacts of very many cases; their
@@ -120,7 +120,7 @@ def linked_cases(cases: DataFrame, links: DataFrame, hot: list | None = None,
 
 
 def contact_exposure_counts(cases: DataFrame, links: DataFrame,
-                            hot: list | None = None) -> DataFrame:
+                            hot: dict | None = None) -> DataFrame:
     """Per contact: how many cases and case persons, and the first case update."""
     contacts = direct_contacts(cases, links, "lastUpdatedDttm", hot=hot)
     return (contacts.groupBy("contactId")
@@ -132,7 +132,7 @@ def contact_exposure_counts(cases: DataFrame, links: DataFrame,
 
 
 def approx_distinct_contacts(cases: DataFrame, links: DataFrame,
-                             relative_error: float = 0.01, hot: list | None = None) -> DataFrame:
+                             relative_error: float = 0.01, hot: dict | None = None) -> DataFrame:
     """Estimated distinct contacts per registration day (HyperLogLog++)."""
     contacts = direct_contacts(cases, links, "lastUpdatedDttm", hot=hot)
     return (contacts.groupBy(F.to_date("lastUpdatedDttm").alias("updatedDate"))
@@ -176,7 +176,7 @@ def cluster_cases(cases: DataFrame, vertices: DataFrame, labels: DataFrame) -> D
 
 
 def exposure_window_contacts(cases: DataFrame, vertices: DataFrame, edges: DataFrame,
-                             days: int = 14, hot: list | None = None) -> DataFrame:
+                             days: int = 14, hot: dict | None = None) -> DataFrame:
     """Direct contacts seen within ``days`` days before each case's diagnosis.
 
     For every case with a diagnosis date D and every link into the case
@@ -215,7 +215,7 @@ def exposure_window_contacts(cases: DataFrame, vertices: DataFrame, edges: DataF
 
 
 def secondary_cases(cases: DataFrame, links: DataFrame, hot_cases: list | None = None,
-                    hot_contacts: list | None = None) -> DataFrame:
+                    hot_contacts: dict | None = None) -> DataFrame:
     """Per case with contacts: how many of them were registered as cases later.
 
     ``contacts`` counts the case's distinct direct contacts; ``laterCases``
@@ -243,7 +243,7 @@ CHANNELS = ["checkin", "proximity", "manual"]
 
 
 def contact_channel_mix(cases: DataFrame, vertices: DataFrame, edges: DataFrame,
-                        hot: list | None = None) -> DataFrame:
+                        hot: dict | None = None) -> DataFrame:
     """Per case with contacts: distinct direct contacts reported by each channel.
 
     A contact reported by several channels counts once in each; ``other``

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracelink import schema as S
-from tracelink.operators.graph import build_graph, hot_people
+from tracelink.operators.graph import build_graph, hot_people, links_into
 from tracelink.sources import tables
 
 
@@ -15,7 +16,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
-        self._hot: list | None = None
+        self._hot: dict | None = None
 
     def path(self, name: str) -> str:
         return tables.table_path(self.base_dir, name)
@@ -35,11 +36,16 @@ class Catalog:
     def posts(self) -> DataFrame:
         return self.spark.read.schema(S.POSTS_SCHEMA).parquet(self.path("case_posts"))
 
-    def hot_people(self) -> list:
+    def hot_people(self) -> dict:
         """People at the ``dst`` end of very many contact rows, found once."""
         if self._hot is None:
             self._hot = hot_people(self.edges())
         return self._hot
 
+    def case_links(self) -> DataFrame:
+        """The links into persons of the registry: all that tracing its cases needs."""
+        people = self.registry().select(F.col("nric").alias("id"))
+        return links_into(people, self.people(), self.edges(), self.hot_people())
+
     def links(self) -> DataFrame:
         return build_graph(self.people(), self.edges(), hot=self.hot_people())

@@ -59,7 +59,7 @@ def link_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def direct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship trace: everyone one link into each registered case person."""
     cat = Catalog(spark, base_dir)
-    return tracing.direct_contacts(cat.registry(), cat.links(), hot=cat.hot_people())
+    return tracing.direct_contacts(cat.registry(), cat.case_links(), hot=cat.hot_people())
 
 
 def symmetric_direct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,27 +88,27 @@ def unmatched_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 def case_contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direct-contact count of every case, zero included."""
     cat = Catalog(spark, base_dir)
-    return tracing.case_contact_counts(cat.registry(), cat.links())
+    return tracing.case_contact_counts(cat.registry(), cat.case_links())
 
 
 def contacts_to_notify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contacts of active cases who are not registered cases."""
     cat = Catalog(spark, base_dir)
-    return tracing.contacts_to_notify(cat.registry(), cat.links(), cat.hot_people(),
+    return tracing.contacts_to_notify(cat.registry(), cat.case_links(), cat.hot_people(),
                                       graph.hot_people(cat.edges(), ("src",)))
 
 
 def linked_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case pairs where one case person is a direct contact of the other."""
     cat = Catalog(spark, base_dir)
-    return tracing.linked_cases(cat.registry(), cat.links(), cat.hot_people(),
+    return tracing.linked_cases(cat.registry(), cat.case_links(), cat.hot_people(),
                                 graph.hot_people(cat.edges(), ("src",)))
 
 
 def contact_exposure_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per contact: cases, case persons and the first case update."""
     cat = Catalog(spark, base_dir)
-    return tracing.contact_exposure_counts(cat.registry(), cat.links(), cat.hot_people())
+    return tracing.contact_exposure_counts(cat.registry(), cat.case_links(), cat.hot_people())
 
 
 def contacts_of_cases_since(spark: SparkSession, base_dir: str,
@@ -116,14 +116,14 @@ def contacts_of_cases_since(spark: SparkSession, base_dir: str,
     """Daily run: direct contacts of cases updated strictly after ``since``."""
     from tracelink.operators.registry import cases_since
     cat = Catalog(spark, base_dir)
-    return tracing.direct_contacts(cases_since(cat.registry(), since), cat.links(),
+    return tracing.direct_contacts(cases_since(cat.registry(), since), cat.case_links(),
                                    hot=cat.hot_people())
 
 
 def approx_distinct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct contacts per registration day."""
     cat = Catalog(spark, base_dir)
-    return tracing.approx_distinct_contacts(cat.registry(), cat.links(), hot=cat.hot_people())
+    return tracing.approx_distinct_contacts(cat.registry(), cat.case_links(), hot=cat.hot_people())
 
 
 def approx_contact_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,27 +138,35 @@ def default_landmarks(cat: Catalog, count: int = 3) -> DataFrame:
             .select(F.col("nric").alias("landmark")))
 
 
-def shortest_paths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per person, hop counts to the default landmarks."""
+def _landmarks(cat: Catalog, landmarks: list[str] | None) -> DataFrame:
+    """The given persons, or the default landmarks; repeated and unknown ids are dropped."""
+    chosen = default_landmarks(cat) if landmarks is None else cat.spark.createDataFrame(
+        [(person,) for person in landmarks], "landmark string")
+    return paths.landmark_frame(cat.people(), chosen)
+
+
+def shortest_paths(spark: SparkSession, base_dir: str, landmarks: list[str] | None = None) -> DataFrame:
+    """Per person, hop counts to the landmarks."""
     cat = Catalog(spark, base_dir)
-    return paths.shortest_paths(cat.people(), cat.links(), default_landmarks(cat))
+    return paths.shortest_paths(cat.people(), cat.links(), _landmarks(cat, landmarks))
 
 
-def explode_distances(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per person and reachable default landmark."""
-    return paths.explode_distances(shortest_paths(spark, base_dir))
+def explode_distances(spark: SparkSession, base_dir: str, landmarks: list[str] | None = None,
+                      max_hops: int | None = None) -> DataFrame:
+    """One row per person and landmark that it reaches within ``max_hops``."""
+    cat = Catalog(spark, base_dir)
+    return paths.hop_distances(cat.links(), _landmarks(cat, landmarks), max_hops)
 
 
-def filter_distance(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:
-    """Person-landmark pairs at exactly k hops."""
-    return paths.filter_distance(explode_distances(spark, base_dir), k)
+def filter_distance(spark: SparkSession, base_dir: str, k: int = 1,
+                    landmarks: list[str] | None = None) -> DataFrame:
+    """Person-landmark pairs at exactly k hops; the search stops there."""
+    return paths.filter_distance(explode_distances(spark, base_dir, landmarks, max_hops=k), k)
 
 
-def reach_by_hop(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per default landmark, people at each shortest distance."""
-    cat = Catalog(spark, base_dir)
-    lm = paths.landmark_frame(cat.people(), default_landmarks(cat))
-    return paths.reach_by_hop(paths.hop_distances(cat.links(), lm))
+def reach_by_hop(spark: SparkSession, base_dir: str, landmarks: list[str] | None = None) -> DataFrame:
+    """Per landmark, people at each shortest distance."""
+    return paths.reach_by_hop(explode_distances(spark, base_dir, landmarks))
 
 
 def contacts_within_k_hops(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
@@ -192,7 +200,7 @@ def secondary_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per case, how many of its direct contacts were registered as cases later."""
     cat = Catalog(spark, base_dir)
     hot_contacts = graph.hot_people(cat.edges(), ("src",))
-    return tracing.secondary_cases(cat.registry(), cat.links(), cat.hot_people(), hot_contacts)
+    return tracing.secondary_cases(cat.registry(), cat.case_links(), cat.hot_people(), hot_contacts)
 
 
 def contact_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tracelink.functions import codec
 from tracelink.operators import tracing
 from tracelink.plans.catalog import Catalog
 from tracelink.sources import topic as topic_io
-from tracelink.sources.tables import read_registry, stream_table
+from tracelink.sources.tables import read_registry, stream_table, table_path
 from tracelink.streaming import jobs, registration
 from tracelink.streaming.sinks import read_batches
 from tracelink.session import new_run_dir
@@ -55,15 +55,15 @@ def _finish(*queries) -> None:
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topic_io.subscribe_cases(spark, folder=base_dir, file_glob="case_messages.parquet")
+    return topic_io.subscribe_cases(spark, folder=table_path(base_dir, "case_messages"))
 
 
 def _registry_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_table(spark, base_dir, "case_registry.parquet", S.CASE_SCHEMA)
+    return stream_table(spark, table_path(base_dir, "case_registry"), S.CASE_SCHEMA)
 
 
 def _posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_table(spark, base_dir, "case_posts.parquet", S.POSTS_SCHEMA)
+    return stream_table(spark, table_path(base_dir, "case_posts"), S.POSTS_SCHEMA)
 
 
 def trace_stream(spark: SparkSession, base_dir: str, k: int = 1) -> DataFrame:

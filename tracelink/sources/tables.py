@@ -69,12 +69,12 @@ def read_registry(spark: SparkSession, *paths: str) -> DataFrame:
     return out
 
 
-def stream_table(spark: SparkSession, folder: str, file_glob: str,
-                 schema: T.StructType, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
-    """Read the Parquet files of a folder as a stream of appended files."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", file_glob))
+def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table, one Parquet file or a folder of them, as a stream of appended files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A streaming source accepts a single file only as the match of a pattern.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -19,7 +19,7 @@ MESSAGE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp",
 
 def subscribe_cases(spark: SparkSession, *, topic: str = "case_feed",
                     bootstrap_servers: str | None = None,
-                    folder: str | None = None, file_glob: str = "*.parquet",
+                    folder: str | None = None,
                     starting_offsets: str = "latest",
                     max_offsets_per_trigger: int | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,8 +43,7 @@ def subscribe_cases(spark: SparkSession, *, topic: str = "case_feed",
                           "topic", "partition", "offset", "timestamp", "timestampType")
     if folder is None:
         raise ValueError("give bootstrap_servers for Kafka or a folder for the file stand-in")
-    return stream_table(spark, folder, file_glob, S.MESSAGE_SCHEMA,
-                        max_files_per_trigger).select(*MESSAGE_COLUMNS)
+    return stream_table(spark, folder, S.MESSAGE_SCHEMA, max_files_per_trigger).select(*MESSAGE_COLUMNS)
 
 
 def publish(messages: DataFrame, *, topic: str, bootstrap_servers: str | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracelink import schema as S
 from tracelink.functions import codec
-from tracelink.operators.paths import FRONTIER_BROADCAST_ROWS, hop_distances
+from tracelink.operators.paths import hop_distances
 from tracelink.operators.skew import hot_keys, skew_join
 from tracelink.session import materialize
 from tracelink.session import path_exists
@@ -39,25 +39,18 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: str | None,
 
 
 def trace_accepted(accepted: DataFrame, links: DataFrame, k: int = 1,
-                   broadcast_rows: int = FRONTIER_BROADCAST_ROWS,
-                   hot: list | None = None) -> DataFrame:
+                   hot: dict | None = None) -> DataFrame:
     """Contacts of accepted messages ``(caseId, nric)``, each message alone.
 
-    ``k = 1`` is a join to links; a micro-batch of checked size is broadcast
-    so the links are scanned in place; a larger batch is joined with hot
-    people (``hot``, the links' hot ``dst`` keys) spread over several tasks.
-    ``k > 1`` runs a bounded search from the batch's distinct case persons and
-    joins back to every message.
+    ``k = 1`` is a join to links, in which people with very many links (``hot``, the links'
+    hot ``dst`` keys) are spread over several tasks.  ``k > 1`` runs a bounded search from the
+    batch's distinct case persons and joins back to every message.
     """
     keyed = accepted.select("caseId", "nric").where(F.col("nric").isNotNull())
     if k == 1:
         edges = links.select(F.col("src").alias("contactId"), "dst")
-        if keyed.count() <= broadcast_rows:
-            joined = edges.join(F.broadcast(keyed), F.col("nric") == F.col("dst"))
-        else:
-            keys = hot_keys(edges, "dst") if hot is None else hot
-            joined = skew_join(edges, keyed, "dst", "nric", "inner", keys)
-        return joined.select("caseId", "nric", "contactId", F.lit(1).alias("distance"))
+        return skew_join(edges, keyed, "dst", "nric", "inner", hot).select(
+            "caseId", "nric", "contactId", F.lit(1).alias("distance"))
     landmarks = keyed.select(F.col("nric").alias("landmark")).distinct()
     dist = hop_distances(links, landmarks, max_hops=k, links_materialized=True)
     dist = dist.where(F.col("distance") > 0)
@@ -75,27 +68,23 @@ def trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str, rejec
     query.  A re-sent message is traced again (at-least-once delivery shows).
     """
     links = materialize(links.select("src", "dst"))
-    hot = None
+    hot = hot_keys(links, "dst")
+    classified = codec.classify_messages(
+        messages, "trace", keep=["partition", "offset", "timestamp"], columns=["caseId", "nric"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        nonlocal hot
         if committed(batch.sparkSession, contacts_dir, batch_id) and \
                 committed(batch.sparkSession, rejects_dir, batch_id):
             return
-        classified = codec.classify_messages(
-            batch, "trace", keep=["partition", "offset", "timestamp"],
-            columns=["caseId", "nric"]).persist()
-        rejects = classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        accepted = classified.where(F.col("reason").isNull())
-        if hot is None and k == 1 and accepted.count() > FRONTIER_BROADCAST_ROWS:
-            hot = hot_keys(links, "dst")
-        contacts = trace_accepted(accepted, links, k, hot=hot or [])
+        batch = batch.persist()
+        rejects = batch.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        contacts = trace_accepted(batch.where(F.col("reason").isNull()), links, k, hot)
         write_batch(contacts, contacts_dir, batch_id)
         write_batch(rejects, rejects_dir, batch_id)
-        log_count("trace_stream", batch_id, classified.count())
-        classified.unpersist()
+        log_count("trace_stream", batch_id, batch.count())
+        batch.unpersist()
 
-    return _start(messages, handle, checkpoint, trigger, available_now, "trace_stream")
+    return _start(classified, handle, checkpoint, trigger, available_now, "trace_stream")
 
 
 def dedup_trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str,
@@ -109,13 +98,14 @@ def dedup_trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str,
     case, not one per contact row.  Rejects go to their own query.
     """
     links = materialize(links.select("src", "dst"))
+    hot = hot_keys(links, "dst")
     classified = codec.classify_messages(
         messages, "trace", keep=["partition", "offset", "timestamp"], columns=["caseId", "nric"])
     accepted = (classified.where(F.col("reason").isNull())
                 .select("caseId", "nric").dropDuplicates(["caseId", "nric"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(trace_accepted(batch, links), contacts_dir, batch_id)
+        write_batch(trace_accepted(batch, links, hot=hot), contacts_dir, batch_id)
 
     rejects = (classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
                .writeStream.queryName("dedup_trace_rejects").format("parquet")
@@ -151,16 +141,18 @@ def archive_cases(messages: DataFrame, archive_dir: str, rejects_dir: str, check
     All batches share one declared schema; rejected messages go with their
     reason to ``rejects_dir``.  A message sent twice is archived at each offset.
     """
+    classified = codec.classify_messages(
+        messages, "ingest", keep=["partition", "offset", "timestamp"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = codec.classify_messages(
-            batch, "ingest", keep=["partition", "offset", "timestamp"]).persist()
-        write_batch(classified.where(F.col("reason").isNull())
+        batch = batch.persist()
+        write_batch(batch.where(F.col("reason").isNull())
                     .select("partition", "offset", *S.CASE_COLUMNS), archive_dir, batch_id)
-        write_batch(classified.where(F.col("reason").isNotNull())
+        write_batch(batch.where(F.col("reason").isNotNull())
                     .select(*QUARANTINE_COLUMNS), rejects_dir, batch_id)
-        classified.unpersist()
+        batch.unpersist()
 
-    return _start(messages, handle, checkpoint, trigger, available_now, "archive_cases")
+    return _start(classified, handle, checkpoint, trigger, available_now, "archive_cases")
 
 
 def subscribe_to_folder(messages: DataFrame, out_dir: str, checkpoint: str,
