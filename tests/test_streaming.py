@@ -39,7 +39,7 @@ def write_messages(spark, folder, name, start, values):
 
 
 def subscribe(spark, folder):
-    return topic.subscribe_cases(spark, folder=folder, file_glob="part-*.parquet")
+    return topic.subscribe_cases(spark, folder=folder)
 
 
 def run(query):

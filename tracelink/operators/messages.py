@@ -52,8 +52,9 @@ def publish_reconciliation(registry: DataFrame, messages: DataFrame) -> DataFram
     before the join with the registry.
     """
     parsed = messages.select("value", "timestamp",
-                             codec.parse_text(F.col("value")).alias("_parsed"))
-    carried = (parsed.where(~codec.is_malformed(F.col("value"), F.col("_parsed")))
+                             codec.parse_text(F.col("value")).alias("_parsed"),
+                             codec.strict_json(F.col("value")).alias("_json"))
+    carried = (parsed.where(~codec.is_malformed(F.col("value"), F.col("_parsed"), F.col("_json")))
                .select(F.col("_parsed")["caseId"].alias("caseId"), "timestamp")
                .where(F.col("caseId").isNotNull())
                .groupBy("caseId")
