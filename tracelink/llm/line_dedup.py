@@ -18,8 +18,6 @@ from tracelink.session import materialize, release
 EDITS = 2
 # Shorter lines are left alone: two edits would make any of them alike.
 LEAST_CHARS = 20
-# One edit changes the count of a letter by one at most, and of two letters together at most.
-COUNTED = "eaint"
 
 
 def segment_key(segment: int, length: Column, start: Column, size: Column) -> Column:
@@ -54,6 +52,17 @@ def probe_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_parities(line: Column) -> Column:
+    """One bit for each letter: whether the line has an odd number of it.
+
+    Letters share 64 bits by their hash, of which the shift takes the last six bits.  An edit takes away
+    one letter and adds one at most, so it changes two bits at most.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, letter: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, F.hash(letter))))
+
+
 def edit_distance(a: Column, b: Column, edits: int) -> Column:
     """Edit distance of two texts, exact up to ``edits``; both must be longer than that.
 
@@ -104,22 +113,17 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """Pairs ``a``, ``b`` of hashes of different lines within ``edits`` edits of each other."""
-    counts = [F.char_length("line") - F.char_length(F.replace("line", F.lit(c), F.lit(""))) for c in COUNTED]
-    packed = sum((F.pmod(n, F.lit(64)) * 64**i for i, n in enumerate(counts[1:], 1)), F.pmod(counts[0], F.lit(64)))
-    distinct = lines.select("line").distinct().select(
-        F.xxhash64("line").alias("id"), packed.alias("letters"), "line", F.char_length("line").alias("length"))
-    index = distinct.select(F.explode(index_keys(edits)).alias("key"), F.col("id").alias("a"),
-                            F.col("letters").alias("letters_a"))
-    probes = distinct.select(F.explode(probe_keys(edits)).alias("key"), F.col("id").alias("b"),
-                             F.col("letters").alias("letters_b"))
-
-    def count_gap(i: int) -> Column:
-        a, b = (F.shiftright(side, 6 * i).bitwiseAND(F.lit(63)) for side in ("letters_a", "letters_b"))
-        return F.least(F.pmod(a - b, F.lit(64)), F.pmod(b - a, F.lit(64)))
-
-    gap = sum((count_gap(i) for i in range(1, len(COUNTED))), count_gap(0))
-    pairs = materialize(index.join(probes, "key").where((F.col("a") != F.col("b")) & (gap <= 2 * edits))
+    distinct = lines.select("line").distinct().withColumn("length", F.char_length("line"))
+    # Written once, as both sides of the join read it.
+    keyed = materialize(distinct.select(
+        F.xxhash64("line").alias("id"), letter_parities(F.col("line")).alias("letters"),
+        index_keys(edits).alias("index"), probe_keys(edits).alias("probes")))
+    index = keyed.select(F.explode("index").alias("key"), F.col("id").alias("a"), F.col("letters").alias("letters_a"))
+    probes = keyed.select(F.explode("probes").alias("key"), F.col("id").alias("b"), F.col("letters").alias("letters_b"))
+    changed = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b")))
+    pairs = materialize(index.join(probes, "key").where((F.col("a") != F.col("b")) & (changed <= 2 * edits))
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    release(keyed)
     asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = materialize(lines.select("line").withColumn("id", F.xxhash64("line"))
                         .join(asked, "id", "left_semi").distinct())
