@@ -8,6 +8,8 @@ that computes only the diagonal band in which the distance can stay within the l
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tracelink.session import materialize, release
 EDITS = 2
 # Shorter lines are left alone: two edits would make any of them alike.
 LEAST_CHARS = 20
+# Common letters, whose counts tell most lines apart before they are compared in full.
+COUNTED = "abcdefghilmnoprstu"
 
 
 def segment_key(segment: int, length: Column, start: Column, size: Column) -> Column:
@@ -52,15 +56,19 @@ def probe_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
-def letter_parities(line: Column) -> Column:
-    """One bit for each letter: whether the line has an odd number of it.
+def letter_counts(line: Column) -> Column:
+    """How often each of ``COUNTED`` occurs, modulo 8, in three bits each."""
+    counts = [F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit(""))) for letter in COUNTED]
+    return reduce(Column.bitwiseOR, (F.shiftleft(n.bitwiseAND(7).cast("long"), 3 * i) for i, n in enumerate(counts)))
+
+
+def letter_edits(a: Column, b: Column) -> Column:
+    """A lower bound of how many letters two lines with these counts differ by.
 
-    Letters share 64 bits by their hash, of which the shift takes the last six bits.  An edit takes away
-    one letter and adds one at most, so it changes two bits at most.
+    An edit takes away one letter and adds one at most, so it adds two at most.
     """
-    one = F.lit(1).cast("long")
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, letter: bits.bitwiseXOR(
-        F.call_function("shiftleft", one, F.hash(letter))))
+    gaps = (F.shiftright(a, 3 * i).bitwiseAND(7) - F.shiftright(b, 3 * i).bitwiseAND(7) for i in range(len(COUNTED)))
+    return reduce(Column.__add__, (F.least(F.abs(gap), 8 - F.abs(gap)) for gap in gaps))
 
 
 def edit_distance(a: Column, b: Column, edits: int) -> Column:
@@ -116,11 +124,11 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     distinct = lines.select("line").distinct().withColumn("length", F.char_length("line"))
     # Written once, as both sides of the join read it.
     keyed = materialize(distinct.select(
-        F.xxhash64("line").alias("id"), letter_parities(F.col("line")).alias("letters"),
+        F.xxhash64("line").alias("id"), letter_counts(F.col("line")).alias("letters"),
         index_keys(edits).alias("index"), probe_keys(edits).alias("probes")))
     index = keyed.select(F.explode("index").alias("key"), F.col("id").alias("a"), F.col("letters").alias("letters_a"))
     probes = keyed.select(F.explode("probes").alias("key"), F.col("id").alias("b"), F.col("letters").alias("letters_b"))
-    changed = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b")))
+    changed = letter_edits(F.col("letters_a"), F.col("letters_b"))
     pairs = materialize(index.join(probes, "key").where((F.col("a") != F.col("b")) & (changed <= 2 * edits))
                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     release(keyed)
