@@ -17,8 +17,10 @@ from pyspark.sql import types as T
 
 from tracelink import schema as S
 from tracelink.functions import codec
+from tracelink.operators import registry as reg
 from tracelink.operators import tracing
 from tracelink.plans.catalog import Catalog
+from tracelink.plans.registry_jobs import DEFAULT_SINCE
 from tracelink.sources import topic as topic_io
 from tracelink.sources.tables import read_registry, stream_table, table_path
 from tracelink.streaming import jobs, registration
@@ -182,6 +184,11 @@ def append_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return cat.registry().unionByName(appended)
 
 
+def register_then_poll(spark: SparkSession, base_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
+    """Register the posted cases, then return all cases updated after ``since``, old and new."""
+    return reg.cases_since(append_registry(spark, base_dir), since)
+
+
 def posts_to_contacts(spark: SparkSession, base_dir: str, topic: str = "case_feed") -> DataFrame:
     """End to end: register posted cases, publish them, trace their contacts."""
     run = _register(spark, base_dir, "posts_to_contacts")
