@@ -22,16 +22,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and documents that lose more than half of their text.
+    """Remove lines that repeat an earlier one, and documents of which no text is left.
 
-    What such a document repeats stands in an earlier one, and what is left of it makes no document.
+    The first copy of every line stays, however much its document repeats otherwise.
     """
     repeats = line_dedup.repeated_lines(docs).where(F.size("repeats") > 0).select(
         F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeats", i)), "\n")
     cleaned = docs.join(repeats, F.col("doc_id") == F.col("_id"), "left").withColumn(
         "_rest", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(rest))
-    kept = cleaned.where(F.col("_repeats").isNull() | (2 * F.char_length("_rest") >= F.char_length("text")))
+    kept = cleaned.where(F.col("_repeats").isNull() | F.col("_rest").rlike(r"\S"))
     changed = {"text": F.col("_rest"), "n_chars": F.char_length("_rest")}
     return kept.select(*(changed[c].cast(kind).alias(c) if c in changed else F.col(c) for c, kind in docs.dtypes))
 
