@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tracelink.llm import near_duplicates
 
@@ -56,6 +57,32 @@ def test_against_all_pairs(spark, node_rows, tile_rows):
     assert sorted(map(tuple, got)) == brute_force(texts, 5)
 
 
+def test_long_chain_across_tiles(spark):
+    rng = random.Random(3)
+    chain = [[f"w{rng.randrange(500)}" for _ in range(200)]]
+    for _ in range(59):  # only neighbours are alike, and most of them lie in different tiles
+        chain.append([*chain[-1]])
+        for at in rng.sample(range(10, 190, 10), 3):
+            chain[-1][at] = f"x{rng.randrange(10**6)}"
+    texts = {i: " ".join(words) for i, words in enumerate(chain)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, tile_rows=5).collect()
+    assert sorted(map(tuple, got)) == brute_force(texts, 5)
+
+
+def test_large_groups_are_copied_few_times(spark):
+    size, tile_rows, loose = 3000, 50, 40
+    gathered = spark.range(size).select("id", F.lit(0).cast("long").alias("label")).localCheckpoint()
+    first = near_duplicates.first_tiles(gathered, tile_rows).collect()
+    assert sum(len(r.tiles) for r in first) < 2 * size
+    # All but the last few documents turned out to be connected.
+    rest = near_duplicates.remaining_tiles(gathered, gathered.where(F.col("id") < size - loose), tile_rows).collect()
+    assert sum(len(r.tiles) for r in rest) < 2 * size
+    tiles = {r.id: set(r.tiles) for r in rest}
+    assert all(tiles[a] & tiles[b] for a in range(size - loose, size) for b in range(size))
+    assert near_duplicates.remaining_tiles(gathered, gathered, tile_rows).isEmpty()
+
+
 def test_catalog(spark, medium_dir):
     texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect())
     got = near_duplicates.document_groups(spark, medium_dir).collect()

@@ -2,8 +2,8 @@
 
 Every document is a set of word shingles.  Independent trees branch the documents by their minwise
 shingles: documents of a node share the chosen ones so far, and a node that is still large branches
-again.  Small nodes are compared exhaustively by short sketches.  What
-looks alike is gathered, and links are confirmed on the full sets.
+again.  Small nodes are compared exhaustively by short sketches; what no branch can part counts as
+alike.  What looks alike is gathered, and links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ MULTIPLY = _rng.integers(0, 2**63, TREES * DEPTH, np.uint64) * np.uint64(2) + np
 ADD = _rng.integers(0, 2**63, TREES * DEPTH, np.uint64)
 # Sketches of documents at the threshold agree less than this far below it once in 10,000 times.
 MARGIN = 0.2
+# About how many documents of a large group all others are compared with first.
+REPRESENTATIVES = 8
 
 
 class Shingles:
@@ -88,10 +90,11 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def tree_nodes(distinct: DataFrame, node_rows: int) -> DataFrame:
-    """``node``, ``doc_id`` and ``sketch``: the node of each tree where each document ends.
+    """``node``, ``doc_id``, ``sketch`` and ``first``: the node of each tree where each document ends.
 
     A node with more than ``node_rows`` documents branches by the tree's next minwise shingle, down to
-    the fourth level; documents of a larger node there agree in four random shingles.
+    the fourth level; documents of a larger node there agree in four random shingles.  ``first`` is the
+    smallest ``doc_id`` of such a node, and null in all others.
     """
     def path(level: int):
         chosen = F.substring("minwise", F.lit(1) + F.col("tree") * 4 * DEPTH, F.lit(4 * level))
@@ -99,24 +102,20 @@ def tree_nodes(distinct: DataFrame, node_rows: int) -> DataFrame:
 
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     last = distinct.select("doc_id", "minwise", "sketch", trees).withColumn("node", path(1))
-    for level in range(2, DEPTH + 1):
-        large = materialize(last.groupBy("node").count().where(F.col("count") > node_rows).select(
-            F.col("node").alias("large")))
-        if large.isEmpty():
+    for level in range(2, DEPTH + 2):
+        large = materialize(last.groupBy("node").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first"))
+                            .where(F.col("rows") > node_rows).select(F.col("node").alias("large"), "first"))
+        placed = last.join(large, F.col("node") == F.col("large"), "left")
+        if level > DEPTH or large.isEmpty():
             break
-        last = last.join(large, F.col("node") == F.col("large"), "left").withColumn(
-            "node", F.when(F.col("large").isNull(), F.col("node")).otherwise(path(level))).drop("large")
-    return last.select("node", "doc_id", "sketch")
+        last = placed.withColumn(
+            "node", F.when(F.col("large").isNull(), F.col("node")).otherwise(path(level))).drop("large", "first")
+    return placed.select("node", "doc_id", "sketch", "first")
 
 
-def likely_links(ids: np.ndarray, sketches: np.ndarray, least: float, rows: int) -> list[tuple[int, int]]:
-    """Pairs that connect everything in a node whose sketches agree in a share of ``least``.
-
-    Nodes of up to ``rows`` documents are compared exhaustively.  The rest of a larger one, which no branch
-    could part, is tied to its first document; full sets decide later.
-    """
-    links = [(ids[0], other) for other in ids[rows:]]
-    group = np.arange(min(len(ids), rows))
+def likely_links(ids: np.ndarray, sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs that connect everything in a node whose sketches agree in a share of ``least``."""
+    links, group = [], np.arange(len(ids))
     for i in range(1, len(group)):
         alike = np.flatnonzero((sketches[:i] == sketches[i]).mean(1) >= least)
         if len(alike):
@@ -127,8 +126,11 @@ def likely_links(ids: np.ndarray, sketches: np.ndarray, least: float, rows: int)
     return links
 
 
-def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs that connect exactly the sets whose resemblance reaches ``percent``, by counting what they share."""
+def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], percent: int, connected: int = 0) -> list[tuple[int, int]]:
+    """Pairs that connect exactly the sets whose resemblance reaches ``percent``, by counting what they share.
+
+    The first ``connected`` sets are known to be connected and not compared with each other.
+    """
     sizes = np.fromiter(map(len, sets), np.int64)
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
@@ -138,7 +140,8 @@ def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> li
     number = np.empty(len(values), np.int64)
     number[order] = np.repeat(np.arange(len(starts)), lengths)
     links, group, ends = [], np.arange(len(sets)), np.cumsum(sizes)
-    for i in range(1, len(sets)):
+    group[:connected] = 0
+    for i in range(max(1, connected), len(sets)):
         own = number[ends[i] - sizes[i]:ends[i]]
         own = own[lengths[own] > 1]
         shared = np.bincount(corpus.take_runs(owner, starts[own], lengths[own]), minlength=len(sets))[:i]
@@ -187,48 +190,95 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_row
     def compare_sketches(node: pa.Table) -> list[tuple[int, int]]:
         sketches = np.frombuffer(b"".join(node.column("sketch").to_pylist()), np.uint8)
         return likely_links(node.column("doc_id").to_numpy(), sketches.reshape(node.num_rows, -1),
-                            percent / 100 - MARGIN, node_rows)
+                            percent / 100 - MARGIN)
 
     def compare_sets(tile: pa.Table) -> list[tuple[int, int]]:
-        return confirmed_links(tile.column("doc_id").to_numpy(),
-                               [np.frombuffer(s, np.uint64) for s in tile.column("shingles").to_pylist()], percent)
-
-    likely = materialize(_by_group(tree_nodes(distinct, node_rows), "node", compare_sketches).distinct())
+        connected = tile.column("connected").to_numpy()
+        order = np.argsort(~connected, kind="stable")
+        sets = [np.frombuffer(s, np.uint64) for s in tile.column("shingles").to_pylist()]
+        return confirmed_links(tile.column("doc_id").to_numpy()[order], [sets[i] for i in order], percent,
+                               int(connected.sum()))
+
+    def confirm(tiles: DataFrame) -> DataFrame:
+        return materialize(_by_group(tile_shingles(docs, tiles, words), "tile", compare_sets).distinct())
+
+    nodes = tree_nodes(distinct, node_rows)
+    small = nodes.where("first is null").select("node", "doc_id", "sketch")
+    tied = nodes.where("first != doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    likely = materialize(_by_group(small, "node", compare_sketches).unionByName(tied).distinct())
     gathered = materialize(component_labels(likely))
-    links = materialize(_by_group(shingle_tiles(docs, gathered, words, tile_rows), "tile", compare_sets).distinct())
+    links = confirm(first_tiles(gathered, tile_rows))
     labels = component_labels(links)
+    apart = materialize(remaining_tiles(gathered, labels, tile_rows))
+    if not apart.isEmpty():
+        labels = component_labels(links.unionByName(confirm(apart)))
     classes = equal.select("digest", F.col("one.doc_id").alias("id")).join(labels, "id", "left").select(
         F.col("digest").alias("same"), F.coalesce("label", "id").alias("label"))
     found = materialize(signed.join(classes, F.col("digest") == F.col("same"), "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
-    release(signed, equal, likely, gathered, links)
+    release(signed, equal, likely, gathered, links, apart)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def shingle_tiles(docs: DataFrame, gathered: DataFrame, words: int, tile_rows: int) -> DataFrame:
-    """Full shingle sets of gathered documents, dealt out so that any two of a group share a ``tile``.
+def first_tiles(gathered: DataFrame, tile_rows: int) -> DataFrame:
+    """``id``, ``tiles`` and ``connected``: where gathered documents are compared first.
 
-    A group of more than ``tile_rows`` documents is cut into parts, and every pair
-    of parts is a tile; so no task holds more than two parts.
+    A group of more than ``tile_rows`` documents is cut into parts, each a tile.  A few
+    representatives stand in every part of their group, and so connect what resembles them anywhere.
     """
-    parts = gathered.groupBy("label").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), "parts")
-    placed = (gathered.join(parts, "label")
-              .select("id", "label", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-              .groupBy("id").agg(F.collect_list(F.xxhash64("label", F.least("part", "other"), F.greatest("part", "other")))
-                                 .alias("tiles")))
+    sizes = gathered.groupBy("label").agg(F.count("*").alias("rows"))
+    parts = F.ceil(F.col("rows") / tile_rows)
+    everywhere = F.pmod(F.xxhash64("label", "id"), "rows") < REPRESENTATIVES
+    chosen = F.when(everywhere, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("id"), parts)))
+    return gathered.join(sizes, "label").select(
+        "id", F.transform(chosen, lambda part: F.xxhash64("label", part)).alias("tiles"), F.lit(False).alias("connected"))
+
+
+def remaining_tiles(gathered: DataFrame, labels: DataFrame, tile_rows: int) -> DataFrame:
+    """Like :func:`first_tiles`, for pairs of large groups that no tile has held and no links connect.
+
+    ``labels`` are the components confirmed so far.  Documents outside the largest component of their group
+    meet each other and that component; its own documents, marked ``connected``, need not meet again.
+    """
+    large = gathered.groupBy("label").count().where(F.col("count") > tile_rows).select("label")
+    members = gathered.join(large, "label").join(labels.select("id", F.col("label").alias("found")), "id", "left").select(
+        "id", "label", F.coalesce("found", "id").alias("found"))
+    main = (members.groupBy("label", "found").count().groupBy("label")
+            .agg(F.max_by("found", F.struct("count", "found")).alias("main"), F.max("count").alias("rows"),
+                 F.sum("count").alias("all"))
+            .where("all > rows").select("label", "main", F.ceil(F.col("rows") / tile_rows).alias("main_parts"),
+                                        F.ceil((F.col("all") - F.col("rows")) / tile_rows).alias("other_parts")))
+    connected = F.col("found") == F.col("main")
+    part = F.pmod(F.xxhash64("id"), F.when(connected, F.col("main_parts")).otherwise(F.col("other_parts")))
+
+    def up_to(parts: str):
+        return F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+
+    with_main = F.when(connected, F.transform(up_to("other_parts"), lambda p: F.xxhash64("label", p, "part"))).otherwise(
+        F.transform(up_to("main_parts"), lambda p: F.xxhash64("label", "part", p)))
+    # Documents of one part meet beside the main component already.
+    others = F.transform(F.filter(up_to("other_parts"), lambda p: ~connected & (p != F.col("part"))),
+                         lambda p: F.xxhash64("label", F.least("part", p), F.greatest("part", p), F.lit("others")))
+    return members.join(main, "label").withColumn("part", part).select(
+        "id", F.concat(with_main, others).alias("tiles"), connected.alias("connected"))
+
+
+def tile_shingles(docs: DataFrame, placed: DataFrame, words: int) -> DataFrame:
+    """Full shingle sets of the placed documents, once for each of their tiles."""
     chosen = docs.select(F.col("doc_id").cast("long"), "text").join(placed, F.col("doc_id") == F.col("id"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = remembered_shingles(words)
         for rows in corpus.slices(batches):
             sets = shingles.sets(rows.column("text").to_pylist())
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "tiles": rows.column("tiles"),
-                                              "shingles": [s.tobytes() for s in sets]})
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": rows.column("doc_id"), "tiles": rows.column("tiles"), "connected": rows.column("connected"),
+                "shingles": [s.tobytes() for s in sets]})
 
-    return (chosen.select("doc_id", "text", "tiles")
-            .mapInArrow(shingle, "doc_id long, tiles array<long>, shingles binary")
-            .select("doc_id", "shingles", F.explode("tiles").alias("tile")))
+    return (chosen.select("doc_id", "text", "tiles", "connected")
+            .mapInArrow(shingle, "doc_id long, tiles array<long>, connected boolean, shingles binary")
+            .select("doc_id", "shingles", "connected", F.explode("tiles").alias("tile")))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
