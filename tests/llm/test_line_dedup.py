@@ -1,7 +1,7 @@
 """The line join finds exactly the lines within the edit limit."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,13 +53,27 @@ def brute_force(texts, edits):
                 links[b] += 1
                 old, new = group[a], group[b]
                 group = {k: new if v == old else v for k, v in group.items()}
+    size, first, classes = Counter(group[line] for *_, line in places), {}, defaultdict(list)
+    for i, p, line in places:
+        place = first.setdefault(group[line], (i, p))
+        if size[group[line]] > 1:
+            classes[i].append((p, place, place[0]))
     seen, repeats, n_links = set(), defaultdict(list), defaultdict(int)
     for i, p, line in places:
         n_links[i] += links[line]
         if group[line] in seen:
             repeats[i].append(p)
         seen.add(group[line])
-    return sorted((i, 0 if t is None else t.count("\n") + 1, n_links[i], repeats[i]) for i, t in texts.items())
+    return sorted((i, 0 if t is None else t.count("\n") + 1, n_links[i], repeats[i], classes[i])
+                  for i, t in texts.items())
+
+
+def named_by_first_place(rows):
+    """Results with every class named by the first place where it occurs."""
+    first = {}
+    return [(r.doc_id, r.n_lines, r.n_links, r.repeats,
+             [(c.position, first.setdefault(c.class_id, (r.doc_id, c.position)), c.first_doc_id) for c in r.classes])
+            for r in sorted(rows, key=lambda r: r.doc_id)]
 
 
 def test_against_all_pairs(spark):
@@ -69,7 +83,7 @@ def test_against_all_pairs(spark):
     texts = {i: "\n".join(rng.choices(lines, k=rng.randint(1, 6))) for i in range(40)}
     texts |= {40: None, 41: "", 42: "\n\n", 43: "short", 44: "long " * 20_000, 45: "long " * 20_000 + "s", 46: texts[3]}
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, class int")
-    got = sorted((r.doc_id, r.n_lines, r.n_links, r.repeats) for r in line_dedup.repeated_lines(docs).collect())
+    got = named_by_first_place(line_dedup.repeated_lines(docs).collect())
     texts[44], texts[45] = "b" * 30, "b" * 30 + "s"  # stand in for the long lines, which plain Python compares slowly
     assert got == brute_force(texts, line_dedup.EDITS)
 

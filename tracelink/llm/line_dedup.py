@@ -143,12 +143,14 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """For every document, the lines that repeat an earlier one.
+    """For every document, the lines that repeat an earlier one, and what its lines share with others.
 
     Lines that edit links connect form a class; its first line, by ``doc_id`` and position, stays.
     Returns ``doc_id``, ``n_lines`` (all lines of the text), ``n_links`` (different lines that its lines
-    are linked with) and ``repeats``, the ascending positions from 0 of lines to drop.  A null text has no
-    lines; lines shorter than ``LEAST_CHARS`` are never dropped.  ``doc_id`` must be unique.
+    are linked with), ``repeats``, the ascending positions from 0 of lines to drop, and ``classes``: for every line
+    whose class has other lines, the first one included, its ``position``, the ``class_id`` they share and
+    ``first_doc_id``, the document of the first.  A null text has no lines; lines shorter than ``LEAST_CHARS``
+    are never dropped.  ``doc_id`` must be unique.
     """
     lines = lines_of(docs)
     links = similar_lines(lines, edits)
@@ -161,7 +163,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
                                  F.coalesce("links", F.lit(0)).alias("links")))
     first = places.groupBy("class").agg(F.min(F.struct("doc_id", "position")).alias("first"), F.count("*").alias("lines"))
     several = first.where("lines > 1").select("class", "first")
+    member = F.struct("position", F.col("class").alias("class_id"), F.col("first.doc_id").alias("first_doc_id"))
     repeats = places.join(several, "class", "left").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("first").isNotNull(), member))).alias("classes"),
         F.sum("links").alias("n_links"),
         F.sort_array(F.collect_list(F.when(F.struct("doc_id", "position") > F.col("first"), F.col("position"))))
         .alias("repeats"))
@@ -170,7 +174,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     release(links)
     return sizes.join(repeats, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats"))
+        F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats"),
+        F.coalesce("classes", F.array().cast(repeats.schema["classes"].dataType)).alias("classes"))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
