@@ -24,11 +24,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that repeat an earlier one, and documents of which no text is left.
 
-    The first copy of every line stays, however much its document repeats otherwise.
+    The first copy of every line stays, however much its document repeats otherwise.  So do short
+    lines, as headings, answers and brackets belong to the text around them.
     """
     repeats = line_dedup.repeated_lines(docs).where(F.size("repeats") > 0).select(
         F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_repeats", i)), "\n")
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: (
+        F.char_length(line) < line_dedup.LEAST_CHARS) | ~F.array_contains("_repeats", i)), "\n")
     cleaned = docs.join(repeats, F.col("doc_id") == F.col("_id"), "left").withColumn(
         "_rest", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(rest))
     kept = cleaned.where(F.col("_repeats").isNull() | F.col("_rest").rlike(r"\S"))

@@ -32,10 +32,10 @@ def test_first_copy_of_every_line_stays(spark, small_dir):
     # Made-up documents: the second repeats mostly its own line, but holds the first copy of what the third repeats.
     shared, own, again = "A line about the harbour at night.", "What only this text tells us.", "Buy two and get one free today!"
     texts = {1: "Something else that stands alone here.", 2: "\n".join([again] * 5 + [shared]),
-             3: f"{shared}\n{own}", 4: f"{again}\n{shared}\n"}
+             3: f"Yes.\n{shared}\nYes.\n{own}", 4: f"{again}\n{shared}\n"}
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").withColumn("n_chars", F.length("text"))
     kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, small_dir).collect()}
-    assert kept == {1: texts[1], 2: f"{again}\n{shared}", 3: own}
+    assert kept == {1: texts[1], 2: f"{again}\n{shared}", 3: f"Yes.\nYes.\n{own}"}
 
 
 def test_whole_run(spark, small_dir):

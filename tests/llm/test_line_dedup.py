@@ -43,12 +43,12 @@ def test_edit_distance(spark, edits):
 
 def brute_force(texts, edits):
     places = [(i, p, line) for i, t in sorted(texts.items()) for p, line in enumerate((t or "").split("\n"))
-              if len(line) >= line_dedup.LEAST_CHARS]
+              if line]
     lines = sorted({line for *_, line in places})
     group, links = {line: line for line in lines}, defaultdict(int)
     for n, a in enumerate(lines):
         for b in lines[:n]:
-            if abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
+            if min(len(a), len(b)) >= line_dedup.LEAST_CHARS and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits:
                 links[a] += 1
                 links[b] += 1
                 old, new = group[a], group[b]
@@ -81,7 +81,8 @@ def test_against_all_pairs(spark):
     base = ["".join(rng.choices("abcdeint ", k=rng.randint(18, 45))) for _ in range(25)]
     lines = base + [edited(rng, rng.choice(base), rng.randint(0, 3)) for _ in range(90)]
     texts = {i: "\n".join(rng.choices(lines, k=rng.randint(1, 6))) for i in range(40)}
-    texts |= {40: None, 41: "", 42: "\n\n", 43: "short", 44: "long " * 20_000, 45: "long " * 20_000 + "s", 46: texts[3]}
+    texts |= {40: None, 41: "", 42: "\n\n", 43: "short\nshort", 47: "shorn\n\nshort"}
+    texts |= {44: "long " * 20_000, 45: "long " * 20_000 + "s", 46: texts[3]}
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, class int")
     got = named_by_first_place(line_dedup.repeated_lines(docs).collect())
     texts[44], texts[45] = "b" * 30, "b" * 30 + "s"  # stand in for the long lines, which plain Python compares slowly

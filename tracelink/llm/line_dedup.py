@@ -18,7 +18,7 @@ from tracelink.operators.components import component_labels
 from tracelink.session import materialize, release
 
 EDITS = 2
-# Shorter lines are left alone: two edits would make any of them alike.
+# Two edits would make any shorter lines alike, so of those only exact copies count.
 LEAST_CHARS = 20
 # Common letters, whose counts tell most lines apart before they are compared in full.
 COUNTED = "abcdefghilmnoprstu"
@@ -114,9 +114,9 @@ def edit_distance(a: Column, b: Column, edits: int) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``position`` and ``line`` of every line that is long enough to compare."""
+    """``doc_id``, ``position`` and ``line`` of every line that is not empty."""
     lines = docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return lines.where(F.char_length("line") >= LEAST_CHARS)
+    return lines.where("line != ''")
 
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -150,10 +150,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     are linked with), ``repeats``, the ascending positions from 0 of lines to drop, and ``classes``: for every line
     whose class has other lines, the first one included, its ``position``, the ``class_id`` they share and
     ``first_doc_id``, the document of the first.  A null text has no lines; lines shorter than ``LEAST_CHARS``
-    are never dropped.  ``doc_id`` must be unique.
+    repeat only exact copies, and empty ones nothing.  ``doc_id`` must be unique.
     """
     lines = lines_of(docs)
-    links = similar_lines(lines, edits)
+    links = similar_lines(lines.where(F.char_length("line") >= LEAST_CHARS), edits)
     labels = component_labels(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     linked = materialize(labels.join(degrees, "id"))
