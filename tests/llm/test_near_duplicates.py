@@ -70,6 +70,22 @@ def test_long_chain_across_tiles(spark):
     assert sorted(map(tuple, got)) == brute_force(texts, 5)
 
 
+def test_large_nodes_tie_all_documents(spark, monkeypatch):
+    # The second text resembles only the third, which is beyond the limit of the one node that holds all three.
+    texts = {1: "a b c d e f g", 2: " ".join(map(str, range(100))), 3: " ".join(map(str, range(101)))}
+    signed = near_duplicates.signatures
+
+    def same_node(docs, words):
+        sketch = F.when(F.col("doc_id") == 2, F.lit("x")).otherwise(F.lit("y"))
+        return signed(docs, words).withColumn("minwise", F.repeat(F.lit("m"), 256).cast("binary")).withColumn(
+            "sketch", F.repeat(sketch, 64).cast("binary"))
+
+    monkeypatch.setattr(near_duplicates, "signatures", same_node)
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").coalesce(1)
+    got = near_duplicates.near_duplicates(docs, node_rows=2).collect()
+    assert sorted(map(tuple, got)) == brute_force(texts, 5)
+
+
 def test_large_groups_are_copied_few_times(spark):
     size, tile_rows, loose = 3000, 50, 40
     gathered = spark.range(size).select("id", F.lit(0).cast("long").alias("label")).localCheckpoint()
