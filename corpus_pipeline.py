@@ -14,9 +14,14 @@ from tracelink.session import materialize, new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those no language explains better than all others together."""
+    """Drop documents without letters and those no language explains better than all others together.
+
+    If no document names its language, there is none to learn, and only those without letters go.
+    """
     vocabulary = corpus.tokenizer_file(language_id.VOCABULARY)
     model = language_id.learn_languages(docs, vocabulary)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model, vocabulary)
     return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
 

@@ -28,6 +28,12 @@ def test_stages_on_odd_documents(spark, small_dir):
     assert text[6].text.startswith("But another") and text[6].n_chars == len(text[6].text)
 
 
+def test_documents_without_languages_are_kept(spark, small_dir):
+    docs = spark.createDataFrame([(1, "A text in some language.", None), (2, "12 + 3", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, small_dir).collect()] == [1]
+
+
 def test_first_copy_of_every_line_stays(spark, small_dir):
     # Made-up documents: the second repeats mostly its own line, but holds the first copy of what the third repeats.
     shared, own, again = "A line about the harbour at night.", "What only this text tells us.", "Buy two and get one free today!"
