@@ -27,6 +27,8 @@ PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Stands after the value in strict_json(); no message can know it.
 _END = uuid.uuid4().hex
+# JSON objects may repeat a key; the last value counts.  Spark refuses them unless its session says so.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 _INT_ARRAY = r"^\[\s*-?\d+(\s*,\s*-?\d+)*\s*\]$"
 _NUMBER = r"^-?\d+(\.\d+)?([eE][-+]?\d+)?$"
@@ -44,12 +46,18 @@ def strict_json(value: Column) -> Column:
 
     JSON readers stop after the first value; text that follows it would pass
     unseen.  So the value is read as the first item of an array whose second item must
-    come right after it.  A key that an object repeats makes it invalid.
+    come right after it.  The session must have been through :func:`accept_repeated_keys`.
     """
     items = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
     return F.when(F.try_variant_get(items, "$[1]", "string") == _END, F.variant_get(items, "$[0]", "variant"))
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the DataFrame's session read JSON objects that repeat a key."""
+    df.sparkSession.conf.set(REPEATED_KEYS, "true")
+    return df
+
+
 def json_type(variant: Column) -> Column:
     return F.schema_of_variant(variant)
 
@@ -195,8 +203,9 @@ def reason_from_typed(malformed: Column, typed: Column, mode: str) -> Column:
 
 def with_typed(df: DataFrame, value: str, keep: list[str]) -> DataFrame:
     """``keep`` columns, the value, ``_malformed`` and the decoded ``_typed`` struct."""
-    parsed = df.select(*dict.fromkeys(keep + [value]),
-                       parse_text(F.col(value)).alias("_parsed"), strict_json(F.col(value)).alias("_json"))
+    parsed = accept_repeated_keys(df).select(
+        *dict.fromkeys(keep + [value]),
+        parse_text(F.col(value)).alias("_parsed"), strict_json(F.col(value)).alias("_json"))
     return parsed.select(*dict.fromkeys(keep + [value]),
                          is_malformed(F.col(value), F.col("_parsed"), F.col("_json")).alias("_malformed"),
                          typed_struct(F.col("_parsed"), F.col("_json")).alias("_typed"))

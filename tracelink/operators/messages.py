@@ -45,19 +45,24 @@ def _utc_micros_of_wall_clock(col: F.Column) -> F.Column:
     return F.timestamp_diff("MICROSECOND", epoch, col)
 
 
+def carried_cases(messages: DataFrame, *keep: str) -> DataFrame:
+    """``caseId`` and ``keep`` of messages that are objects with a text as caseId, whatever else is wrong with them."""
+    parsed = codec.accept_repeated_keys(messages).select(
+        "value", *keep, codec.parse_text(F.col("value")).alias("_parsed"),
+        codec.strict_json(F.col("value")).alias("_json"))
+    case_id = F.variant_get("_json", "$.caseId", "variant")
+    return (parsed.where(~codec.is_malformed(F.col("value"), F.col("_parsed"), F.col("_json"))
+                         & (codec.json_type(case_id) == "STRING"))
+            .select(F.col("_parsed")["caseId"].alias("caseId"), *keep))
+
+
 def publish_reconciliation(registry: DataFrame, messages: DataFrame) -> DataFrame:
     """Per registry case: copies on the topic, first publication and delay.
 
     Message statistics are aggregated per caseId (partial aggregation)
     before the join with the registry.
     """
-    parsed = messages.select("value", "timestamp",
-                             codec.parse_text(F.col("value")).alias("_parsed"),
-                             codec.strict_json(F.col("value")).alias("_json"))
-    carried = (parsed.where(~codec.is_malformed(F.col("value"), F.col("_parsed"), F.col("_json")))
-               .select(F.col("_parsed")["caseId"].alias("caseId"), "timestamp")
-               .where(F.col("caseId").isNotNull())
-               .groupBy("caseId")
+    carried = (carried_cases(messages, "timestamp").groupBy("caseId")
                .agg(F.count(F.lit(1)).alias("copies"),
                     F.min("timestamp").alias("firstPublished")))
     joined = registry.select("caseId", "lastUpdatedDttm").join(carried, "caseId", "left")

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelink.operators.link_store import LinkStore
 from tracelink.operators.skew import hot_keys, skew_join
 from tracelink.session import materialize, materialize_counted
 
@@ -25,29 +26,30 @@ def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
             .join(ids, "landmark", "left_semi").distinct())
 
 
-def hop_distances(links: DataFrame, landmarks: DataFrame, max_hops: int | None = None,
-                  links_materialized: bool = False) -> DataFrame:
+def hop_distances(links: DataFrame | LinkStore, landmarks: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Shortest hop count from every person to every landmark it can reach.
 
     ``landmarks`` holds one column ``landmark`` of distinct person ids.
     Returns ``(id, landmark, distance)``; each landmark is at distance 0 from
     itself.  ``max_hops`` stops the search early (``None``: no limit).
     Parallel links count once because links are distinct pairs.  Links are
-    written once unless ``links_materialized`` says the caller did so.  Frontiers are
-    written too, so Spark knows their size and decides whether to broadcast them.
+    written once, unless they come as a :class:`LinkStore`, of which each hop reads only the
+    parts it needs.  Frontiers are written too, so Spark knows their size and decides whether to broadcast them.
     """
-    if not links_materialized:
+    stored = links if isinstance(links, LinkStore) else None
+    if not stored:
         links = materialize(links.select("src", "dst"))
-    edges = links.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
     frontier, stats = materialize_counted(landmarks.select(
         F.col("landmark").alias("id"), "landmark", F.lit(0).alias("distance")),
         rows=F.count(F.lit(1)))
     reached = [frontier]
     size = stats["rows"]
     hop = 0
-    hot = hot_keys(edges, "_to")
+    hot = stored.hot if stored else hot_keys(links, "dst")
     while size > 0 and (max_hops is None or hop < max_hops):
         hop += 1
+        edges = (stored.into(frontier, "id") if stored else links).select(
+            F.col("src").alias("_from"), F.col("dst").alias("_to"))
         joined = skew_join(edges, frontier, "_to", "id", "inner", hot)
         step = joined.select(F.col("_from").alias("id"), "landmark").distinct()
         seen = reduce(DataFrame.unionByName,

@@ -81,7 +81,7 @@ def classify_requests(posts: DataFrame) -> DataFrame:
     code generation; the verdict is a window over the request's own elements,
     partitioned like the de-duplication, so it adds no shuffle.
     """
-    requests = distinct_requests(posts).select(
+    requests = distinct_requests(codec.accept_repeated_keys(posts)).select(
         "requestId", "endpoint", _element_texts().alias("_texts"))
     elements = requests.select(
         "requestId", "endpoint", F.col("_texts").isNull().alias("_badShape"),

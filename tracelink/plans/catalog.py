@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelink import schema as S
 from tracelink.operators.graph import build_graph, hot_people, links_into
+from tracelink.session import lasting_dir, path_exists
 from tracelink.sources import tables
 
 
 class Catalog:
-    """The contact-tracing tables under ``base_dir``."""
+    """The contact-tracing tables under ``base_dir``.
+
+    With ``live=True`` the registry also holds the cases that were registered since
+    its table was written (see :func:`tracelink.plans.stream_jobs.register_cases`).
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, live: bool = False):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self.live = live
         self._hot: dict | None = None
 
     def path(self, name: str) -> str:
@@ -27,8 +35,24 @@ class Catalog:
     def edges(self) -> DataFrame:
         return tables.scan_edges(self.spark, self.path("contact_edges"))
 
+    def registration_dir(self, output: str) -> str:
+        """Where registration keeps its outputs and state for this catalog."""
+        return f"{lasting_dir(self.spark, 'registries', self.base_dir)}/{output}"
+
+    def registry_paths(self) -> list[str]:
+        appended = self.registration_dir("registry") if self.live else None
+        more = [appended] if appended and path_exists(self.spark, appended) else []
+        return [self.path("case_registry"), *more]
+
     def registry(self) -> DataFrame:
-        return tables.read_registry(self.spark, self.path("case_registry"))
+        return tables.read_registry(self.spark, *self.registry_paths())
+
+    def registry_stream(self) -> DataFrame:
+        """The registry's files as they are appended."""
+        table, *appended = self.registry_paths()
+        parts = [tables.stream_table(self.spark, table, S.CASE_SCHEMA),
+                 *(tables.stream_table(self.spark, path, S.CASE_SCHEMA, batches=True) for path in appended)]
+        return reduce(DataFrame.unionByName, parts)
 
     def messages(self) -> DataFrame:
         return self.spark.read.schema(S.MESSAGE_SCHEMA).parquet(self.path("case_messages"))

@@ -56,9 +56,12 @@ def link_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def direct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagship trace: everyone one link into each registered case person."""
-    cat = Catalog(spark, base_dir)
+def direct_contacts(spark: SparkSession, base_dir: str, live: bool = False) -> DataFrame:
+    """Flagship trace: everyone one link into each registered case person.
+
+    ``live`` also traces the cases registered from posts.
+    """
+    cat = Catalog(spark, base_dir, live)
     return tracing.direct_contacts(cat.registry(), cat.case_links(), hot=cat.hot_people())
 
 

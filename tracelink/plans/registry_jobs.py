@@ -12,9 +12,9 @@ from tracelink.plans.catalog import Catalog
 DEFAULT_SINCE = "2021-09-01 00:00:00"
 
 
-def cases_since(spark: SparkSession, base_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Registry cases updated strictly after ``since``."""
-    return reg.cases_since(Catalog(spark, base_dir).registry(), since)
+def cases_since(spark: SparkSession, base_dir: str, since: str = DEFAULT_SINCE, live: bool = False) -> DataFrame:
+    """Registry cases updated strictly after ``since``; ``live`` adds those registered from posts."""
+    return reg.cases_since(Catalog(spark, base_dir, live).registry(), since)
 
 
 def project_cases(spark: SparkSession, base_dir: str) -> DataFrame:

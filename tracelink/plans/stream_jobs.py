@@ -19,6 +19,7 @@ from tracelink import schema as S
 from tracelink.functions import codec
 from tracelink.operators import registry as reg
 from tracelink.operators import tracing
+from tracelink.operators.graph import links_into
 from tracelink.plans.catalog import Catalog
 from tracelink.plans.registry_jobs import DEFAULT_SINCE
 from tracelink.sources import topic as topic_io
@@ -60,10 +61,6 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_io.subscribe_cases(spark, folder=table_path(base_dir, "case_messages"))
 
 
-def _registry_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(base_dir, "case_registry"), S.CASE_SCHEMA)
-
-
 def _posts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_table(spark, table_path(base_dir, "case_posts"), S.POSTS_SCHEMA)
 
@@ -117,10 +114,10 @@ def subscribe_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(SUBSCRIBED_SCHEMA).parquet(f"{run}/messages")
 
 
-def incremental_feed(spark: SparkSession, base_dir: str, since: str | None = None) -> DataFrame:
-    """Stream newly registered cases out of the registry folder."""
+def incremental_feed(spark: SparkSession, base_dir: str, since: str | None = None, live: bool = False) -> DataFrame:
+    """Stream newly registered cases out of the registry; ``live`` adds those registered from posts."""
     run = new_run_dir(spark, "incremental_feed")
-    _finish(jobs.incremental_feed(_registry_stream(spark, base_dir), f"{run}/feed",
+    _finish(jobs.incremental_feed(Catalog(spark, base_dir, live).registry_stream(), f"{run}/feed",
                                   f"{run}/checkpoint", since=since,
                                   available_now=True))
     return spark.read.schema(S.CASE_SCHEMA).parquet(f"{run}/feed")
@@ -130,7 +127,7 @@ def publish_registry_feed(spark: SparkSession, base_dir: str,
                           topic: str = "case_feed") -> DataFrame:
     """Stream new registry cases to the case topic as JSON messages."""
     run = new_run_dir(spark, "publish_registry_feed")
-    _finish(jobs.publish_registry_feed(_registry_stream(spark, base_dir), f"{run}/checkpoint",
+    _finish(jobs.publish_registry_feed(Catalog(spark, base_dir).registry_stream(), f"{run}/checkpoint",
                                        topic=topic, folder=f"{run}/topic",
                                        available_now=True))
     return read_batches(spark, f"{run}/topic", TOPIC_SCHEMA).select("key", "value")
@@ -162,26 +159,24 @@ def upsert_person_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/batch={newest}").select(*columns)
 
 
-def _register(spark: SparkSession, base_dir: str, name: str) -> str:
-    run = new_run_dir(spark, name)
-    _finish(registration.register_cases(
-        _posts_stream(spark, base_dir), f"{run}/registry", f"{run}/registered",
-        f"{run}/rejected", f"{run}/checkpoint", available_now=True))
-    return run
-
-
 def register_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register logged requests: decode, validate, stamp and append."""
-    run = _register(spark, base_dir, "register_cases")
-    return read_batches(spark, f"{run}/registered", registration.REGISTERED_SCHEMA)
+    """Register logged requests: decode, validate, stamp and append.  Returns all cases registered so far.
+
+    A catalog's registrations last: every run, in any session with the same checkpoint folder, continues
+    where the last one stopped, so a request registers once and its cases keep their ids.
+    """
+    cat = Catalog(spark, base_dir)
+    registered = cat.registration_dir("registered")
+    _finish(registration.register_cases(
+        _posts_stream(spark, base_dir), cat.registration_dir("registry"), registered,
+        cat.registration_dir("rejected"), cat.registration_dir("checkpoint"), available_now=True))
+    return read_batches(spark, registered, registration.REGISTERED_SCHEMA)
 
 
 def append_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """The registry after appending newly registered cases."""
-    run = _register(spark, base_dir, "append_registry")
-    cat = Catalog(spark, base_dir)
-    appended = read_batches(spark, f"{run}/registry", S.CASE_SCHEMA)
-    return cat.registry().unionByName(appended)
+    register_cases(spark, base_dir)
+    return Catalog(spark, base_dir, live=True).registry()
 
 
 def register_then_poll(spark: SparkSession, base_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
@@ -191,11 +186,13 @@ def register_then_poll(spark: SparkSession, base_dir: str, since: str = DEFAULT_
 
 def posts_to_contacts(spark: SparkSession, base_dir: str, topic: str = "case_feed") -> DataFrame:
     """End to end: register posted cases, publish them, trace their contacts."""
-    run = _register(spark, base_dir, "posts_to_contacts")
+    registered = register_cases(spark, base_dir)
+    run = new_run_dir(spark, "posts_to_contacts")
     cat = Catalog(spark, base_dir)
-    registered = read_batches(spark, f"{run}/registered", registration.REGISTERED_SCHEMA)
     topic_io.publish(codec.encode_cases(registered), topic=topic, folder=f"{run}/topic")
-    contacts = tracing.direct_contacts(registered, cat.links(), "requestId", "position",
+    persons = registered.select(F.col("nric").alias("id"))
+    links = links_into(persons, cat.people(), cat.edges(), cat.hot_people())
+    contacts = tracing.direct_contacts(registered, links, "requestId", "position",
                                        hot=cat.hot_people())
     (contacts.select("requestId", "position", "caseId", "nric", "contactId", "distance")
      .write.parquet(f"{run}/contacts"))

@@ -9,6 +9,7 @@ not survive executor loss.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from weakref import WeakKeyDictionary
@@ -86,17 +87,23 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that every run of a job uses for the same source path, in any session."""
+    return f"{checkpoint_root(spark)}/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Write a DataFrame as a Parquet table in the checkpoint folder and read it back.
 
     Cuts lineage like ``checkpoint()`` but computes the rows once (a reliable
     checkpoint recomputes them for the write), and the planner sees the
     table's true size.  The table lives in the shared folder, so it
-    survives executor loss.
+    survives executor loss.  A filter on the columns ``partition_by`` reads only the
+    files that it needs.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _written[table] = path
     return table

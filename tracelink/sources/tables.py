@@ -70,9 +70,12 @@ def read_registry(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table, one Parquet file or a folder of them, as a stream of appended files."""
-    reader = spark.readStream.schema(schema)
+                 max_files_per_trigger: int | None = None, batches: bool = False) -> DataFrame:
+    """Read a table, one Parquet file or a folder of them, as a stream of appended files.
+
+    ``batches`` says that the folder holds a folder for each batch that was appended.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", str(batches).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # A streaming source accepts a single file only as the match of a pattern.

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracelink import schema as S
 from tracelink.functions import codec
+from tracelink.operators.link_store import LinkStore
 from tracelink.operators.paths import hop_distances
-from tracelink.operators.skew import hot_keys, skew_join
-from tracelink.session import materialize
+from tracelink.operators.skew import skew_join
 from tracelink.session import path_exists
 from tracelink.sources import topic as topic_io
 from tracelink.streaming.sinks import batch_path, committed, log_count, write_batch
@@ -38,21 +38,20 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger: str | None,
     return writer.start()
 
 
-def trace_accepted(accepted: DataFrame, links: DataFrame, k: int = 1,
-                   hot: dict | None = None) -> DataFrame:
+def trace_accepted(accepted: DataFrame, links: LinkStore, k: int = 1) -> DataFrame:
     """Contacts of accepted messages ``(caseId, nric)``, each message alone.
 
-    ``k = 1`` is a join to links, in which people with very many links (``hot``, the links'
-    hot ``dst`` keys) are spread over several tasks.  ``k > 1`` runs a bounded search from the
-    batch's distinct case persons and joins back to every message.
+    ``k = 1`` is a join to links, in which people with very many links are spread over
+    several tasks.  ``k > 1`` runs a bounded search from the batch's distinct case persons and joins
+    back to every message.  Both read only the parts of the links that they need.
     """
     keyed = accepted.select("caseId", "nric").where(F.col("nric").isNotNull())
     if k == 1:
-        edges = links.select(F.col("src").alias("contactId"), "dst")
-        return skew_join(edges, keyed, "dst", "nric", "inner", hot).select(
+        edges = links.into(keyed, "nric").select(F.col("src").alias("contactId"), "dst")
+        return skew_join(edges, keyed, "dst", "nric", "inner", links.hot).select(
             "caseId", "nric", "contactId", F.lit(1).alias("distance"))
     landmarks = keyed.select(F.col("nric").alias("landmark")).distinct()
-    dist = hop_distances(links, landmarks, max_hops=k, links_materialized=True)
+    dist = hop_distances(links, landmarks, max_hops=k)
     dist = dist.where(F.col("distance") > 0)
     return (keyed.join(dist, keyed["nric"] == dist["landmark"])
             .select("caseId", "nric", F.col("id").alias("contactId"), "distance"))
@@ -63,12 +62,11 @@ def trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str, rejec
                  available_now: bool = False) -> StreamingQuery:
     """Trace every accepted case message; send rejected ones to ``rejects_dir``.
 
-    The contact graph is materialized once, before the stream starts.  A bad
+    The contact graph is stored once, before the stream starts.  A bad
     message only becomes a reject row with its reason; it never stops the
     query.  A re-sent message is traced again (at-least-once delivery shows).
     """
-    links = materialize(links.select("src", "dst"))
-    hot = hot_keys(links, "dst")
+    stored = LinkStore(links)
     classified = codec.classify_messages(
         messages, "trace", keep=["partition", "offset", "timestamp"], columns=["caseId", "nric"])
 
@@ -78,7 +76,7 @@ def trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str, rejec
             return
         batch = batch.persist()
         rejects = batch.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        contacts = trace_accepted(batch.where(F.col("reason").isNull()), links, k, hot)
+        contacts = trace_accepted(batch.where(F.col("reason").isNull()), stored, k)
         write_batch(contacts, contacts_dir, batch_id)
         write_batch(rejects, rejects_dir, batch_id)
         log_count("trace_stream", batch_id, batch.count())
@@ -97,15 +95,16 @@ def dedup_trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str,
     (kept in the checkpoint) before tracing: the state holds one key per
     case, not one per contact row.  Rejects go to their own query.
     """
-    links = materialize(links.select("src", "dst"))
-    hot = hot_keys(links, "dst")
+    stored = LinkStore(links)
     classified = codec.classify_messages(
         messages, "trace", keep=["partition", "offset", "timestamp"], columns=["caseId", "nric"])
     accepted = (classified.where(F.col("reason").isNull())
                 .select("caseId", "nric").dropDuplicates(["caseId", "nric"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(trace_accepted(batch, links, hot=hot), contacts_dir, batch_id)
+        batch = batch.persist()
+        write_batch(trace_accepted(batch, stored), contacts_dir, batch_id)
+        batch.unpersist()
 
     rejects = (classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
                .writeStream.queryName("dedup_trace_rejects").format("parquet")
