@@ -196,3 +196,33 @@ def repeated_post_bodies(posts: DataFrame) -> DataFrame:
             .where(F.col("requests") >= 2)
             .select("body", F.col("requests").cast("bigint"), "firstRequestId",
                     "firstReceived", "lastReceived"))
+
+
+CARE = {"active": None, "inFacility": "IN_COMMUNITY_FACILITY", "stable": "HOSPITALIZED_STABLE",
+        "critical": "HOSPITALIZED_CRITICAL"}
+
+
+def daily_care_load(registry: DataFrame) -> DataFrame:
+    """For every day from the first to the last registration: people who were cases, and where they were cared for.
+
+    A person counts with the case that was their newest at the end of the day.  ``persons`` have any, ``active``
+    an active one, and those are also counted by status; ``deceased`` counts active or not.
+
+    People are not joined with days.  Each person's newest case of a day replaces the one before it, which changes some
+    counts on that day; the changes of all people are summed up day by day.
+    """
+    day = F.to_date("lastUpdatedDttm").alias("day")
+    counted = {"persons": F.lit(True), "deceased": F.col("deceased"), **{
+        name: F.col("active") & (F.lit(True) if status is None else F.col("activeStatus") == status)
+        for name, status in CARE.items()}}
+    state = F.struct(*(F.coalesce(flag, F.lit(False)).cast("long").alias(name) for name, flag in counted.items()))
+    newest = (registry.where("nric is not null").groupBy("nric", day)
+              .agg(F.max_by(state, F.struct("lastUpdatedDttm", "caseId")).alias("now")))
+    before = F.lag("now").over(Window.partitionBy("nric").orderBy("day"))
+    changes = newest.withColumn("before", before).groupBy(F.col("day").alias("changed")).agg(
+        *(F.sum(F.col("now")[name] - F.coalesce(F.col("before")[name], F.lit(0))).alias(name) for name in counted))
+    days = registry.agg(F.min(day).alias("first"), F.max(day).alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(changes, F.col("day") == F.col("changed"), "left").select("day", *(
+        F.coalesce(F.sum(name).over(upto), F.lit(0)).alias(name) for name in ("persons", *CARE, "deceased")))

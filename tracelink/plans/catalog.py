@@ -25,6 +25,7 @@ class Catalog:
         self.base_dir = base_dir.rstrip("/")
         self.live = live
         self._hot: dict | None = None
+        self._hot_ends: dict | None = None
 
     def path(self, name: str) -> str:
         return tables.table_path(self.base_dir, name)
@@ -66,6 +67,12 @@ class Catalog:
             self._hot = hot_people(self.edges())
         return self._hot
 
+    def hot_ends(self) -> dict:
+        """People at either end of very many contact rows, found once."""
+        if self._hot_ends is None:
+            self._hot_ends = hot_people(self.edges(), ("src", "dst"))
+        return self._hot_ends
+
     def case_links(self) -> DataFrame:
         """The links into persons of the registry: all that tracing its cases needs."""
         people = self.registry().select(F.col("nric").alias("id"))

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from tracelink import schema as S
 from tracelink.functions import codec
+from tracelink.operators import messages, tracing
 from tracelink.operators import registry as reg
-from tracelink.operators import tracing
 from tracelink.operators.graph import links_into
 from tracelink.plans.catalog import Catalog
 from tracelink.plans.registry_jobs import DEFAULT_SINCE
@@ -26,7 +26,7 @@ from tracelink.sources import topic as topic_io
 from tracelink.sources.tables import read_registry, stream_table, table_path
 from tracelink.streaming import jobs, registration
 from tracelink.streaming.sinks import read_batches
-from tracelink.session import new_run_dir
+from tracelink.session import materialize, new_run_dir, release
 
 CONTACT_SCHEMA = T.StructType([
     T.StructField("caseId", T.StringType()), T.StructField("nric", T.StringType()),
@@ -41,6 +41,9 @@ ARCHIVE_SCHEMA = T.StructType(
 HOURLY_SCHEMA = T.StructType([
     T.StructField("windowStart", T.TimestampType()), T.StructField("windowEnd", T.TimestampType()),
     T.StructField("messages", T.LongType()), T.StructField("accepted", T.LongType())])
+ALERT_SCHEMA = T.StructType([
+    T.StructField("caseId", T.StringType()), T.StructField("nric", T.StringType()),
+    T.StructField("contactId", T.StringType()), T.StructField("seenDttm", T.TimestampNTZType())])
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType())])
@@ -217,6 +220,40 @@ def publish_text(spark: SparkSession, base_dir: str, topic: str = "case_posts_ra
     return spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/topic")
 
 
+def republish_untraced_cases(spark: SparkSession, base_dir: str, topic: str = "case_feed") -> DataFrame:
+    """Send every case again that tracing never accepted; returns what was sent, and why."""
+    run = new_run_dir(spark, "republish_untraced_cases")
+    cat = Catalog(spark, base_dir)
+    lost = materialize(messages.untraced_cases(cat.registry(), cat.messages(), topic))
+    topic_io.publish(lost, topic=topic, folder=f"{run}/topic")
+    return lost
+
+
+def restore_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild a lost registry from the case topic, with the ids and times that the cases had.
+
+    The result is written as the registry table of a new catalog folder, which every registry job can read.
+    Rejected messages are listed beside it, since they may hold lost cases.
+    """
+    run = new_run_dir(spark, "restore_registry")
+    position = ["topic", "partition", "offset", "timestamp"]
+    decoded = materialize(codec.classify_messages(Catalog(spark, base_dir).messages(), "ingest", keep=position))
+    messages.restored_cases(decoded.where("reason is null")).write.parquet(table_path(run, "case_registry"))
+    decoded.where("reason is not null").select(*position, "value", "reason").write.parquet(f"{run}/rejected")
+    release(decoded)
+    return Catalog(spark, run).registry()
+
+
+def isolation_breach_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream contact reports and raise an alert for each person met by someone who should be isolated."""
+    run = new_run_dir(spark, "isolation_breach_alerts")
+    cat = Catalog(spark, base_dir)
+    _finish(jobs.isolation_breaches(
+        stream_table(spark, cat.path("contact_edges"), S.EDGES_SCHEMA), cat.registry(), cat.people(),
+        f"{run}/alerts", f"{run}/checkpoint", hot=cat.hot_people(), available_now=True))
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/alerts")
+
+
 # SQL (DuckDB dialect, over views named like the catalog tables) stating what
 # the job of the same name returns; the test suite compares the two.  The
 # jobs never run it.
@@ -230,3 +267,13 @@ INCREMENTAL_FEED_SQL = "SELECT * FROM case_registry"
 PUBLISH_TEXT_SQL = """
 SELECT 'case_posts_raw' AS topic, CAST(NULL AS VARCHAR) AS key, body AS value FROM case_posts
 """
+
+ISOLATION_BREACH_ALERTS_SQL = """
+WITH current AS (
+    SELECT * FROM case_registry WHERE nric IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY nric ORDER BY lastUpdatedDttm DESC, caseId DESC) = 1)
+SELECT DISTINCT caseId, nric, src AS contactId, seenDttm
+FROM contact_edges JOIN current ON dst = nric
+WHERE active AND src <> dst AND CAST(seenDttm AS DATE) > diagnosedDt
+  AND src IN (SELECT id FROM people) AND dst IN (SELECT id FROM people)
+"""

@@ -17,7 +17,9 @@ from tracelink import schema as S
 from tracelink.functions import codec
 from tracelink.operators.link_store import LinkStore
 from tracelink.operators.paths import hop_distances
+from tracelink.operators.registry import latest_case_per_person
 from tracelink.operators.skew import skew_join
+from tracelink.session import materialize
 from tracelink.session import path_exists
 from tracelink.sources import topic as topic_io
 from tracelink.streaming.sinks import batch_path, committed, log_count, write_batch
@@ -247,6 +249,30 @@ def messages_per_hour(messages: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
+def isolation_breaches(contacts: DataFrame, cases: DataFrame, vertices: DataFrame, out_dir: str, checkpoint: str,
+                       hot: dict | None = None, trigger: str = TRACE_TRIGGER, available_now: bool = False
+                       ) -> StreamingQuery:
+    """Raise an alert when someone met a person who should be isolated.
+
+    ``contacts`` is the contact table as a stream.  A person is isolated after the day of diagnosis while
+    their newest case is active.  Alerts (``caseId``, ``nric``, ``contactId``, ``seenDttm``) are
+    remembered in the checkpoint without a time limit, so a report that comes again raises none, and a late one
+    still does.  People with very many contacts (``hot``) are spread over several tasks.
+    """
+    isolated = latest_case_per_person(cases).where("active and diagnosedDt is not null").select(
+        "caseId", "nric", F.date_add("diagnosedDt", 1).cast("timestamp_ntz").alias("_since"))
+    ids = vertices.select(F.col("id").alias("_id")).where("_id is not null").distinct()
+    isolated = materialize(isolated.join(ids, F.col("nric") == F.col("_id"), "left_semi"))
+    met = contacts.select(F.col("src").alias("contactId"), "dst", "seenDttm").where("contactId != dst")
+    alerts = skew_join(met, isolated, "dst", "nric", "inner", hot).where("seenDttm >= _since")
+    alerts = alerts.join(materialize(ids), F.col("contactId") == F.col("_id"), "left_semi")
+    writer = (alerts.select("caseId", "nric", "contactId", "seenDttm").dropDuplicates(["nric", "contactId", "seenDttm"])
+              .writeStream.queryName("isolation_breaches").format("parquet")
+              .option("path", out_dir).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 STATUS_COLUMNS = ["nric", "caseId", "active", "activeStatus", "deceased", "lastUpdatedDttm"]
 
 
