@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from tracelink.plans import graph_jobs as G
+from tracelink.plans import outbreak_jobs as O
 from tracelink.plans import registry_jobs as RJ
 from tracelink.plans import stream_jobs as SJ
 
@@ -38,6 +39,12 @@ CASES = [
     (G.exposure_window_contacts, G.EXPOSURE_WINDOW_CONTACTS_SQL),
     (G.secondary_cases, G.SECONDARY_CASES_SQL),
     (G.contact_channel_mix, G.CONTACT_CHANNEL_MIX_SQL),
+    (O.transmission_trees, O.TRANSMISSION_TREES_SQL),
+    (O.contact_window_reach, O.CONTACT_WINDOW_REACH_SQL),
+    (O.hidden_spreaders, O.HIDDEN_SPREADERS_SQL),
+    (O.missed_contacts, O.MISSED_CONTACTS_SQL),
+    (O.quarantine_periods, O.QUARANTINE_PERIODS_SQL),
+    (O.daily_care_load, O.DAILY_CARE_LOAD_SQL),
     (RJ.cases_since, RJ.CASES_SINCE_SQL),
     (RJ.project_cases, RJ.PROJECT_CASES_SQL),
     (RJ.convert_times, RJ.CONVERT_TIMES_SQL),
@@ -49,6 +56,7 @@ CASES = [
     (RJ.publish_reconciliation, RJ.PUBLISH_RECONCILIATION_SQL),
     (SJ.subscribe_cases, SJ.SUBSCRIBE_CASES_SQL),
     (SJ.incremental_feed, SJ.INCREMENTAL_FEED_SQL),
+    (SJ.isolation_breach_alerts, SJ.ISOLATION_BREACH_ALERTS_SQL),
     (SJ.publish_text, SJ.PUBLISH_TEXT_SQL),
 ]
 

@@ -4,6 +4,7 @@ import pytest
 
 from tracelink.operators import skew
 from tracelink.plans import graph_jobs as G
+from tracelink.plans import outbreak_jobs as O
 from tracelink.plans import stream_jobs as SJ
 
 BIG = [("H", i) for i in range(50)] + [("c1", 1), ("c2", 2), (None, 3), ("H", 7)]
@@ -25,7 +26,9 @@ def test_split_join_equals_plain_join(spark, how):
                                  G.link_summary, G.exposure_window_contacts,
                                  G.secondary_cases, G.contact_channel_mix,
                                  G.linked_cases, G.contacts_to_notify,
-                                 G.contacts_within_k_hops, G.case_clusters, SJ.trace_stream])
+                                 G.contacts_within_k_hops, G.case_clusters, SJ.trace_stream,
+                                 O.transmission_trees, O.contact_window_reach, O.hidden_spreaders, O.missed_contacts,
+                                 O.quarantine_periods, SJ.isolation_breach_alerts])
 def test_jobs_unchanged_when_hot_keys_are_split(spark, small_dir, monkeypatch, job):
     plain = sorted(map(repr, job(spark, small_dir).collect()))
     monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 3)
