@@ -30,6 +30,8 @@ ADD = _rng.integers(0, 2**63, TREES * DEPTH, np.uint64)
 MARGIN = 0.2
 # About how many documents of a large group all others are compared with first.
 REPRESENTATIVES = 8
+# Of 64 bits each; 16 bytes a row with its number.
+FILTER_WORDS = 2**20
 
 
 class Shingles:
@@ -96,21 +98,24 @@ def tree_nodes(distinct: DataFrame, node_rows: int) -> DataFrame:
     the fourth level; documents of a larger node there agree in four random shingles.  ``first`` is the
     smallest ``doc_id`` of such a node, and null in all others.
     """
-    def path(level: int):
-        chosen = F.substring("minwise", F.lit(1) + F.col("tree") * 4 * DEPTH, F.lit(4 * level))
-        return F.xxhash64("tree", chosen)
-
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    last = distinct.select("doc_id", "minwise", "sketch", trees).withColumn("node", path(1))
-    for level in range(2, DEPTH + 2):
-        large = materialize(last.groupBy("node").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first"))
+    rows = distinct.select("doc_id", "minwise", "sketch", trees).withColumn(
+        "minwise", F.substring("minwise", F.lit(1) + F.col("tree") * 4 * DEPTH, F.lit(4 * DEPTH)))
+    finished = []
+    for level in range(1, DEPTH + 1):
+        rows = rows.withColumn("node", F.xxhash64("tree", F.substring("minwise", 1, 4 * level)))
+        large = materialize(rows.groupBy("node").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first"))
                             .where(F.col("rows") > node_rows).select(F.col("node").alias("large"), "first"))
-        placed = last.join(large, F.col("node") == F.col("large"), "left")
-        if level > DEPTH or large.isEmpty():
+        small = rows.join(large, F.col("node") == F.col("large"), "left_anti")
+        finished.append(small.select("node", "doc_id", "sketch", F.lit(None).cast("long").alias("first")))
+        if large.isEmpty():
             break
-        last = placed.withColumn(
-            "node", F.when(F.col("large").isNull(), F.col("node")).otherwise(path(level))).drop("large", "first")
-    return placed.select("node", "doc_id", "sketch", "first")
+        # Only documents of large nodes go on, and they are written, so that no level repeats those before it.
+        rows = materialize(rows.join(large, F.col("node") == F.col("large")).drop("large"))
+        if level == DEPTH:
+            finished.append(rows.select("node", "doc_id", "sketch", "first"))
+        rows = rows.drop("first")
+    return functools.reduce(DataFrame.unionByName, finished)
 
 
 def likely_links(ids: np.ndarray, sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -208,10 +213,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_row
     likely = materialize(_by_group(small, "node", compare_sketches).unionByName(tied).distinct())
     gathered = materialize(component_labels(likely))
     links = confirm(first_tiles(gathered, tile_rows))
-    labels = component_labels(links)
+    labels = materialize(component_labels(links))
     apart = materialize(remaining_tiles(gathered, labels, tile_rows))
     if not apart.isEmpty():
-        labels = component_labels(links.unionByName(confirm(apart)))
+        labels = joined_labels(labels, confirm(apart))
     classes = equal.select("digest", F.col("one.doc_id").alias("id")).join(labels, "id", "left").select(
         F.col("digest").alias("same"), F.coalesce("label", "id").alias("label"))
     found = materialize(signed.join(classes, F.col("digest") == F.col("same"), "left").select(
@@ -220,6 +225,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_row
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links: only the components that a link joins are searched again."""
+    def label_of(end: str) -> DataFrame:
+        return labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}"))
+
+    between = links.join(label_of("a"), "a", "left").join(label_of("b"), "b", "left").select(
+        F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b")).where("a != b").distinct()
+    joined = materialize(component_labels(materialize(between)))
+    known = labels.join(joined.select(F.col("id").alias("old"), F.col("label").alias("new")), F.col("label") == F.col("old"),
+                        "left").select("id", F.coalesce("new", "label").alias("label"))
+    return known.unionByName(joined.join(labels, "id", "left_anti"))
+
+
 def first_tiles(gathered: DataFrame, tile_rows: int) -> DataFrame:
     """``id``, ``tiles`` and ``connected``: where gathered documents are compared first.
 
@@ -265,8 +283,23 @@ def remaining_tiles(gathered: DataFrame, labels: DataFrame, tile_rows: int) -> D
 
 
 def tile_shingles(docs: DataFrame, placed: DataFrame, words: int) -> DataFrame:
-    """Full shingle sets of the placed documents, once for each of their tiles."""
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(placed, F.col("doc_id") == F.col("id"))
+    """Full shingle sets of the placed documents, once for each of their tiles.
+
+    Most documents have no place.  A table of ``FILTER_WORDS`` rows at most, whose bits tell which ids may have one, goes to
+    every executor first, so the texts of the others are not shuffled.
+    """
+    placed = materialize(placed)
+
+    def word_and_bit(doc_id: str):
+        return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_WORDS)), F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(doc_id, F.lit("bit")), F.lit(64)).cast("int"))
+
+    word, bit = word_and_bit("id")
+    bits = materialize(placed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = word_and_bit("doc_id")
+    own = docs.select(F.col("doc_id").cast("long"), "text")
+    likely = own.join(F.broadcast(bits), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)).select("doc_id", "text")
+    chosen = likely.join(placed, F.col("doc_id") == F.col("id"))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = remembered_shingles(words)
