@@ -26,16 +26,28 @@ def test_odd_documents(spark):
     labelled = spark.createDataFrame(
         [(f"A plain sentence, number {i} of a text.", 1) for i in range(40)]
         + [("### $$$ " * (i + 1), 0) for i in range(40)] + [(None, 0), ("x", None)], "text string, quality int")
-    model = quality.learn_quality(labelled)
+    model = quality.learn_quality(quality.measured(labelled))
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "word " * 50_000, "a"), (3, "é", None)],
                                  "doc_id long, text string, predicted string")
-    rows = quality.score_quality(docs, model).collect()
+    rows = quality.score_quality(quality.measured(docs), model).collect()
     assert [r.doc_id for r in rows] == [1, 2, 3, 3]
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
-    assert quality.score_quality(docs.limit(0), model).count() == 0
+    assert quality.score_quality(quality.measured(docs.limit(0)), model).count() == 0
+
+
+def test_summed_equations_equal_a_direct_solve(spark):
+    rng = np.random.default_rng(4)
+    rows = [(rng.random(quality.STATISTICS).tolist(), int(i % 3 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "statistics array<double>, quality int").repartition(7)
+    model = quality.learn_quality(table, penalty=0.5)
+    aside = table.where("pmod(xxhash64(statistics), 4) != 0").collect()
+    features = model.expand(np.array([r.statistics for r in aside]))
+    direct = np.linalg.solve(features.T @ features + 0.5 * np.eye(features.shape[1]),
+                             features.T @ np.array([r.quality for r in aside], float))
+    assert np.allclose(model.weights, direct)
 
 
 def test_nothing_labelled(spark):
-    none = spark.createDataFrame([], "text string, quality int")
-    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    none = quality.measured(spark.createDataFrame([], "text string, quality int"))
+    docs = quality.measured(spark.createDataFrame([(1, "a b")], "doc_id long, text string"))
     assert quality.score_quality(docs, quality.learn_quality(none)).first().score == 0.5

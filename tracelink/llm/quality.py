@@ -83,7 +83,10 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.repeat([p[0] for p in pools], [p[2] for p in pools])
 
 
-def _measured(docs: DataFrame, kept: list[str]) -> DataFrame:
+def measured(docs: DataFrame) -> DataFrame:
+    """The documents with their ``statistics`` in place of ``text``; such a column is replaced."""
+    kept = [c for c in docs.columns if c.lower() not in ("text", "statistics")]
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in corpus.slices(batches):
             found = [statistics(text) for text in rows.column("text").to_pylist()]
@@ -99,14 +102,13 @@ def _matrix(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def learn_quality(labelled: DataFrame, penalty: float = 1.0) -> QualityModel:
-    """Learn from ``text`` and the 0 or 1 in ``quality``; rows with a null label are skipped.
+    """Learn from ``statistics`` (see :func:`measured`) and the 0 or 1 in ``quality``; rows with a null label are skipped.
 
     A quarter of the rows, picked by a hash of their statistics, calibrates.
     Without labelled rows every document scores 0.5.
     """
-    table = materialize(_measured(labelled.where("quality is not null")
-                                  .select("text", F.col("quality").cast("double").alias("quality")),
-                                  ["quality"])
+    table = materialize(labelled.where("quality is not null")
+                        .select("statistics", F.col("quality").cast("double").alias("quality"))
                         .withColumn("aside", F.pmod(F.xxhash64("statistics"), F.lit(4)) == 0))
     if table.isEmpty():
         return QualityModel(np.zeros(STATISTICS), np.ones(STATISTICS))
@@ -143,20 +145,18 @@ def learn_quality(labelled: DataFrame, penalty: float = 1.0) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability of good quality, and ``predicted``, 1 from one half on.
+    """Replace ``statistics`` by ``score``, the probability of good quality, and ``predicted``, 1 from one half on.
 
-    Null and empty texts are scored like any other.  The text is not
-    returned; columns of the new names are replaced.
+    Null and empty texts are scored like any other.  Columns of the new names are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("text", "score", "predicted")]
+    kept = [c for c in docs.columns if c.lower() not in ("statistics", "score", "predicted")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in corpus.slices(batches):
-            values = np.array([statistics(text) for text in rows.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in kept), pa.array(model.score(values))], [*kept, "score"])
+                [*(rows.column(c) for c in kept), pa.array(model.score(_matrix(rows)))], [*kept, "score"])
 
-    scored = docs.select(*kept, "text").mapInArrow(
+    scored = docs.select(*kept, "statistics").mapInArrow(
         score, docs.select(*kept).schema.add("score", "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -166,7 +166,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
     ``held_out`` marks the fold that nothing is learned from.
     """
-    docs = corpus.documents(spark, folder).select("doc_id", "text", held_out_fold(3, 1).alias("held_out"))
+    docs = materialize(measured(corpus.documents(spark, folder).select(
+        "doc_id", "text", held_out_fold(3, 1).alias("held_out"))))
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     model = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
     return score_quality(docs, model)
