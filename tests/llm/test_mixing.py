@@ -25,7 +25,8 @@ def fill(sizes, weights, total, epochs):
 
 @pytest.mark.parametrize("sizes,total", [
     ({"a": 10, "b": 1000, "c": 50, None: 400}, 2190), ({"a": 5, "b": 5}, 7), ({"a": 5, "b": 5}, 99),
-    ({"a": 0, "b": 8, "c": 8}, 12), ({"a": 3}, 4)])
+    ({"a": 0, "b": 8, "c": 8}, 12), ({"a": 3}, 4), ({"a": 10, "d": 10}, 30),
+    ({"a": 10, "b": 20, "c": 30}, 90), ({"a": 10, "b": 20, "c": 30, "d": 10, None: 20}, 135), ({"a": 7, "d": 7}, 100)])
 def test_targets(spark, sizes, total):
     weights = {s: 1 + i % 3 for i, s in enumerate(sizes)}
     table = spark.createDataFrame([(s, n, weights[s]) for s, n in sizes.items()],

@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 def source_targets(sources: DataFrame, total: Column, max_epochs: float) -> DataFrame:
     """Add each source's ``target`` to its ``source_size`` and ``weight``.
 
-    In order of size per weight, a source is full if an even split of what is
+    In order of size per weight (equal ones by name), a source is full if an even split of what is
     left over the sources from it on would exceed its cap; the rest share by weight.  The table has
     one row per source, so one task orders it.
     """
@@ -32,10 +32,11 @@ def source_targets(sources: DataFrame, total: Column, max_epochs: float) -> Data
               .withColumn("spare", F.greatest(F.lit(0.0), F.col("total") - F.sum("cap").over(upto) + F.col("cap")))
               .withColumn("open_weight", F.sum("weight").over(everyone) - F.sum("weight").over(upto)
                           + F.col("weight"))
-              .withColumn("level", F.col("spare") / F.col("open_weight")))
+              .withColumn("level", F.col("spare") / F.col("open_weight"))
+              .withColumn("place", F.row_number().over(order)))
     # The level at which the first source stays below its cap holds for all after it.
     below = F.col("level") * F.col("weight") < F.col("cap")
-    final = F.min(F.when(below, F.struct(F.col("source_size") / F.col("weight"), "level"))).over(everyone)
+    final = F.min(F.when(below, F.struct("place", "level"))).over(everyone)
     return (filled.withColumn("final", final["level"])
             .withColumn("target", F.when(F.col("final").isNull(), F.col("cap"))
                         .otherwise(F.least("cap", F.col("final") * F.col("weight"))))
