@@ -9,9 +9,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tracelink.session import checkpoint_root
+from tracelink.session import checkpoint_root, materialize
 from tracelink.sources.tables import read_table
 
 
@@ -78,6 +79,43 @@ class Numbered(dict):
         return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
 
 
+class Growing:
+    """An array that grows at its end.  ``data`` has room to spare, so that growing copies little."""
+
+    def __init__(self, dtype: type, *width: int):
+        self.data, self.size = np.zeros((0, *width), dtype), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.data):
+            # Room that is not used yet takes no memory.
+            grown = np.empty((2 * end, *self.data.shape[1:]), self.data.dtype)
+            grown[:self.size] = self.data[:self.size]
+            self.data = grown
+        self.data[self.size:end] = values
+        self.size = end
+
+
+def most_frequent(counts: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """The most frequent of the counted words, ``limit`` of each key at most.
+
+    ``counts`` holds the keys, ``word`` and ``count``.  Words are not sorted: the lowest frequency that stays is found from the
+    number of words of each frequency, and executors leave out the rest.  Words of one frequency are told
+    apart in 4,096 groups by a hash, of which the last that would exceed the limit is left out whole.
+    """
+    counts = materialize(counts.withColumn("place", F.struct(-F.col("count"), F.pmod(F.xxhash64("word"), F.lit(4096)))))
+    upto = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = (counts.groupBy(*keys, "place").agg(F.count("*").alias("words")).withColumn("upto", F.sum("words").over(upto))
+            .where(F.col("upto") <= limit).groupBy(*keys).agg(F.max("place").alias("last")))
+    if keys:
+        # Written first, so that the planner knows its size.
+        found = counts.join(materialize(last), [*keys]).where(F.col("place") <= F.col("last"))
+    else:
+        end = last.first()["last"]
+        found = counts.where(F.col("place") <= F.struct(*map(F.lit, end or (None, None))))
+    return found.select(*keys, "word", "count")
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The runs of equal ``key`` in a partition sorted by it, several whole runs at a time.
 

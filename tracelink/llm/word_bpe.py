@@ -38,17 +38,17 @@ class Runs:
 
     def __init__(self):
         self.numbers = corpus.Numbered()
-        self.starts = self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.starts, self.sizes, self.ids = map(corpus.Growing, (np.int64, np.int64, np.uint32))
 
     def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, ids])
+        self.starts.extend(self.ids.size + np.cumsum(sizes) - sizes)
+        self.sizes.extend(sizes)
+        self.ids.extend(ids)
 
     def read(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each number has."""
-        return corpus.take_runs(self.ids, self.starts[numbers], self.sizes[numbers]), self.sizes[numbers]
+        sizes = self.sizes.data[numbers]
+        return corpus.take_runs(self.ids.data, self.starts.data[numbers], sizes), sizes
 
 
 class WordEncoder:
@@ -144,11 +144,10 @@ def shipped_encoder(tokenizer_name: str, lexicon_name: str | None) -> WordEncode
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The most frequent lower-case words of all documents."""
+    """The most frequent lower-case words of all documents, ``limit`` at most."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-    top = (words.where("word != ''").groupBy("word").count()
-           .orderBy(F.desc("count"), "word").limit(limit))
-    return [row.word for row in top.collect()]
+    top = corpus.most_frequent(words.where("word != ''").groupBy("word").count(), limit)
+    return [row.word for row in top.select("word").toLocalIterator()]
 
 
 def ship_lexicon(docs: DataFrame, tokenizer_path: str, words: int = 200_000) -> str:
