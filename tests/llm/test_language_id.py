@@ -43,6 +43,16 @@ def test_expected_counts_cover_every_letter(path):
     assert (used * sizes[:, None]).sum(0) == pytest.approx([2 * 4 + 2, 4 + 3 * 2])
 
 
+def test_no_count_makes_a_text_impossible(path):
+    # Made-up counts: one language has seen next to everything, the other has long words of letters unknown to the first.
+    model = language_id.PieceModel(path, ["common", "rare"])
+    runs = language_id.runs_of_letters("the") + language_id.runs_of_letters("ꙮ" * 500)
+    model.learn(runs, np.array([[1e11, 0], *([0, 1e11] for _ in runs[1:])]))
+    scores = model.score(["the", "ꙮ" * 500, "ꙮ the ꙮꙮ" * 100])
+    assert np.isfinite(scores).all()
+    assert scores[:2, :2].argmax(1).tolist() == [0, 1]
+
+
 def test_odd_documents(spark, path):
     # Made-up training lines in two languages.
     labelled = spark.createDataFrame(

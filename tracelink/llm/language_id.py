@@ -15,7 +15,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -24,8 +24,10 @@ from tracelink.llm import corpus
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
 UNDETERMINED = "und"
-# Longer words are read in runs of so many letters, so that probabilities stay above zero.
+# Longer words are read in runs of so many letters, so text without spaces takes no more steps than other text.
 LONGEST_RUN = 32
+# No piece is less likely in any language.  Even a run of unknown letters stays above the smallest number.
+LEAST_PROBABILITY = 1e-8
 # The automaton returns a piece's number and length as one integer.
 LONGEST_PIECE = 64
 NOT_LETTERS = r"[^\p{L}]+"
@@ -99,7 +101,7 @@ class PieceModel:
 
     def _forget(self) -> None:
         self.chunks, self.words = corpus.Numbered(), corpus.Numbered()
-        self.chunk_scores = self.word_scores = np.zeros((0, len(self.languages) + 1))
+        self.chunk_scores, self.word_scores = (corpus.Growing(float, len(self.languages) + 1) for _ in range(2))
 
     def lattice(self, words: list[str]) -> Lattice:
         return Lattice(words, self.pieces, self.unknown)
@@ -112,7 +114,7 @@ class PieceModel:
             for start in range(0, len(words), 20_000):
                 part = slice(start, start + 20_000)
                 used += self.lattice(words[part]).expected_counts(self.probabilities, counts[part])
-            self.probabilities = used / used.sum(0)
+            self.probabilities = np.maximum(used / used.sum(0), LEAST_PROBABILITY)
 
     def score(self, texts: list[str | None], remember: int = corpus.REMEMBERED) -> np.ndarray:
         """One row per text: its log probability in each language, then its number of words."""
@@ -124,15 +126,15 @@ class PieceModel:
             words = self.words.look_up([run for found in runs for run in found])
             self._learn_words(self.words.take_fresh())
             chunk = np.repeat(np.arange(len(fresh)), [*map(len, runs)])
-            scores = [np.bincount(chunk, values, len(fresh)) for values in self.word_scores[words].T]
-            self.chunk_scores = np.concatenate([self.chunk_scores, np.stack(scores, 1)])
-        return np.array([self.chunk_scores[numbers].sum(0) for numbers in own])
+            scores = [np.bincount(chunk, values, len(fresh)) for values in self.word_scores.data[words].T]
+            self.chunk_scores.extend(np.stack(scores, 1))
+        return np.array([self.chunk_scores.data[numbers].sum(0) for numbers in own])
 
     def _learn_words(self, words: list[str]) -> None:
         if words:
             lattice = self.lattice(words)
             scores = np.log(lattice.forward(self.probabilities)[lattice.word_ends])
-            self.word_scores = np.concatenate([self.word_scores, np.insert(scores, len(self.languages), 1, 1)])
+            self.word_scores.extend(np.insert(scores, len(self.languages), 1, 1))
 
 
 @functools.lru_cache(maxsize=1)
@@ -152,14 +154,13 @@ def runs_of_letters(text: str) -> list[str]:
 def learn_languages(labelled: DataFrame, vocabulary_path: str, words_each: int = 50_000) -> PieceModel:
     """Learn from ``text`` and ``lang``; rows without either are skipped.
 
-    Words are counted over all rows; a language learns from its ``words_each``
-    most frequent ones, so what reaches the submitting process is bounded.
+    Words are counted over all rows; a language learns from its most frequent
+    ones, ``words_each`` at most, so what reaches the submitting process is bounded.
     """
     words = (labelled.where("lang is not null")
              .select("lang", F.explode(F.split(F.lower("text"), NOT_LETTERS)).alias("word"))
              .where("word != ''").groupBy("lang", "word").count())
-    frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    rows = words.withColumn("rank", frequent).where(F.col("rank") <= words_each).collect()
+    rows = corpus.most_frequent(words, words_each, "lang").collect()
     languages = sorted({row["lang"] for row in rows})
     counts: dict[str, np.ndarray] = {}
     for row in rows:
