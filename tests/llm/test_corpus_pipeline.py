@@ -34,6 +34,24 @@ def test_documents_without_languages_are_kept(spark, small_dir):
     assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, small_dir).collect()] == [1]
 
 
+def test_columns_with_clashing_names(spark, small_dir):
+    # Columns that carry names the stages use themselves.
+    docs = spark.createDataFrame([(1, "The old house stands by the river.", "en", "a", 34, 7, "x", 1.5, 2, "y")],
+                                 "doc_id long, text string, lang string, source string, n_chars int, score int, "
+                                 "lang_pred string, positions double, repeats int, `own text` string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        assert stage(spark, docs, small_dir).collect() == docs.collect()
+    mixed = corpus_pipeline.mix_sources(spark, docs, small_dir)
+    assert set(mixed.collect()) == set(docs.collect()) and mixed.dtypes == docs.dtypes
+
+
+def test_numbered_lines_stay(spark, small_dir):
+    # Made-up invoices.
+    text = "\n".join(f"Invoice number {i:05} was paid in full." for i in range(200))
+    docs = spark.createDataFrame([(1, text, len(text))], "doc_id long, text string, n_chars int")
+    assert corpus_pipeline.drop_repeated_lines(spark, docs, small_dir).first().text == text
+
+
 def test_first_copy_of_every_line_stays(spark, small_dir):
     # Made-up documents: the second repeats mostly its own line, but holds the first copy of what the third repeats.
     shared, own, again = "A line about the harbour at night.", "What only this text tells us.", "Buy two and get one free today!"

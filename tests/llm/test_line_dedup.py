@@ -92,3 +92,14 @@ def test_against_all_pairs(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.repeated_lines(docs).count() == 0
+
+
+def test_removable_lines(spark):
+    # Made-up lines: numbered ones all stay, a chain of small changes keeps its ends, copies go.
+    numbered = [f"Invoice number {i:05} was paid in full." for i in range(200)]
+    chain = ["The ferry leaves at noon today.", "The ferry leaves at noon todaxx.", "The ferry leaves at noon toxxxx."]
+    texts = {1: "\n".join(numbered), 2: "\n".join([*chain, "short", "short"]), 3: "\n".join([chain[0], numbered[7], chain[2]]),
+             4: None, 5: ""}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {r.doc_id: sorted(r.positions) for r in line_dedup.removable_lines(docs).collect()}
+    assert found == {2: [1], 3: [0, 1, 2]}

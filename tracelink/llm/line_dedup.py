@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tracelink.llm import corpus
 from tracelink.operators.components import component_labels
+from tracelink.operators.skew import hot_keys, skew_join
 from tracelink.session import materialize, release
 
 EDITS = 2
@@ -119,13 +120,22 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.where("line != ''")
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs ``a``, ``b`` of hashes of different lines within ``edits`` edits of each other."""
+def similar_lines(lines: DataFrame, edits: int = EDITS, same: Column | None = None) -> DataFrame:
+    """Pairs ``a``, ``b`` of hashes of different lines within ``edits`` edits of each other.
+
+    With ``same``, an expression over ``line``, only lines are paired for which it has the same value.
+    """
     distinct = lines.select("line").distinct().withColumn("length", F.char_length("line"))
+    if same is not None:
+        distinct = distinct.withColumn("same", F.xxhash64(same))
+
+    def apart(keys: Column) -> Column:
+        return keys if same is None else F.transform(keys, lambda key: key.bitwiseXOR(F.col("same")))
+
     # Written once, as both sides of the join read it.
     keyed = materialize(distinct.select(
         F.xxhash64("line").alias("id"), letter_counts(F.col("line")).alias("letters"),
-        index_keys(edits).alias("index"), probe_keys(edits).alias("probes")))
+        apart(index_keys(edits)).alias("index"), apart(probe_keys(edits)).alias("probes")))
     index = keyed.select(F.explode("index").alias("key"), F.col("id").alias("a"), F.col("letters").alias("letters_a"))
     probes = keyed.select(F.explode("probes").alias("key"), F.col("id").alias("b"), F.col("letters").alias("letters_b"))
     changed = letter_edits(F.col("letters_a"), F.col("letters_b"))
@@ -178,6 +188,36 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         F.coalesce("classes", F.array().cast(repeats.schema["classes"].dataType)).alias("classes"))
 
 
+def removable_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``doc_id`` and ``positions`` of the lines that can go without loss: the corpus keeps their like.
+
+    A line goes if an earlier line, by ``doc_id`` and position, has the same text and stays, or if one that stays is within
+    ``edits`` edits and has the same digits.  So lines that only numbers tell apart all stay, and so do the ends of a
+    chain of small changes.  Lines under ``LEAST_CHARS`` stay, as headings, answers and brackets
+    belong to the text around them.  Documents that keep all lines have no row.
+    """
+    lines = lines_of(docs).where(F.char_length("line") >= LEAST_CHARS)
+    links = similar_lines(lines, edits, same=F.regexp_replace("line", "[^0-9]", ""))
+    places = materialize(lines.select(F.struct("doc_id", "position").alias("place"), F.xxhash64("line").alias("id")))
+    texts = materialize(places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("copies")))
+
+    # A text whose like all come later stays; its like go.  Whatever is like none of those stays too.
+    def first_of(id_name: str, first: str) -> DataFrame:
+        return texts.select(F.col("id").alias(id_name), F.col("first").alias(first))
+
+    known = links.join(first_of("a", "first_a"), "a").join(first_of("b", "first_b"), "b")
+    ordered = materialize(known.select(
+        F.when(F.col("first_a") < F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("earlier"),
+        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("later")))
+    gone = (ordered.join(ordered.select(F.col("later").alias("earlier")), "earlier", "left_anti")
+            .select(F.col("later").alias("gone")).distinct())
+    marked = texts.join(gone, F.col("id") == F.col("gone"), "left").where("copies > 1 or gone is not null").select(
+        F.col("id").alias("marked"), "first", F.col("gone").isNotNull().alias("all"))
+    removed = skew_join(places, marked, "id", "marked", "inner", hot_keys(places, "id")).where(
+        F.col("all") | (F.col("place") > F.col("first")))
+    return removed.groupBy("place.doc_id").agg(F.collect_list("place.position").alias("positions"))
+
+
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated lines of the whole corpus."""
     return repeated_lines(corpus.documents(spark, folder))
