@@ -22,25 +22,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language_id.learn_languages(docs, vocabulary)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model, vocabulary)
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)).select(docs.columns)
+    # Other columns wait under names that the prediction does not use.
+    names = {c: c if c == "text" else f"own {c}" for c in docs.columns}
+    found = language_id.identify(docs.withColumnsRenamed(names), model, vocabulary)
+    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)).select(
+        *(F.col(f"`{name}`").alias(c) for c, name in names.items()))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and documents of which no text is left.
+    """Remove lines whose like stands earlier in the corpus, and documents of which no text is left.
 
-    The first copy of every line stays, however much its document repeats otherwise.  So do short
-    lines, as headings, answers and brackets belong to the text around them.
+    The first copy of every line stays, however much its document repeats otherwise, and so do short lines and
+    lines that differ in their digits.  Documents without text or without such lines are returned as they are.
     """
-    repeats = line_dedup.repeated_lines(docs).where(F.size("repeats") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: (
-        F.char_length(line) < line_dedup.LEAST_CHARS) | ~F.array_contains("_repeats", i)), "\n")
-    cleaned = docs.join(repeats, F.col("doc_id") == F.col("_id"), "left").withColumn(
-        "_rest", F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(rest))
-    kept = cleaned.where(F.col("_repeats").isNull() | F.col("_rest").rlike(r"\S"))
-    changed = {"text": F.col("_rest"), "n_chars": F.char_length("_rest")}
-    return kept.select(*(changed[c].cast(kind).alias(c) if c in changed else F.col(c) for c, kind in docs.dtypes))
+    removed = line_dedup.removable_lines(docs).alias("removed")
+    joined = docs.alias("docs").join(removed, F.col("docs.doc_id") == F.col("removed.doc_id"), "left")
+    untouched, text = F.col("removed.positions").isNull(), F.col("docs.text")
+    rest = F.when(untouched, text).otherwise(F.array_join(F.filter(
+        F.split(text, "\n"), lambda line, i: ~F.array_contains("removed.positions", i)), "\n"))
+    changed = {"text": rest, "n_chars": F.char_length(rest)}
+    return joined.where(untouched | rest.rlike(r"\S")).select(*(
+        (changed[c] if c in changed else F.col(f"docs.`{c}`")).cast(kind).alias(c) for c, kind in docs.dtypes))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,15 +55,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents so that small sources weigh more, to one and a half times the corpus.
 
     A source's weight is its number of words to the power 0.8; none is seen more than twice.
+    Documents without words are left out.
     """
     sizes = materialize(mixing.document_sizes(docs))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "weight", F.pow(F.greatest("source_size", F.lit(1)), F.lit(0.8)))
     total = 1.5 * F.sum("source_size").over(Window.partitionBy())
     repeats = mixing.mix_repeats(sizes, mixing.source_targets(sources, total, max_epochs=2))
-    times = repeats.where("repeats > 0").select(F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    return (docs.join(times, F.col("doc_id") == F.col("_id"))
-            .withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(docs.columns))
+    times = repeats.where("repeats > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("time"))
+    return docs.alias("docs").join(times.alias("times"), F.col("docs.doc_id") == F.col("times.doc_id")).select("docs.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
