@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelink.operators import quarantine, registry, spelling, transmission
+from tracelink.operators import quarantine, registry, risk, spelling, transmission
 from tracelink.plans.catalog import Catalog
 
 
@@ -27,6 +27,12 @@ def hidden_spreaders(spark: SparkSession, base_dir: str, days: int = 14) -> Data
     return transmission.hidden_spreaders(trees, cat.registry(), cat.people(), cat.edges(), days, hot=cat.hot_ends())
 
 
+def infection_risk(spark: SparkSession, base_dir: str, reset: float = 0.15) -> DataFrame:
+    """How strongly the contact graph ties each person to the active cases, for testing the right people."""
+    cat = Catalog(spark, base_dir)
+    return risk.infection_risk(cat.registry(), cat.people(), cat.links(), reset)
+
+
 def missed_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direct contacts that tracing misses because identity numbers are spelled differently."""
     cat = Catalog(spark, base_dir)
