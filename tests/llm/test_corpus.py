@@ -21,3 +21,17 @@ def test_growing():
     for part in parts:
         rows.extend(part)
     assert rows.data[:rows.size].tolist() == np.concatenate(parts).tolist()
+
+
+def test_worker_keeps_one_thing():
+    made = []
+
+    @corpus.kept_by_worker
+    def first(name):
+        made.append(name)
+        return [name]
+
+    second = corpus.kept_by_worker(lambda name: [name])
+    assert first("a") is first("a") and made == ["a"]
+    assert second("a") == ["a"] and first("a") == ["a"]
+    assert made == ["a", "a"]

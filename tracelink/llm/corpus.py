@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_kept: dict = {}
+
+
+def kept_by_worker(make: Callable) -> Callable:
+    """Keep what ``make`` returns from task to task, until the worker process needs something else.
+
+    A worker serves one stage after another; what earlier ones remembered would only fill its memory.
+    """
+    @functools.wraps(make)
+    def get(*args):
+        key = make, args
+        if key not in _kept:
+            _kept.clear()
+            _kept[key] = make(*args)
+        return _kept[key]
+
+    return get
+
+
 # Distinct strings that a worker process remembers, tens of bytes each, before it starts anew.
 REMEMBERED = 500_000
 

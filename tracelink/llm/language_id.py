@@ -7,7 +7,6 @@ pieces, which the forward algorithm gives; a text's is the product over its word
 
 from __future__ import annotations
 
-import functools
 import io
 from collections.abc import Iterator
 from itertools import chain
@@ -137,7 +136,7 @@ class PieceModel:
             self.word_scores.extend(np.insert(scores, len(self.languages), 1, 1))
 
 
-@functools.lru_cache(maxsize=1)
+@corpus.kept_by_worker
 def shipped_model(vocabulary_name: str, languages: tuple[str, ...], model_name: str) -> PieceModel:
     """The model of this worker process, kept from task to task."""
     return PieceModel(corpus.shipped(vocabulary_name), [*languages], np.load(corpus.shipped(model_name)))

@@ -59,7 +59,7 @@ class Shingles:
         return np.unique(mixed)
 
 
-@functools.lru_cache(maxsize=1)
+@corpus.kept_by_worker
 def remembered_shingles(words: int) -> Shingles:
     """The word hashes of this worker process, kept from task to task."""
     return Shingles(words)

@@ -136,7 +136,7 @@ class WordEncoder:
         return " ".join(self.tokens[ids].tolist())
 
 
-@functools.lru_cache(maxsize=1)
+@corpus.kept_by_worker
 def shipped_encoder(tokenizer_name: str, lexicon_name: str | None) -> WordEncoder:
     """The encoder of this worker process, kept from task to task."""
     return WordEncoder(corpus.shipped(tokenizer_name),
