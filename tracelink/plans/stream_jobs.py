@@ -11,7 +11,9 @@ long-running deployments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,15 +21,18 @@ from tracelink import schema as S
 from tracelink.functions import codec
 from tracelink.operators import messages, tracing
 from tracelink.operators import registry as reg
+from tracelink.operators.erasure import mark_people
 from tracelink.operators.graph import links_into
 from tracelink.plans.catalog import Catalog
 from tracelink.plans.registry_jobs import DEFAULT_SINCE
 from tracelink.sources import topic as topic_io
-from tracelink.sources.tables import read_registry, stream_table, table_path
+from tracelink.sources.tables import TABLE_SCHEMAS, read_registry, read_table, stream_table, table_path
 from tracelink.streaming import jobs, registration
 from tracelink.streaming.sinks import read_batches
 from tracelink.session import materialize, new_run_dir, release
 
+log = logging.getLogger("tracelink.jobs")
+
 CONTACT_SCHEMA = T.StructType([
     T.StructField("caseId", T.StringType()), T.StructField("nric", T.StringType()),
     T.StructField("contactId", T.StringType()), T.StructField("distance", T.IntegerType())])
@@ -47,6 +52,9 @@ ALERT_SCHEMA = T.StructType([
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType())])
+ERASURE_SCHEMA = T.StructType([
+    T.StructField("tableName", T.StringType()), T.StructField("rowsBefore", T.LongType()),
+    T.StructField("rowsRemoved", T.LongType()), T.StructField("rowsChanged", T.LongType())])
 SUBSCRIBED_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
@@ -244,6 +252,28 @@ def restore_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     return Catalog(spark, run).registry()
 
 
+def erase_people(spark: SparkSession, base_dir: str, persons: list[str | None]) -> DataFrame:
+    """Carry out erasure requests: write the catalog anew without the given people, and report what went.
+
+    The new catalog's folder is logged.  It takes the place of the old one, whose files the caller
+    deletes.  A registry feed that continues on it sends no case again, since it remembers their ids.
+    The report and the log hold counts only.
+    """
+    run = new_run_dir(spark, "erase_people")
+    report = []
+    for name in TABLE_SCHEMAS:
+        table = read_table(spark, base_dir, name)
+        marked = mark_people(table, persons, arrays="body" if name == "case_posts" else None)
+        seen = Observation()
+        counts = [F.count(F.lit(1)).alias("rowsBefore"), F.count_if("_removed").alias("rowsRemoved"),
+                  F.count_if("_changed").alias("rowsChanged")]
+        (marked.observe(seen, *counts).where(~F.col("_removed")).select(*table.columns)
+         .write.parquet(table_path(run, name)))
+        report.append((name, *(seen.get[c] for c in ERASURE_SCHEMA.fieldNames()[1:])))
+    log.info("Catalog without the erased people: %s", run)
+    return spark.createDataFrame(report, ERASURE_SCHEMA)
+
+
 def isolation_breach_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream contact reports and raise an alert for each person met by someone who should be isolated."""
     run = new_run_dir(spark, "isolation_breach_alerts")
