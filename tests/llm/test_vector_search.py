@@ -28,6 +28,32 @@ def test_against_all_pairs(spark, count, segment_rows, query_rows):
     assert sorted(map(tuple, got.collect())) == brute_force(vectors, [i for i in vectors if i % 5 == 0], 7)
 
 
+def counted_search(table, k, segment_rows, monkeypatch):
+    """The search result, and how many pairs of a query and another segment were searched."""
+    pairs = []
+    reach = vector_search.reached_segments
+    monkeypatch.setattr(vector_search, "reached_segments", lambda *a: pairs.append(reach(*a)) or pairs[-1])
+    got = vector_search.top_k(table, F.col("vec_id") % 5 == 0, k, segment_rows)
+    return sorted(map(tuple, got.collect())), pairs[0].count()
+
+
+def test_clustered_vectors_skip_most_segments(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    vectors = {i: (rng.integers(-3, 4, 16) + 60 * (np.arange(16) == i % 16)).tolist() for i in range(640)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, impacts array<long>")
+    got, pairs = counted_search(table, 7, 40, monkeypatch)
+    assert got == brute_force(vectors, [i for i in vectors if i % 5 == 0], 7)
+    assert pairs < 128 * 15 / 4
+
+
+def test_equal_vectors_search_few_segments(spark, monkeypatch):
+    vectors = {i: [3, -2] for i in range(600)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, impacts array<long>")
+    got, pairs = counted_search(table, 7, 40, monkeypatch)
+    assert got == brute_force(vectors, [i for i in vectors if i % 5 == 0], 7)
+    assert pairs <= 120
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, None, 1), (20, [1.0, None], 1), (40, [nan, 1.0], 1), (60, [-inf, 1.0], 1), (80, [1.0, 2.0], 1),

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelink.session import materialize
@@ -35,16 +35,16 @@ def quantise(vectors: DataFrame, scale: int = 64) -> DataFrame:
 def lay_out(vectors: DataFrame, segment_rows: int) -> DataFrame:
     """Cut the vectors into segments of about ``segment_rows``, similar ones together.
 
-    The order is that of the strongest dimensions, then ``vec_id``, so
-    any number of equal vectors spreads over segments.
+    The order is that of the strongest dimensions, then of the vectors, then ``vec_id``, so
+    any number of equal vectors spreads over segments that hold little else.
     """
     terms = F.transform("impacts", lambda x, i: F.struct(
         (-F.abs(x)).alias("order"), F.when(x > 0, i).otherwise(-i - 1).alias("term")))
     place = F.transform(F.slice(F.array_sort(terms), 1, 4), lambda s: s["term"])
     ordered = vectors.withColumn("place", place)
     segments = max(1, -(-vectors.count() // segment_rows))
-    return materialize(ordered.repartitionByRange(segments, "place", "vec_id")
-                       .sortWithinPartitions("place", "vec_id")
+    return materialize(ordered.repartitionByRange(segments, "place", "impacts", "vec_id")
+                       .sortWithinPartitions("place", "impacts", "vec_id")
                        .select(F.spark_partition_id().alias("segment"), "vec_id", "impacts"))
 
 
@@ -55,6 +55,21 @@ def _matrix(impacts: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _matrices(*columns: pd.Series) -> list[np.ndarray]:
+    """Queries and what they are compared with as matrices of one width."""
+    width = max(1, *(c.map(len).max() for c in columns))
+    asked, *stored = (_matrix(c, width) for c in columns)
+    largest = float(np.abs(asked).max()) * max(float(np.abs(m).max()) for m in stored) * width
+    if largest < 2**53:  # then floating point is exact, and much faster
+        return [m.astype(np.float64) for m in (asked, *stored)]
+    return [asked, *stored]
+
+
+def _bounds(asked: np.ndarray, up: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """The most that each query can score with vectors between ``down`` and ``up``."""
+    return np.maximum(asked, 0) @ up.T + np.minimum(asked, 0) @ down.T
+
+
 def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's k best entries: high scores first, then small ids."""
     order = np.lexsort((ids, -scores, query))
@@ -63,20 +78,18 @@ def _best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.
 
 
 def search_segment(queries: pd.DataFrame, vectors: pd.DataFrame, k: int, block_rows: int = 128) -> pd.DataFrame:
-    """The k best vectors of one segment for each query, if they reach the query's ``floor``."""
+    """The k best vectors of one segment for each query.
+
+    Only vectors that beat the query's ``floor`` count, or reach it with an id below ``last``.
+    """
     if queries.empty or vectors.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
-    width = max(queries["terms"].map(len).max(), vectors["impacts"].map(len).max(), 1)
-    asked, stored = _matrix(queries["terms"], width), _matrix(vectors["impacts"], width)
-    largest = float(np.abs(asked).max()) * float(np.abs(stored).max()) * width
-    if largest < 2**53:  # then floating point is exact, and much faster
-        asked, stored = asked.astype(np.float64), stored.astype(np.float64)
+    asked, stored = _matrices(queries["terms"], vectors["impacts"])
     own, ids = queries["query_id"].to_numpy(), vectors["vec_id"].to_numpy()
     starts = np.arange(0, len(stored), block_rows)
-    up, down = np.maximum.reduceat(stored, starts), np.minimum.reduceat(stored, starts)
-    bounds = np.maximum(asked, 0) @ up.T + np.minimum(asked, 0) @ down.T
+    bounds = _bounds(asked, np.maximum.reduceat(stored, starts), np.minimum.reduceat(stored, starts))
     order = np.argsort(-bounds, axis=1, kind="stable")
-    floor = queries["floor"].to_numpy(np.int64, copy=True)
+    floor, last = (queries[c].to_numpy(np.int64, copy=True) for c in ("floor", "last"))
     query, found, scores = (np.zeros(0, np.int64) for _ in range(3))
     for turn in range(len(starts)):
         block = order[:, turn]
@@ -88,15 +101,16 @@ def search_segment(queries: pd.DataFrame, vectors: pd.DataFrame, k: int, block_r
             asking = open_queries[block[open_queries] == number]
             inside = slice(starts[number], starts[number] + block_rows)
             score = (asked[asking] @ stored[inside].T).astype(np.int64)
-            hit = (score >= floor[asking, None]) & (own[asking, None] != ids[inside])
-            row, column = np.nonzero(hit)
+            least = floor[asking, None]
+            hit = (score > least) | (score == least) & (ids[inside] < last[asking, None])
+            row, column = np.nonzero(hit & (own[asking, None] != ids[inside]))
             parts.append((asking[row], ids[inside][column], score[row, column]))
         query, found, scores = (np.concatenate(x) for x in zip(*parts))
         kept = _best(query, found, scores, k)
         query, found, scores = query[kept], found[kept], scores[kept]
         full = np.flatnonzero(np.diff(query, append=-1))  # each query's last entry
         full = full[np.bincount(query, minlength=len(asked))[query[full]] == k]
-        floor[query[full]] = np.maximum(floor[query[full]], scores[full])
+        floor[query[full]], last[query[full]] = scores[full], found[full]
     return pd.DataFrame({"query_id": own[query], "vec_id": found, "score": scores})
 
 
@@ -105,36 +119,91 @@ def _search(queries: DataFrame, segments: DataFrame, k: int) -> DataFrame:
     def search(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         return search_segment(asked, stored, k)
 
-    return queries.groupBy("segment", "part").cogroup(segments.groupBy("segment", "part")).applyInPandas(
+    asked = queries.select("segment", "part", "query_id", "terms", "floor", "last")
+    return asked.groupBy("segment", "part").cogroup(segments.groupBy("segment", "part")).applyInPandas(
         search, RESULT)
 
 
+def outline(segments: DataFrame, k: int) -> DataFrame:
+    """The largest and smallest impact of every dimension, and the smallest ``vec_id``, of each segment.
+
+    Of segments that are full of one and the same vector, only the first can hold any of the k best.
+    """
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        merged = []
+        for segment, part in rows.groupby("segment"):
+            width = part["up"].map(len).max()
+            merged.append((segment, _matrix(part["up"], width).max(0), _matrix(part["down"], width).min(0),
+                           part["first"].min(), part["size"].sum()))
+        return pd.DataFrame(merged, columns=["segment", "up", "down", "first", "size"])
+
+    schema = "segment int, up array<long>, down array<long>, first long, size long"
+    single = segments.select("segment", F.col("impacts").alias("up"), F.col("impacts").alias("down"),
+                             F.col("vec_id").alias("first"), F.lit(1).alias("size"))
+    merged = single.mapInPandas(lambda batches: map(merge, batches), schema).groupBy("segment").applyInPandas(merge, schema)
+    alike = (F.col("up") == F.col("down")) & (F.col("size") > k)
+    earlier = F.row_number().over(Window.partitionBy("up", "down", "alike").orderBy("first"))
+    return (merged.withColumn("alike", alike).withColumn("earlier", earlier)
+            .where("not alike or earlier = 1").select("segment", "up", "down", "first"))
+
+
+def reached_segments(queries: DataFrame, outlines: DataFrame, parts: int, group: int = 4096) -> DataFrame:
+    """``query_id`` and ``segment`` wherever a segment other than the query's own can improve its result.
+
+    The outlines are compared in groups, each with one part of the queries at a time.
+    """
+    def reach(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "segment": []}, dtype=np.int64)]
+        for start in range(0, len(asked) if len(stored) else 0, 1024):
+            some = asked.iloc[start:start + 1024]
+            bounds = _bounds(*_matrices(some["terms"], stored["up"], stored["down"]))
+            floor, last, home = (some[c].to_numpy()[:, None] for c in ("floor", "last", "home"))
+            better = (bounds > floor) | (bounds == floor) & (stored["first"].to_numpy() < last)
+            row, column = np.nonzero(better & (stored["segment"].to_numpy() != home))
+            found.append(pd.DataFrame({"query_id": some["query_id"].to_numpy()[row],
+                                       "segment": stored["segment"].to_numpy()[column]}))
+        return pd.concat(found)
+
+    stored = outlines.select("*", F.floor(F.col("segment") / group).alias("group"),
+                             F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    groups = outlines.agg(F.max("segment")).first()[0] or 0
+    asked = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups // group)).cast("array<long>")).alias("group"),
+                           F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"))
+    return asked.groupBy("group", "part").cogroup(stored.groupBy("group", "part")).applyInPandas(
+        reach, "query_id long, segment int")
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int, segment_rows: int = 8192,
           query_rows: int = 2048) -> DataFrame:
     """The k best vectors for every row that ``is_query`` picks: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    A query never finds its own ``vec_id``.  Equal scores go to the smaller ``vec_id``.  With fewer
+    ``vec_id`` is unique.  A query never finds its own.  Equal scores go to the smaller ``vec_id``.  With fewer
     than k candidates all are returned.  Vectors of different lengths compare as if
-    padded with zeros.  First every query searches the segment it stands in, whose k-th
-    score is a floor for the search of all others.
+    padded with zeros.  First every query searches the segment it stands in.  Its k-th result there is the
+    floor for all others: a query is sent only to segments whose outline can beat it.
     """
     segments = lay_out(vectors, segment_rows)
+    lowest, highest = F.lit(-2**63), F.lit(2**63 - 1)
     queries = segments.where(is_query).select(
         F.col("vec_id").alias("query_id"), F.col("impacts").alias("terms"), F.col("segment").alias("home"))
-    lowest = F.lit(-2**63)
-    near = materialize(_search(queries.select("query_id", "terms", F.col("home").alias("segment"),
-                                              F.lit(0).alias("part"), lowest.alias("floor")),
-                               segments.withColumn("part", F.lit(0)), k))
-    floors = near.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("hits"))
-    parts = max(1, -(-queries.count() // query_rows))
-    others = F.filter(F.sequence(F.lit(0), F.lit(segments.agg(F.max("segment")).first()[0] or 0)),
-                      lambda s: s != F.col("home"))
-    asked = (queries.join(floors, "query_id", "left")
-             .select("query_id", "terms", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"),
-                     F.when(F.col("hits") == k, F.col("least")).otherwise(lowest).alias("floor"),
-                     F.explode(others).alias("segment")))
-    stored = segments.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    found = near.unionByName(_search(asked, stored, k))
+    near = materialize(_search(
+        queries.select("*", F.col("home").alias("segment"), F.lit(0).alias("part"), lowest.alias("floor"),
+                       highest.alias("last")),
+        segments.withColumn("part", F.lit(0)), k))
+    worst = near.groupBy("query_id").agg(
+        F.max(F.struct((-F.col("score")).alias("order"), "vec_id")).alias("worst"), F.count("*").alias("hits"))
+    full = F.col("hits") == k
+    asked = queries.join(worst, "query_id", "left").select(
+        "query_id", "terms", "home", F.when(full, -F.col("worst.order")).otherwise(lowest).alias("floor"),
+        F.when(full, F.col("worst.vec_id")).otherwise(highest).alias("last"))
+    outlines = materialize(outline(segments, k))
+    reached = materialize(reached_segments(asked, outlines, max(1, -(-queries.count() // (16 * query_rows)))))
+    loads = reached.groupBy("segment").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("parts"))
+    sent = (asked.join(reached, "query_id").join(loads, "segment")
+            .withColumn("part", F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int")))
+    stored = segments.join(loads, "segment").select(
+        "segment", "vec_id", "impacts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    found = near.unionByName(_search(sent, stored, k))
     best = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id")))
     return (found.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))
             .select("query_id", F.posexplode("best").alias("position", "hit"))
