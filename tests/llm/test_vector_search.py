@@ -34,7 +34,7 @@ def counted_search(table, k, segment_rows, monkeypatch):
     reach = vector_search.reached_segments
     monkeypatch.setattr(vector_search, "reached_segments", lambda *a: pairs.append(reach(*a)) or pairs[-1])
     got = vector_search.top_k(table, F.col("vec_id") % 5 == 0, k, segment_rows)
-    return sorted(map(tuple, got.collect())), pairs[0].count()
+    return sorted(map(tuple, got.collect())), sum(p.count() for p in pairs)
 
 
 def test_clustered_vectors_skip_most_segments(spark, monkeypatch):

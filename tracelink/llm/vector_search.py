@@ -147,10 +147,11 @@ def outline(segments: DataFrame, k: int) -> DataFrame:
             .where("not alike or earlier = 1").select("segment", "up", "down", "first"))
 
 
-def reached_segments(queries: DataFrame, outlines: DataFrame, parts: int, group: int = 4096) -> DataFrame:
-    """``query_id`` and ``segment`` wherever a segment other than the query's own can improve its result.
+def reached_segments(queries: DataFrame, outlines: DataFrame, away: range, count: int, parts: int,
+                     group: int = 4096) -> DataFrame:
+    """``query_id`` and ``segment`` wherever a segment can improve the query's result.
 
-    The outlines are compared in groups, each with one part of the queries at a time.
+    Only segments that stand ``away`` from the query's own are asked, in a circle of ``count``.  The outlines are compared in groups, each with one part of the queries at a time.
     """
     def reach(asked: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "segment": []}, dtype=np.int64)]
@@ -159,15 +160,15 @@ def reached_segments(queries: DataFrame, outlines: DataFrame, parts: int, group:
             bounds = _bounds(*_matrices(some["terms"], stored["up"], stored["down"]))
             floor, last, home = (some[c].to_numpy()[:, None] for c in ("floor", "last", "home"))
             better = (bounds > floor) | (bounds == floor) & (stored["first"].to_numpy() < last)
-            row, column = np.nonzero(better & (stored["segment"].to_numpy() != home))
+            steps = (stored["segment"].to_numpy() - home) % count
+            row, column = np.nonzero(better & (steps >= away.start) & (steps < away.stop))
             found.append(pd.DataFrame({"query_id": some["query_id"].to_numpy()[row],
                                        "segment": stored["segment"].to_numpy()[column]}))
         return pd.concat(found)
 
     stored = outlines.select("*", F.floor(F.col("segment") / group).alias("group"),
                              F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    groups = outlines.agg(F.max("segment")).first()[0] or 0
-    asked = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups // group)).cast("array<long>")).alias("group"),
+    asked = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit((count - 1) // group)).cast("array<long>")).alias("group"),
                            F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"))
     return asked.groupBy("group", "part").cogroup(stored.groupBy("group", "part")).applyInPandas(
         reach, "query_id long, segment int")
@@ -179,31 +180,42 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, segment_rows: int = 8192
 
     ``vec_id`` is unique.  A query never finds its own.  Equal scores go to the smaller ``vec_id``.  With fewer
     than k candidates all are returned.  Vectors of different lengths compare as if
-    padded with zeros.  First every query searches the segment it stands in.  Its k-th result there is the
-    floor for all others: a query is sent only to segments whose outline can beat it.
+    padded with zeros.  First every query searches the segment it stands in, then those around it, eight times
+    as many in every round.  Its k-th result so far is a floor: a query is sent only to segments
+    whose outline can beat it.  So the hits of a round stay in proportion to the queries.
     """
     segments = lay_out(vectors, segment_rows)
     lowest, highest = F.lit(-2**63), F.lit(2**63 - 1)
     queries = segments.where(is_query).select(
         F.col("vec_id").alias("query_id"), F.col("impacts").alias("terms"), F.col("segment").alias("home"))
-    near = materialize(_search(
+    found = materialize(_search(
         queries.select("*", F.col("home").alias("segment"), F.lit(0).alias("part"), lowest.alias("floor"),
                        highest.alias("last")),
         segments.withColumn("part", F.lit(0)), k))
-    worst = near.groupBy("query_id").agg(
-        F.max(F.struct((-F.col("score")).alias("order"), "vec_id")).alias("worst"), F.count("*").alias("hits"))
-    full = F.col("hits") == k
-    asked = queries.join(worst, "query_id", "left").select(
-        "query_id", "terms", "home", F.when(full, -F.col("worst.order")).otherwise(lowest).alias("floor"),
-        F.when(full, F.col("worst.vec_id")).otherwise(highest).alias("last"))
     outlines = materialize(outline(segments, k))
-    reached = materialize(reached_segments(asked, outlines, max(1, -(-queries.count() // (16 * query_rows)))))
-    loads = reached.groupBy("segment").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("parts"))
-    sent = (asked.join(reached, "query_id").join(loads, "segment")
-            .withColumn("part", F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int")))
-    stored = segments.join(loads, "segment").select(
-        "segment", "vec_id", "impacts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    found = near.unionByName(_search(sent, stored, k))
+    count = (segments.agg(F.max("segment")).first()[0] or 0) + 1
+    parts = max(1, -(-queries.count() // (16 * query_rows)))
+    near = 1
+    while near < count:
+        worst = found.groupBy("query_id").agg(
+            F.max(F.struct((-F.col("score")).alias("order"), "vec_id")).alias("worst"), F.count("*").alias("hits"))
+        full = F.col("hits") == k
+        asked = queries.join(worst, "query_id", "left").select(
+            "query_id", "terms", "home", F.when(full, -F.col("worst.order")).otherwise(lowest).alias("floor"),
+            F.when(full, F.col("worst.vec_id")).otherwise(highest).alias("last"))
+        reached = materialize(reached_segments(asked, outlines, range(near, 8 * near), count, parts))
+        loads = reached.groupBy("segment").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("parts"))
+        sent = (asked.join(reached, "query_id").join(loads, "segment")
+                .withColumn("part", F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int")))
+        stored = segments.join(loads, "segment").select(
+            "segment", "vec_id", "impacts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        found = materialize(_ranked(found.unionByName(_search(sent, stored, k)), k).drop("rank"))
+        near *= 8
+    return _ranked(found, k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The k best hits of each query with their ranks."""
     best = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id")))
     return (found.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))
             .select("query_id", F.posexplode("best").alias("position", "hit"))
