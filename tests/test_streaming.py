@@ -131,12 +131,27 @@ def test_upsert_person_status_newest_wins(spark, tmp_path):
         '{"caseId":"c0","nric":"N1","active":false,"lastUpdatedDttm":"2021-07-01T00:00:00"}',
         '{"caseId":"c3","nric":"N2","lastUpdatedDttm":[2021,7,1,0,0]}'])
     upsert()
-    version = jobs.latest_version(spark, f"{out}/status")
-    got = {r.nric: (r.caseId, r.active) for r in
-           spark.read.parquet(f"{out}/status/batch={version}").collect()}
+    got = {r.nric: (r.caseId, r.active) for r in jobs.person_status(spark, f"{out}/status").collect()}
     assert got == {"N1": ("c1", True), "N2": ("c3", False)}
 
 
+def test_person_status_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FULL_EVERY", 3)
+    src, table = str(tmp_path / "topic"), str(tmp_path / "status")
+    days = [3, 1, 5, 5, 2, 4, 9, 8]
+    for batch, day in enumerate(days):
+        # Made-up cases: one person is in every batch, another only in this one.
+        write_messages(spark, src, f"b{batch}", 10 * batch, [
+            f'{{"caseId":"c{batch}","nric":"N","lastUpdatedDttm":"2021-07-0{day}T00:00:00"}}',
+            f'{{"caseId":"d{batch}","nric":"M{batch}"}}'])
+        run(jobs.upsert_person_status(subscribe(spark, src), table, str(tmp_path / "ckpt"), available_now=True))
+        newest = max(range(batch + 1), key=lambda b: (days[b], b))
+        got = sorted((r.nric, r.caseId) for r in jobs.person_status(spark, table).collect())
+        assert got == [*((f"M{b}", f"d{b}") for b in range(batch + 1)), ("N", f"c{newest}")]
+    sizes = [spark.read.parquet(f"{table}/batch={b}").count() for b in range(len(days))]
+    assert sizes == [2, 2, 2, 5, 2, 2, 8, 2]
+
+
 def test_messages_per_hour_counts_each_message_once(spark, tmp_path):
     src, out = str(tmp_path / "topic"), str(tmp_path / "out")
     write_messages(spark, src, "b1", 0, ['{"nric":"A"}', 'null'])

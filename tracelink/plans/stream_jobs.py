@@ -162,12 +162,12 @@ def upsert_person_status(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{run}/status"
     _finish(jobs.upsert_person_status(_messages(spark, base_dir), out, f"{run}/checkpoint",
                                       available_now=True))
-    newest = jobs.latest_version(spark, out)
     columns = jobs.STATUS_COLUMNS
-    if newest is None:
+    table = jobs.person_status(spark, out)
+    if table is None:
         schema = T.StructType([f for f in S.CASE_SCHEMA.fields if f.name in columns])
         return spark.createDataFrame([], schema).select(*columns)
-    return spark.read.parquet(f"{out}/batch={newest}").select(*columns)
+    return table.select(*columns)
 
 
 def register_cases(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -274,6 +274,8 @@ def isolation_breaches(contacts: DataFrame, cases: DataFrame, vertices: DataFram
 
 
 STATUS_COLUMNS = ["nric", "caseId", "active", "activeStatus", "deceased", "lastUpdatedDttm"]
+# The status table is merged into one folder again after this many micro-batches.
+FULL_EVERY = 64
 
 
 def _status_order() -> F.Column:
@@ -291,31 +293,37 @@ def newest_status(rows: DataFrame) -> DataFrame:
 def upsert_person_status(messages: DataFrame, table_dir: str, checkpoint: str,
                          trigger: str = TRACE_TRIGGER, available_now: bool = False
                          ) -> StreamingQuery:
-    """Merge accepted case messages into a status table keyed by nric.
+    """Merge accepted case messages into a status table keyed by nric; :func:`person_status` reads it.
 
-    Each micro-batch reduces to one row per person, merges with the last
-    committed version (newest case wins; a late, older message does not
-    replace a newer row) and commits version ``batch=<id>``.  The merge is
-    idempotent, so a replayed batch leaves the table unchanged.
+    Each micro-batch writes one row for every person it mentions, so its work grows with the new messages.
+    Every ``FULL_EVERY`` batches the whole table is merged into the batch's folder, which
+    keeps the updates that a reader has to merge few.  The newest case wins in every merge, so late and
+    replayed messages leave the table unchanged.
     """
     accepted = codec.decode_messages(messages, "ingest", keep=["offset"],
                                      columns=STATUS_COLUMNS[1:] + ["nric"])
     accepted = accepted.where(F.col("nric").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, table_dir, batch_id):
-            return
-        merged = newest_status(batch)
-        previous = latest_version(spark, table_dir, before=batch_id)
-        if previous is not None:
-            current = spark.read.parquet(batch_path(table_dir, previous))
-            merged = newest_status(current.unionByName(merged))
-        merged.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
+        rows = newest_status(batch)
+        if batch_id % FULL_EVERY == 0:
+            current = person_status(batch.sparkSession, table_dir, before=batch_id)
+            if current is not None:
+                rows = newest_status(current.unionByName(rows))
+        write_batch(rows, table_dir, batch_id)
 
     return _start(accepted, handle, checkpoint, trigger, available_now, "upsert_person_status")
 
 
+def person_status(spark, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The status table with one row per person: its last full version and the updates since; None if there is none."""
+    newest = latest_version(spark, table_dir, before)
+    if newest is None:
+        return None
+    batches = range(newest - newest % FULL_EVERY, newest + 1)
+    return newest_status(spark.read.parquet(*(batch_path(table_dir, b) for b in batches)))
+
+
 def latest_version(spark, table_dir: str, before: int | None = None) -> int | None:
     """Highest committed ``batch=<id>`` version of a versioned table."""
     if not path_exists(spark, table_dir):
@@ -323,14 +331,6 @@ def latest_version(spark, table_dir: str, before: int | None = None) -> int | No
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        version = int(name.split("=", 1)[1])
-        if before is not None and version >= before:
-            continue
-        if committed(spark, table_dir, version) and (best is None or version > best):
-            best = version
-    return best
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    versions = sorted((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), reverse=True)
+    return next((v for v in versions if (before is None or v < before) and committed(spark, table_dir, v)), None)
