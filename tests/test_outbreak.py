@@ -89,3 +89,11 @@ def test_nothing_is_missed_once_numbers_are_plain(spark, small_dir):
     tables = plain(cat.registry(), "nric"), plain(cat.people(), "id"), plain(cat.edges(), "src", "dst")
     assert spelling.missed_contacts(*tables).count() == 0
     assert spelling.missed_contacts(cat.registry(), cat.people(), cat.edges()).count() > 0
+
+
+def test_window_reach_writes_no_copy_of_the_contacts(spark, small_dir, monkeypatch):
+    def refuse(df):
+        raise AssertionError(df.columns)
+
+    monkeypatch.setattr(transmission, "materialize", refuse)
+    assert outbreak_jobs.contact_window_reach(spark, small_dir).count() > 0

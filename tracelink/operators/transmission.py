@@ -83,14 +83,6 @@ def transmission_trees(cases: DataFrame, vertices: DataFrame, edges: DataFrame,
                     F.coalesce("infected", F.lit(0)).cast("bigint").alias("infected")))
 
 
-def contact_times(vertices: DataFrame, edges: DataFrame, hot: dict) -> DataFrame:
-    """Distinct ``src``, ``dst`` and ``seenDttm`` of contacts between two different, known people."""
-    met = edges.select("src", "dst", "seenDttm").where("src != dst and seenDttm is not null").distinct()
-    for end in ("src", "dst"):
-        met = skew_join(met, vertices.select(F.col("id").alias("_id")).where("_id is not null"), end, "_id", "left_semi", hot)
-    return met
-
-
 def contact_window_reach(cases: DataFrame, vertices: DataFrame, edges: DataFrame, k: int = 2, days: int = 14,
                          hot: dict | None = None) -> DataFrame:
     """For each case, the people whom infection can have reached through at most ``k`` contacts before its diagnosis.
@@ -100,12 +92,15 @@ def contact_window_reach(cases: DataFrame, vertices: DataFrame, edges: DataFrame
     chain.  Cases without a person or diagnosis reach nobody.
 
     One search runs for all cases, hop by hop.  Of all ways to a person with so many hops only the earliest is kept, and
-    only if no way with fewer hops is as early; nothing else could lead further.
+    only if no way with fewer hops is as early; nothing else could lead further.  Only people who were found are looked up
+    among the known ones, not every end of a contact.
     """
     keys = hot_people(edges, ("src", "dst")) if hot is None else hot
-    met = materialize(contact_times(vertices, edges, keys))
+    met = edges.select("src", "dst", "seenDttm").where("src != dst and seenDttm is not null")
+    ids = vertices.select(F.col("id").alias("_id")).where("_id is not null")
     case = ["nric", "diagnosedDt"]
-    begun = cases.where("nric is not null and diagnosedDt is not null").select(*case).distinct()
+    begun = (cases.where("nric is not null and diagnosedDt is not null").select(*case).distinct()
+             .join(ids, F.col("nric") == F.col("_id"), "left_semi"))
     start = F.date_sub("diagnosedDt", days).cast("timestamp_ntz")
     frontier = begun.select(*case, F.col("nric").alias("person"), start.alias("since"))
     reached: list[DataFrame] = []
@@ -114,6 +109,7 @@ def contact_window_reach(cases: DataFrame, vertices: DataFrame, edges: DataFrame
             (F.col("seenDttm") >= F.col("since")) & (F.to_date("seenDttm") <= F.col("diagnosedDt"))
             & (F.col("src") != F.col("nric")))
         found = step.groupBy(*case, F.col("src").alias("person")).agg(F.min("seenDttm").alias("since"))
+        found = skew_join(found, ids, "person", "_id", "left_semi", keys)
         if reached:
             earlier = reduce(DataFrame.unionByName, reached).groupBy(*case, "person").agg(F.min("since").alias("_best"))
             found = found.join(earlier, [*case, "person"], "left").where("_best is null or since < _best").drop("_best")
