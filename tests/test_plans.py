@@ -40,3 +40,8 @@ def test_publication_delay_does_not_depend_on_session_zone(spark, small_dir):
         assert delays() == in_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_contact_rows_meet_the_cases_before_they_are_grouped(spark, small_dir):
+    plan = G.exposure_window_contacts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1

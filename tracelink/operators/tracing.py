@@ -185,33 +185,22 @@ def exposure_window_contacts(cases: DataFrame, vertices: DataFrame, edges: DataF
     ``lastSeen`` and ``totalMinutes`` (null when no duration was given).
     Links without such rows are absent.
 
-    Contact rows are first reduced to one row per link and day (partial
-    aggregation), so the join to cases carries at most one row per day.
+    Contact rows meet the cases first, in one shuffle; only those in a case's window go on.
     """
-    ids = vertices.select("id").where(F.col("id").isNotNull())
-    daily = (edges
-             .where(F.col("src").isNotNull() & F.col("dst").isNotNull()
-                    & (F.col("src") != F.col("dst")) & F.col("seenDttm").isNotNull())
-             .groupBy("src", "dst", F.to_date("seenDttm").alias("seenDate"))
-             .agg(F.count(F.lit(1)).alias("reports"),
-                  F.min("seenDttm").alias("firstSeen"),
-                  F.max("seenDttm").alias("lastSeen"),
-                  F.sum(F.col("durationMin").cast("bigint")).alias("minutes")))
-    keys = hot_people(edges) if hot is None else hot
-    known = (daily.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-             .withColumnRenamed("src", "contactId"))
-    known = skew_join(known, ids.select(F.col("id").alias("_dst_id")), "dst", "_dst_id",
-                      "left_semi", keys)
+    ids = vertices.select(F.col("id").alias("_id")).where(F.col("_id").isNotNull())
     diagnosed = (cases.select("caseId", "nric", "diagnosedDt")
-                 .where(F.col("nric").isNotNull() & F.col("diagnosedDt").isNotNull()))
-    joined = skew_join(known, diagnosed, "dst", "nric", "inner", keys).where(
-        (F.col("seenDate") >= F.date_sub("diagnosedDt", days))
-        & (F.col("seenDate") <= F.col("diagnosedDt")))
-    return (joined.groupBy("caseId", "nric", "contactId")
-            .agg(F.sum("reports").cast("bigint").alias("reports"),
-                 F.min("firstSeen").alias("firstSeen"),
-                 F.max("lastSeen").alias("lastSeen"),
-                 F.sum("minutes").cast("bigint").alias("totalMinutes")))
+                 .where(F.col("nric").isNotNull() & F.col("diagnosedDt").isNotNull())
+                 .join(ids, F.col("nric") == F.col("_id"), "left_semi"))
+    met = edges.select("src", "dst", "seenDttm", "durationMin").where((F.col("src") != F.col("dst")) & F.col("seenDttm").isNotNull())
+    keys = hot_people(edges) if hot is None else hot
+    near = (skew_join(met, diagnosed, "dst", "nric", "inner", keys)
+            .where(F.to_date("seenDttm").between(F.date_sub("diagnosedDt", days), F.col("diagnosedDt")))
+            .groupBy("caseId", "nric", F.col("src").alias("contactId"))
+            .agg(F.count(F.lit(1)).alias("reports"),
+                 F.min("seenDttm").alias("firstSeen"),
+                 F.max("seenDttm").alias("lastSeen"),
+                 F.sum(F.col("durationMin").cast("bigint")).alias("totalMinutes")))
+    return near.join(ids, F.col("contactId") == F.col("_id"), "left_semi")
 
 
 def secondary_cases(cases: DataFrame, links: DataFrame, hot_cases: list | None = None,
