@@ -45,3 +45,16 @@ def test_quantiles_are_values_of_the_data_within_rank_error(spark, small_dir):
         hi = n - 1 - counts[::-1].index(row.contacts)
         target = row.q * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_reach_makes_sketches_only_of_people_asked_for(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(paths, "materialize", lambda df: written.append(df) or df)
+    people = spark.createDataFrame([(p,) for p in "ABCDEF"], "id string")
+    links = spark.createDataFrame([("B", "A"), ("C", "B"), ("D", "C"), ("A", "C"), ("F", "E")], "src string, dst string")
+    targets = spark.createDataFrame([("A",), ("E",), ("F",)], "nric string")
+    found = paths.approx_reach_within_k_hops(targets, people, links, 2)
+    assert {r.nric: r.reach for r in found.collect()} == {"A": 2, "E": 1, "F": 0}
+    # Sketches are written once, and the second round reads only the two links into the targets, the first those before.
+    assert sum("sketch" in df.columns for df in written) == 1
+    assert [df.count() for df in written if "src" in df.columns] == [5, 2, 1]

@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelink.operators.graph import person_ids
 from tracelink.operators.link_store import LinkStore
 from tracelink.operators.skew import hot_keys, skew_join
-from tracelink.session import materialize, materialize_counted
+from tracelink.session import materialize, materialize_counted, release
 
 def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Distinct landmarks (column ``landmark``) that are people."""
@@ -117,28 +118,27 @@ def approx_reach_within_k_hops(targets: DataFrame, vertices: DataFrame, links: D
                                k: int = 3, lg_config_k: int = 12) -> DataFrame:
     """Estimated number of people with a path of at most k links to each target.
 
-    Every person carries a HyperLogLog sketch of the set of people that reach
-    it within h hops; one round merges the sketches of in-neighbours
-    (``hll_union_agg`` with partial aggregation, so a person with very many
-    in-links costs no skew).  Work per round is linear in links, whatever the
-    neighbourhood sizes.  The person itself is in its own set, so the
-    estimate minus one is the reach; small sets are counted exactly.
+    A HyperLogLog sketch stands for the set of people that reach someone within h hops, the person included, so the estimate
+    minus one is the reach; small sets are counted exactly.  One round merges the sketches of in-neighbours
+    (``hll_union_agg`` with partial aggregation, so a person with very many in-links costs no skew).  Before that, the links
+    are followed back from the targets: a round makes sketches only of people that a later round asks for.
     """
-    ids = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    sketches = materialize(ids.groupBy("id").agg(
-        F.hll_sketch_agg("id", lg_config_k).alias("sketch")))
     links = materialize(links.select("src", "dst"))
+    hot = hot_keys(links, "dst")
+    wanted = [materialize(landmark_frame(vertices, targets.select(F.col("nric").alias("landmark")))
+                          .select(F.col("landmark").alias("id")))]
+    into: list[DataFrame] = []
     for _ in range(k):
-        incoming = (links.join(sketches, links["src"] == sketches["id"])
-                    .groupBy(links["dst"].alias("id"))
-                    .agg(F.hll_union_agg("sketch", True).alias("incoming")))
-        merged = (sketches.join(incoming, "id", "left")
-                  .select("id", F.when(F.col("incoming").isNull(), F.col("sketch"))
-                          .otherwise(F.hll_union("sketch", "incoming", True)).alias("sketch")))
-        sketches = materialize(merged)
-    target_ids = (targets.select(F.col("nric").alias("id")).where(F.col("id").isNotNull())
-                  .distinct())
+        into.append(materialize(skew_join(links, wanted[-1], "dst", "id", "left_semi", hot)))
+        wanted.append(into[-1].select(F.col("src").alias("id")).distinct())
+    release(links)
+    alone = materialize(person_ids(vertices).groupBy("id").agg(F.hll_sketch_agg("id", lg_config_k).alias("sketch")))
+    sketches = alone
+    for people, near in zip(reversed(wanted[:-1]), reversed(into)):
+        passed = near.join(sketches, F.col("src") == F.col("id")).select(F.col("dst").alias("id"), "sketch")
+        sketches = (passed.unionByName(alone.join(people, "id", "left_semi"))
+                    .groupBy("id").agg(F.hll_union_agg("sketch", True).alias("sketch")))
     estimate = F.round(F.hll_sketch_estimate("sketch")) - F.lit(1)
-    return (sketches.join(target_ids, "id", "left_semi")
+    return (sketches.join(wanted[0], "id", "left_semi")
             .select(F.col("id").alias("nric"),
                     F.greatest(estimate, F.lit(0)).cast("double").alias("reach")))
