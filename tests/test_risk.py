@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tracelink.operators.risk import infection_risk
 from tracelink.plans.catalog import Catalog
+from tracelink.session import materialize_by, release
 
 
 def exact(people, sources, links, reset=0.15):
@@ -44,3 +46,12 @@ def test_catalog(spark, small_dir):
     sources = {r.nric for r in cat.registry().where("active").collect()} & {*people}
     found = infection_risk(cat.registry(), cat.people(), cat.links())
     check({r.id: r.risk for r in found.collect()}, exact(people, sources, cat.links().collect()))
+
+
+def test_bucketed_table_is_not_shuffled_again(spark):
+    table = materialize_by(spark.range(100).selectExpr("id as person", "id % 7 as v"), "person")
+    joined = table.join(spark.range(50), F.col("person") == F.col("id"))
+    assert joined.count() == 50
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("tracelink_")]
+    release(table)
