@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tracelink.operators.graph import person_ids
 from tracelink.operators.link_store import LinkStore
 from tracelink.operators.skew import hot_keys, skew_join
-from tracelink.session import materialize, materialize_counted, release
+from tracelink.session import finer_shuffles, materialize, materialize_counted, release
 
 def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Distinct landmarks (column ``landmark``) that are people."""
@@ -55,9 +55,10 @@ def hop_distances(links: DataFrame | LinkStore, landmarks: DataFrame, max_hops:
         step = joined.select(F.col("_from").alias("id"), "landmark").distinct()
         seen = reduce(DataFrame.unionByName,
                       [part.select("id", "landmark") for part in reached])
-        frontier, stats = materialize_counted(
-            step.join(seen, ["id", "landmark"], "left_anti").withColumn("distance", F.lit(hop)),
-            rows=F.count(F.lit(1)))
+        with finer_shuffles(frontier.sparkSession, size):
+            frontier, stats = materialize_counted(
+                step.join(seen, ["id", "landmark"], "left_anti").withColumn("distance", F.lit(hop)),
+                rows=F.count(F.lit(1)))
         size = stats["rows"]
         if size:
             reached.append(frontier)
