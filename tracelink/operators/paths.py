@@ -10,6 +10,7 @@ loss; the loop only asks Spark how many rows the frontier holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tracelink.operators.graph import person_ids
 from tracelink.operators.link_store import LinkStore
-from tracelink.operators.skew import hot_keys, skew_join
-from tracelink.session import finer_shuffles, materialize, materialize_counted, release
+from tracelink.operators.skew import every_place, hot_keys, place_of, skew_join
+from tracelink.session import finer_partitions, finer_shuffles, materialize, materialize_counted, release
 
 def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Distinct landmarks (column ``landmark``) that are people."""
@@ -27,6 +28,23 @@ def landmark_frame(vertices: DataFrame, landmarks: DataFrame) -> DataFrame:
             .join(ids, "landmark", "left_semi").distinct())
 
 
+def _readable(links: DataFrame | LinkStore) -> tuple[Callable[[DataFrame], DataFrame], dict]:
+    """A function that reads the links into a frontier's people, and the people with very many links.
+
+    Links are written once, unless they come as a :class:`LinkStore`, of which only the needed parts are read.
+    """
+    if isinstance(links, LinkStore):
+        return lambda frontier: links.into(frontier, "id"), links.hot
+    written = materialize(links.select("src", "dst"))
+    return lambda frontier: written, hot_keys(written, "dst")
+
+
+def _step_back(links: DataFrame, frontier: DataFrame, hot: dict) -> DataFrame:
+    """``(id, landmark)`` for every link into the frontier; repeated where several links lead to a landmark."""
+    edges = links.select(F.col("src").alias("_from"), F.col("dst").alias("_to"))
+    return skew_join(edges, frontier, "_to", "id", "inner", hot).select(F.col("_from").alias("id"), "landmark")
+
+
 def hop_distances(links: DataFrame | LinkStore, landmarks: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Shortest hop count from every person to every landmark it can reach.
 
@@ -37,22 +55,20 @@ def hop_distances(links: DataFrame | LinkStore, landmarks: DataFrame, max_hops:
     written once, unless they come as a :class:`LinkStore`, of which each hop reads only the
     parts it needs.  Frontiers are written too, so Spark knows their size and decides whether to broadcast them.
     """
-    stored = links if isinstance(links, LinkStore) else None
-    if not stored:
-        links = materialize(links.select("src", "dst"))
+    return _search(*_readable(links), landmarks, max_hops)
+
+
+def _search(links_into: Callable[[DataFrame], DataFrame], hot: dict, landmarks: DataFrame,
+            max_hops: int | None) -> DataFrame:
     frontier, stats = materialize_counted(landmarks.select(
         F.col("landmark").alias("id"), "landmark", F.lit(0).alias("distance")),
         rows=F.count(F.lit(1)))
     reached = [frontier]
     size = stats["rows"]
     hop = 0
-    hot = stored.hot if stored else hot_keys(links, "dst")
     while size > 0 and (max_hops is None or hop < max_hops):
         hop += 1
-        edges = (stored.into(frontier, "id") if stored else links).select(
-            F.col("src").alias("_from"), F.col("dst").alias("_to"))
-        joined = skew_join(edges, frontier, "_to", "id", "inner", hot)
-        step = joined.select(F.col("_from").alias("id"), "landmark").distinct()
+        step = _step_back(links_into(frontier), frontier, hot).distinct()
         seen = reduce(DataFrame.unionByName,
                       [part.select("id", "landmark") for part in reached])
         with finer_shuffles(frontier.sparkSession, size):
@@ -66,6 +82,39 @@ def hop_distances(links: DataFrame | LinkStore, landmarks: DataFrame, max_hops:
         "id", "landmark", F.col("distance").cast("int").alias("distance"))
 
 
+def people_within(cases: DataFrame, links: DataFrame | LinkStore, k: int) -> DataFrame:
+    """``caseId``, ``nric``, ``contactId`` and ``distance``: everyone within ``k`` hops of each row of ``cases``.
+
+    A person with several cases is searched once.  Most people are found in the last hop.  They are not written by
+    themselves, and are shuffled only once, to the landmark they lead to: there repeats and longer paths drop out,
+    and the landmark's cases are joined.  A landmark with very many rows is spread over several tasks.
+    """
+    links_into, hot = _readable(links)
+    cases = cases.select("caseId", "nric").where(F.col("nric").isNotNull())
+    landmarks = materialize(cases.groupBy(F.col("nric").alias("landmark")).agg(F.count(F.lit(1)).alias("cases")))
+    near = _search(links_into, hot, landmarks.select("landmark"), k - 1)
+    frontier = near.where(F.col("distance") == k - 1)
+    links = links_into(frontier)
+    last = _step_back(links, frontier.select("id", "landmark"), hot)
+
+    # How many rows each landmark can get at most decides how they are dealt.
+    degrees = links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("links"))
+    found = near.groupBy("landmark").agg(F.count(F.lit(1)).alias("found")).unionByName(
+        frontier.join(degrees, "id").groupBy("landmark").agg(F.sum("links").alias("found")))
+    sizes = materialize(found.join(landmarks, "landmark").select("landmark", (F.col("found") * F.col("cases")).alias("rows")))
+    large = hot_keys(sizes, "landmark", rows="rows")
+    rows = sizes.agg(F.sum("rows")).first()[0] or 0
+    usual, parts = (finer_partitions(near.sparkSession, n, each=250_000) for n in (0, rows))
+
+    paths = near.unionByName(last.withColumn("distance", F.lit(k))).withColumn("_place", place_of("landmark", large, "id"))
+    # A number is only given where it is needed, as Spark merges no small partitions then.
+    dealt = paths.repartition(*[parts] * (parts > usual), "landmark", "_place")
+    shortest = dealt.groupBy("landmark", "_place", "id").agg(F.min("distance").alias("distance")).where("distance > 0")
+    copies = cases.withColumn("_copy", every_place("nric", large))
+    return (shortest.join(copies, (F.col("landmark") == F.col("nric")) & (F.col("_place") == F.col("_copy")))
+            .select("caseId", "nric", F.col("id").alias("contactId"), "distance"))
+
+
 def shortest_paths(vertices: DataFrame, links: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Every distinct person with a map of hop counts to reachable landmarks.
 
@@ -104,15 +153,9 @@ def contacts_within_k_hops(cases: DataFrame, vertices: DataFrame, links: DataFra
                            k: int = 2) -> DataFrame:
     """For every case whose person is a vertex, everyone within k hops.
 
-    Landmarks are the distinct case persons, so a person with several cases
-    is searched once; rows fan back out to every case by a join.
+    Links only lead to vertices, so other case persons find nobody.
     """
-    case_people = cases.select("caseId", "nric").where(F.col("nric").isNotNull())
-    lm = landmark_frame(vertices, case_people.select(F.col("nric").alias("landmark")))
-    dist = hop_distances(links, lm, max_hops=k).where(F.col("distance") > 0)
-    return (skew_join(dist, case_people, "landmark", "nric", "inner",
-                      hot_keys(dist, "landmark"))
-            .select("caseId", "nric", F.col("id").alias("contactId"), "distance"))
+    return people_within(cases, links, k)
 
 
 def approx_reach_within_k_hops(targets: DataFrame, vertices: DataFrame, links: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tracelink import schema as S
 from tracelink.functions import codec
 from tracelink.operators.link_store import LinkStore
-from tracelink.operators.paths import hop_distances
+from tracelink.operators.paths import people_within
 from tracelink.operators.registry import latest_case_per_person
 from tracelink.operators.skew import skew_join
 from tracelink.session import materialize
@@ -52,11 +52,7 @@ def trace_accepted(accepted: DataFrame, links: LinkStore, k: int = 1) -> DataFra
         edges = links.into(keyed, "nric").select(F.col("src").alias("contactId"), "dst")
         return skew_join(edges, keyed, "dst", "nric", "inner", links.hot).select(
             "caseId", "nric", "contactId", F.lit(1).alias("distance"))
-    landmarks = keyed.select(F.col("nric").alias("landmark")).distinct()
-    dist = hop_distances(links, landmarks, max_hops=k)
-    dist = dist.where(F.col("distance") > 0)
-    return (keyed.join(dist, keyed["nric"] == dist["landmark"])
-            .select("caseId", "nric", F.col("id").alias("contactId"), "distance"))
+    return people_within(keyed, links, k)
 
 
 def trace_stream(messages: DataFrame, links: DataFrame, contacts_dir: str, rejects_dir: str,
