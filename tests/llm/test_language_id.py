@@ -1,6 +1,7 @@
 """Language identification: the forward sum, odd texts and held-out accuracy."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -77,3 +78,15 @@ def test_held_out_accuracy(spark, medium_dir):
     truth = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "lang")
     right = [r.lang == r.lang_pred for r in got.join(truth, "doc_id").where("lang is not null").collect()]
     assert len(right) > 100 and sum(right) / len(right) >= 0.95
+
+
+def test_learning_holds_a_few_words_at_once(path):
+    letters = np.random.default_rng(1).choice(list("etaoinshrdlu"), (20_000, 9))
+    words = ["".join(word) for word in letters]
+    model = language_id.PieceModel(path, ["a", "b", "c", "d"])
+    tracemalloc.start()
+    try:
+        model.learn(words, np.ones((len(words), 4)), rounds=1)
+        assert tracemalloc.get_traced_memory()[1] < 25e6
+    finally:
+        tracemalloc.stop()

@@ -29,6 +29,8 @@ LONGEST_RUN = 32
 LEAST_PROBABILITY = 1e-8
 # The automaton returns a piece's number and length as one integer.
 LONGEST_PIECE = 64
+# Learning holds about 3 KB for each of these words.
+WORDS_AT_ONCE = 2_000
 NOT_LETTERS = r"[^\p{L}]+"
 
 
@@ -110,8 +112,8 @@ class PieceModel:
         self.probabilities = np.full((self.unknown + 1, len(self.languages)), 1e-4)
         for _ in range(rounds):
             used = np.full_like(self.probabilities, prior)
-            for start in range(0, len(words), 20_000):
-                part = slice(start, start + 20_000)
+            for start in range(0, len(words), WORDS_AT_ONCE):
+                part = slice(start, start + WORDS_AT_ONCE)
                 used += self.lattice(words[part]).expected_counts(self.probabilities, counts[part])
             self.probabilities = np.maximum(used / used.sum(0), LEAST_PROBABILITY)
 
@@ -159,13 +161,15 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, words_each: int =
     words = (labelled.where("lang is not null")
              .select("lang", F.explode(F.split(F.lower("text"), NOT_LETTERS)).alias("word"))
              .where("word != ''").groupBy("lang", "word").count())
-    rows = corpus.most_frequent(words, words_each, "lang").collect()
-    languages = sorted({row["lang"] for row in rows})
+    # Arrow columns take a fraction of the memory of as many rows.
+    found = corpus.most_frequent(words, words_each, "lang").toArrow()
+    languages = sorted(found["lang"].unique().to_pylist())
     counts: dict[str, np.ndarray] = {}
-    for row in rows:
-        for run in runs_of_letters(row["word"]):
-            own = counts.setdefault(run, np.zeros(len(languages)))
-            own[languages.index(row["lang"])] += row["count"]
+    for rows in corpus.slices(found.to_batches()):
+        for lang, word, count in zip(*(rows.column(c).to_pylist() for c in ("lang", "word", "count"))):
+            for run in runs_of_letters(word):
+                own = counts.setdefault(run, np.zeros(len(languages)))
+                own[languages.index(lang)] += count
     model = PieceModel(vocabulary_path, languages)
     if counts:
         model.learn([*counts], np.array([*counts.values()]))
